@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ship_package
+
 EDIT_OPS = ("insert", "update", "override", "delete", "move", "clear")
 
 FOLDED_SCHEMA = (
@@ -130,6 +132,7 @@ def apply_edits(initial: DataFrame, edits: DataFrame) -> DataFrame:
     )
     edit_rows = live.select(*cols, F.lit(1).alias("__kind"))
     # a table whose only edits are clears still has an (empty) result: no group is needed
+    ship_package(initial.sparkSession)
     return init_rows.unionByName(edit_rows).groupBy("upload_id").applyInPandas(_fold_table, FOLDED_SCHEMA)
 
 

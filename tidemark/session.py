@@ -44,3 +44,30 @@ def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder to cut a long lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor (once per context).
+
+    Per-key model fits and similarity blocks run library code inside tasks; the package is
+    zipped on the driver and distributed with ``addPyFile``, as for any Python dependency.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidemark-pkg-")
+    archive = os.path.join(folder, "tidemark.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _dirs, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
