@@ -102,8 +102,12 @@ def merge_quote_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     incoming = batch_state(batch)
     if current is None:
         return incoming
-    both = current.select(*QUOTE_KEY, "row", "landings").unionByName(incoming)
-    return both.groupBy(*QUOTE_KEY).agg(
+    return merge_states(current.select(*QUOTE_KEY, "row", "landings").unionByName(incoming))
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Combine several merge states (rows of QUOTE_KEY, row, landings) into one."""
+    return states.groupBy(*QUOTE_KEY).agg(
         F.max_by("row", F.col("row.ingested_at")).alias("row"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("landings")))).alias("landings"),
     )
