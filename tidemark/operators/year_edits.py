@@ -132,8 +132,10 @@ def apply_edits(initial: DataFrame, edits: DataFrame) -> DataFrame:
     )
     edit_rows = live.select(*cols, F.lit(1).alias("__kind"))
     # a table whose only edits are clears still has an (empty) result: no group is needed
+    both = init_rows.unionByName(edit_rows)
     ship_package(initial.sparkSession)
-    return init_rows.unionByName(edit_rows).groupBy("upload_id").applyInPandas(_fold_table, FOLDED_SCHEMA)
+    spread = both.repartition(initial.sparkSession.sparkContext.defaultParallelism, "upload_id")
+    return spread.groupBy("upload_id").applyInPandas(_fold_table, FOLDED_SCHEMA)
 
 
 def recompute_changes(folded: DataFrame) -> DataFrame:
