@@ -21,6 +21,29 @@ def day_grid(df: DataFrame, keys: Sequence[str], day: str = "ds") -> DataFrame:
     return bounds.select(*keys, F.explode(F.sequence("__lo", "__hi")).alias(day))
 
 
+def expand_gaps(
+    per_day: DataFrame, keys: Sequence[str], carry: Sequence[str], zero: Sequence[str] = (), day: str = "ds"
+) -> DataFrame:
+    """Complete a table of observed days (at most one row per key and day) to a gap-free grid.
+
+    Each observed day emits itself and the empty days up to the next observed day of its key
+    (found with ``lead``), so no separate grid is joined back and the input is read once. On
+    empty days the ``carry`` columns are null and the ``zero`` columns 0. The result keeps the
+    partitioning by key, so a following window over the same key needs no further shuffle.
+    """
+    keys = list(keys)
+    nxt = F.lead(day, 1).over(Window.partitionBy(*keys).orderBy(day))
+    gaps = F.coalesce(F.datediff(nxt, F.col(day)) - 1, F.lit(0))
+    expanded = per_day.withColumn("__gaps", gaps).select("*", F.explode(F.sequence(F.lit(0), F.col("__gaps"))).alias("__gap"))
+    real = F.col("__gap") == 0
+    return expanded.select(
+        *keys,
+        F.date_add(F.col(day), F.col("__gap")).alias(day),
+        *[F.when(real, F.col(c)).alias(c) for c in carry],
+        *[F.when(real, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in zero],
+    )
+
+
 def daily_means(
     rows: DataFrame,
     keys: Sequence[str],
@@ -30,16 +53,13 @@ def daily_means(
     """Mean value per key and calendar day on a gap-free daily grid.
 
     Columns: keys, ``ds``, ``n`` (rows that day, 0 on empty days) and ``mean`` (null on empty
-    days).
+    days). Raw rows are reduced by a partial aggregation per key and day before any shuffle.
     """
     keys = list(keys)
     per_day = rows.groupBy(*keys, F.to_date(time).alias("ds")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean")
     )
-    grid = day_grid(per_day, keys)
-    return grid.join(per_day, [*keys, "ds"], "left").select(
-        *keys, "ds", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean"
-    )
+    return expand_gaps(per_day, keys, carry=["mean"], zero=["n"]).select(*keys, "ds", "n", "mean")
 
 
 def forward_fill(
@@ -69,7 +89,7 @@ def exact_daily_grid(df: DataFrame, keys: Sequence[str], day: str, value: str) -
     """
     keys = list(keys)
     rows = df.select(*keys, F.col(day).alias("ds"), F.col(value).alias("y"))
-    return day_grid(rows, keys).join(rows, [*keys, "ds"], "left").select(*keys, "ds", "y")
+    return expand_gaps(rows, keys, carry=["y"])
 
 
 def missing_days(means: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -55,28 +55,35 @@ def yearly_aggregate(
 
     ``span`` = ('MM-DD', 'MM-DD') restricts each year to that inclusive month-day span.
     Every key with a row gets every year; empty years have count 0 and null aggregates.
+
+    The rows are read once: one partial/final aggregation per key and year (rows outside the
+    range share one bucket per key, so keys without readings in range still get their years),
+    then each key's few yearly entries are expanded over the year range.
     """
     keys = list(keys)
     _check_range(from_year, to_year)
     yr = F.year(time)
-    sel = rows.where((yr >= from_year) & (yr <= to_year))
+    counted = (yr >= from_year) & (yr <= to_year)
     if span is not None:
-        sel = sel.where(in_month_day_span(F.col(time), *span))
-    order = F.struct(F.col(time), *[F.col(c) for c in tiebreak])
-    agg = sel.groupBy(*keys, yr.alias("year")).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg(value).alias("avg"),
-        F.sum(value).alias("sum"),
-        F.max_by(value, order).alias("last"),
+        counted = counted & in_month_day_span(F.col(time), *span)
+    v = F.when(counted, F.col(value))
+    order = F.when(counted, F.struct(F.col(time), *[F.col(c) for c in tiebreak]))
+    agg = rows.groupBy(*keys, F.when(counted, yr).alias("__y")).agg(
+        F.count_if(counted).alias("count"),
+        F.avg(v).alias("avg"),
+        F.sum(v).alias("sum"),
+        F.max_by(v, order).alias("last"),
     )
-    spine = year_spine(rows, keys, from_year, to_year)
-    return spine.join(agg, [*keys, "year"], "left").select(
+    per_key = agg.groupBy(*keys).agg(F.collect_list(F.struct("__y", "count", "avg", "sum", "last")).alias("__e"))
+    spread = per_key.select(*keys, "__e", F.explode(F.sequence(F.lit(from_year), F.lit(to_year))).alias("year"))
+    entry = F.get(F.filter("__e", lambda e: e["__y"] == F.col("year")), 0)
+    return spread.select(
         *keys,
         F.col("year").cast("int").alias("year"),
-        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-        "avg",
-        "sum",
-        "last",
+        F.coalesce(entry["count"], F.lit(0)).cast("long").alias("count"),
+        entry["avg"].alias("avg"),
+        entry["sum"].alias("sum"),
+        entry["last"].alias("last"),
     )
 
 
