@@ -7,20 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SCALAR_KEY = "__one"
-
-
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row global aggregate to every row of ``df``.
+    """Attach the columns of a one-row global aggregate to every row of ``df`` as literals.
 
-    ``scalars`` must be the result of a global ``agg`` (exactly one row), so broadcasting it is
-    safe at any input size; the equi-join on a constant avoids a cartesian product.
+    ``scalars`` must be the result of a global ``agg`` (exactly one row of a few numbers), so
+    fetching it is bounded; no join, and so no cartesian product, is needed.
     """
-    return (
-        df.withColumn(_SCALAR_KEY, F.lit(1))
-        .join(F.broadcast(scalars.withColumn(_SCALAR_KEY, F.lit(1))), _SCALAR_KEY)
-        .drop(_SCALAR_KEY)
-    )
+    row = scalars.first()
+    fields = {f.name: f.dataType for f in scalars.schema.fields}
+    return df.select("*", *[F.lit(row[name]).cast(t).alias(name) for name, t in fields.items()])
 
 
 def ordinal_within(

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.common import with_scalars
-
 MAPE_EPS = 1e-9
 
 
@@ -59,23 +57,22 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int = 10) -> Dat
     """Counts of ``column`` in ``bins`` equal-width bins between its smallest and largest value.
 
     The largest value falls in the last bin; if all values are equal every value is in bin 1.
+    The bounds are one global aggregate (two numbers), fetched and used as literals.
     """
-    bounds = values.agg(F.min(column).alias("__lo"), F.max(column).alias("__hi")).withColumn(
-        "__w", (F.col("__hi") - F.col("__lo")) / bins
-    )
-    b = F.when(F.col("__w") > 0, F.least(F.lit(bins), F.floor((F.col(column) - F.col("__lo")) / F.col("__w")) + 1)).otherwise(1)
-    counts = with_scalars(values.where(F.col(column).isNotNull()), bounds).groupBy(b.cast("int").alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    spine = bounds.where(F.col("__lo").isNotNull()).select(
-        F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "__lo", "__w"
-    )
+    spark = values.sparkSession
+    bounds = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "bin int, lo double, hi double, n long")
+    lo, width = float(bounds["lo"]), (float(bounds["hi"]) - float(bounds["lo"])) / bins
+    b = F.least(F.lit(bins), F.floor((F.col(column) - F.lit(lo)) / F.lit(width)) + 1) if width > 0 else F.lit(1)
+    counts = values.where(F.col(column).isNotNull()).groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return spine.join(counts, "bin", "left").select(
         "bin",
-        (F.col("__lo") + (F.col("bin") - 1) * F.col("__w")).alias("lo"),
-        (F.col("__lo") + F.col("bin") * F.col("__w")).alias("hi"),
+        (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("hi"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-    )
+    ).orderBy("bin")
 
 
 def trend_label(recent: F.Column, forecast: F.Column) -> F.Column:

@@ -63,19 +63,24 @@ def seasonal_decompose(series: DataFrame, keys: Sequence[str], period: int = 7,
         trend.alias("trend"),
         ((F.row_number().over(w) - 1) % period).cast("int").alias("__pos"),
     )
-    pos_means = base.where(F.col("trend").isNotNull()).groupBy(*keys, "__pos").agg(
-        F.avg(F.col("y") - F.col("trend")).alias("__pm")
-    )
-    seasonal = pos_means.select(
-        *keys, "__pos", (F.col("__pm") - F.avg("__pm").over(Window.partitionBy(*keys))).alias("seasonal")
-    )
-    return base.join(seasonal, [*keys, "__pos"], "left").select(
+    # Position means and their centring come from windows over the key (and key, position),
+    # both satisfied by the key partitioning of the trend window: no join back, no rescan.
+    detr = F.col("y") - F.col("trend")
+    by_pos = Window.partitionBy(*keys, "__pos")
+    whole = Window.partitionBy(*keys)
+    pm = F.avg(detr).over(by_pos)
+    with_pm = base.select("*", pm.alias("__pm"), F.count(detr).over(by_pos).alias("__npos"))
+    share = F.when(detr.isNotNull(), F.col("__pm") / F.col("__npos"))
+    npos = F.size(F.collect_set(F.when(detr.isNotNull(), F.col("__pos"))).over(whole))
+    centred = with_pm.select("*", (F.sum(share).over(whole) / npos).alias("__centre"))
+    seasonal = F.col("__pm") - F.col("__centre")
+    return centred.select(
         *keys,
         "ds",
         "y",
         "trend",
-        "seasonal",
-        F.when(F.col("trend").isNotNull(), F.col("y") - F.col("trend") - F.col("seasonal")).alias("residual"),
+        seasonal.alias("seasonal"),
+        F.when(F.col("trend").isNotNull(), F.col("y") - F.col("trend") - seasonal).alias("residual"),
     )
 
 

@@ -18,6 +18,7 @@ from tidemark.operators import series as S
 from tidemark.operators import splits as SP
 from tidemark.operators import yoy as Y
 from tidemark.sources import observations as OBS
+from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
 KEYS = ["series_id"]
@@ -125,7 +126,7 @@ def recursive_forecast_fixed_model(spark: SparkSession, tables_dir: str) -> Data
 
 def holdout_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recursive forecast of each eligible series' held-out tail, scored by MAE and RMSE."""
-    series = filled_daily_series(spark, tables_dir)
+    series = cut_lineage(filled_daily_series(spark, tables_dir))
     hold = SP.tail_holdout(series, KEYS, HORIZON)
     ok = eligibility(hold).where("eligible").select(*KEYS)
     hold = hold.join(ok, KEYS, "left_semi")
@@ -140,7 +141,7 @@ def holdout_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_summary_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point count, recent mean, fixed-model forecast mean, trend label and a sentence per series."""
-    series = filled_daily_series(spark, tables_dir)
+    series = cut_lineage(filled_daily_series(spark, tables_dir))
     sizes = series.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_points"))
     recent = E.recent_mean(series, KEYS, 30)
     state = FC.history_state(series, KEYS, FIXED_PREDICTOR.history_needed)

@@ -42,13 +42,24 @@ def prepare_close_series(quotes: DataFrame) -> DataFrame:
 
     y is the close, or the adjusted close for a symbol whose chosen source has no close at all.
     ``observed`` marks days with a kept row and a non-null y.
+
+    Raw rows are first reduced to the latest landing per symbol, source and day (a partial
+    aggregation, safe for a symbol holding many rows); the source choice and the close check
+    are then windows over that small table, and the grid keeps its partitioning by symbol.
     """
-    kept = Q.latest_landing(Q.preferred_source(quotes), ["symbol", "trade_date"])
-    has_close = kept.groupBy("symbol").agg((F.count("close") > 0).alias("__has_close"))
-    kept = kept.join(has_close, "symbol").withColumn(
-        "__y", F.when(F.col("__has_close"), F.col("close")).otherwise(F.col("adj_close"))
+    q = Q.with_symbol(quotes).withColumn("__rank", Q.source_rank(F.col("source"))).where(F.col("__rank").isNotNull())
+    per_day = q.groupBy("symbol", "__rank", "trade_date").agg(
+        F.max_by(F.struct("close", "adj_close"), "ingested_at").alias("__r")
+    )
+    by_symbol = Window.partitionBy("symbol")
+    chosen = per_day.withColumn("__best", F.min("__rank").over(by_symbol)).where(F.col("__rank") == F.col("__best"))
+    chosen = chosen.withColumn("__has_close", F.max(F.col("__r.close").isNotNull().cast("int")).over(by_symbol) == 1)
+    values = chosen.select(
+        "symbol",
+        F.col("trade_date").alias("ds"),
+        F.when(F.col("__has_close"), F.col("__r.close")).otherwise(F.col("__r.adj_close")).alias("y"),
     )
-    grid = S.exact_daily_grid(kept, KEYS, "trade_date", "__y")
+    grid = S.expand_gaps(values, KEYS, carry=["y"])
     return S.forward_fill(grid.withColumn("observed", F.col("y").isNotNull()), KEYS, "y").select(
         "symbol", "ds", "y", "observed"
     )
@@ -112,10 +123,15 @@ def yearly_close_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     yearly = obs.groupBy("symbol", F.year("ds").alias("year")).agg(
         F.count(F.lit(1)).alias("days"), F.max_by("y", "ds").alias("last_close")
     )
-    span = yearly.groupBy("symbol").agg(F.min("year").alias("__a"), F.max("year").alias("__b"))
-    spine = span.select("symbol", F.explode(F.sequence("__a", "__b")).alias("year"))
-    full = spine.join(yearly, ["symbol", "year"], "left").select(
-        "symbol", F.col("year").cast("int"), F.coalesce("days", F.lit(0)).cast("long").alias("days"), "last_close"
+    per_symbol = yearly.groupBy("symbol").agg(
+        F.min("year").alias("__a"), F.max("year").alias("__b"),
+        F.collect_list(F.struct("year", "days", "last_close")).alias("__e"),
+    )
+    spread = per_symbol.select("symbol", "__e", F.explode(F.sequence("__a", "__b")).alias("year"))
+    entry = F.get(F.filter("__e", lambda e: e["year"] == F.col("year")), 0)
+    full = spread.select(
+        "symbol", F.col("year").cast("int"), F.coalesce(entry["days"], F.lit(0)).cast("long").alias("days"),
+        entry["last_close"].alias("last_close"),
     )
     return Y.yoy_change(full, KEYS, value="last_close")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.csvtext import csv_cells, strip_cr, well_formed
 from tidemark.functions.parsing import trim_ws
 from tidemark.operators.common import ordinal_within
+from tidemark.session import cut_lineage
 
 CSV_SUFFIX = ".csv"
 
@@ -53,6 +54,8 @@ def parsed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     nb = clean_lines(lines).where(trim_ws(F.col("text")) != "").select(
         "file_path", "line_no", csv_cells(F.col("text")).alias("cells"), well_formed(F.col("text")).alias("ok")
     )
+    # split once into the shared checkpoint folder: headers, readability and rows all read it
+    nb = cut_lineage(nb)
     heads = nb.groupBy("file_path").agg(
         F.min_by(F.struct("line_no", "cells"), "line_no").alias("__h"),
         F.min(F.col("ok").cast("int")).alias("__all_ok"),
