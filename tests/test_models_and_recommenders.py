@@ -201,3 +201,14 @@ def test_preferred_source_and_spellings(spark):
     with pytest.raises(ValueError, match="NOPE"):
         Q.load_quotes(df, ["NOPE"], "2019-01-01", "2021-01-01")
     assert Q.load_quotes(df, ["abc"], "2020-01-01", "2020-01-02").count() == 2
+
+
+def test_approximate_counts_within_two_percent(spark, data_root):
+    from tidemark.plans import ratings as rt
+
+    for sub in ("sf0.01", "odd"):
+        d = os.path.join(data_root, sub)
+        approx, exact = rt.approx_ratings_counts(spark, d).first(), rt.ratings_counts(spark, d).first()
+        assert approx["n_rows"] == exact["n_rows"]
+        for k in ("n_users", "n_items", "n_pairs"):
+            assert abs(approx[k] / exact[k] - 1) <= 0.02, k
