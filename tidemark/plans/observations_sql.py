@@ -206,3 +206,70 @@ SELECT series_id, year, value, count, diff, pct,
   coalesce(regexp_replace(regexp_replace(format('{:,.2f}', round(diff, 2)), '(\.\d*?)0+$', '\1'), '\.$', ''), '-') AS diff_text,
   coalesce(printf('%.2f%%', round(pct, 2)), '-') AS pct_text
 FROM p"""
+
+
+def _yearly_span_sql(start: str, end: str) -> str:
+    """Yearly aggregates restricted to the inclusive span start..end ('MM-DD') of each year."""
+    (sm, sd), (em, ed) = (tuple(int(x) for x in v.split("-")) for v in (start, end))
+    bound = "CAST(make_date(CAST(year(ts) AS INTEGER), {m}, 1) + INTERVAL ({d} - 1) DAY AS DATE)"
+    cond = f"CAST(ts AS DATE) BETWEEN {bound.format(m=sm, d=sd)} AND {bound.format(m=em, d=ed)}"
+    return YEARLY_AGGREGATE_SQL.replace(
+        "sel AS (SELECT *, CAST(year(ts) AS INTEGER) AS year FROM typed WHERE year(ts) BETWEEN 2019 AND 2024),",
+        f"sel AS (SELECT *, CAST(year(ts) AS INTEGER) AS year FROM typed WHERE year(ts) BETWEEN 2019 AND 2024 AND {cond}),",
+    )
+
+
+YEARLY_MONTH_DAY_RANGE_SQL = _yearly_span_sql("02-01", "02-29")
+
+YEARLY_CUSTOM_DATES_SQL = _yearly_span_sql("03-15", "06-30")
+
+BACKTEST_FIXED_MODEL_SQL = "WITH " + DAILY_MEANS_CTE + r""",
+r AS (
+  SELECT series_id, ds, y, lag(y) OVER w AS lag_1, row_number() OVER w AS day
+  FROM filled WINDOW w AS (PARTITION BY series_id ORDER BY ds)
+),
+t AS (SELECT *, day - 31 AS pos, count(*) OVER (PARTITION BY series_id) AS n FROM r WHERE day >= 31),
+f AS (
+  SELECT *, CAST(floor((pos - 1000) / 90) AS BIGINT) AS fold FROM t
+  WHERE pos >= 1000 AND (pos - 1000) % 90 < 30
+    AND 1000 + 90 * CAST(floor((pos - 1000) / 90) AS BIGINT) + 30 <= n
+)
+SELECT series_id, 1000 + 90 * fold AS fold_end, min(ds) AS cutoff_date, avg(abs(y - lag_1)) AS mae
+FROM f GROUP BY series_id, fold"""
+
+SEASONAL_DECOMPOSITION_SQL = "WITH " + DAILY_MEANS_CTE + r""",
+b AS (
+  SELECT series_id, ds, y,
+    CASE WHEN count(y) OVER (w ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) = 7
+         THEN avg(y) OVER (w ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) END AS trend,
+    CAST((row_number() OVER w - 1) % 7 AS INTEGER) AS pos
+  FROM filled WINDOW w AS (PARTITION BY series_id ORDER BY ds)
+),
+pm AS (SELECT series_id, pos, avg(y - trend) AS pm FROM b WHERE trend IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT series_id, pos, pm - avg(pm) OVER (PARTITION BY series_id) AS seasonal FROM pm)
+SELECT b.series_id, b.ds, b.y, b.trend, s.seasonal,
+  CASE WHEN b.trend IS NOT NULL THEN b.y - b.trend - s.seasonal END AS residual
+FROM b LEFT JOIN s ON b.series_id = s.series_id AND b.pos = s.pos"""
+
+# Fixed predictor f = 0.5 lag_1 + 0.3 lag_7 + 0.2 roll_7 (missing features count as 0), applied
+# recursively for 30 days in both alignments.
+RECURSIVE_FORECAST_FIXED_MODEL_SQL = "WITH RECURSIVE " + DAILY_MEANS_CTE + r""",
+tail8 AS (
+  SELECT series_id, max(ds) AS last_ds, list(y ORDER BY ds) AS h FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ds DESC) AS rn FROM filled
+  ) WHERE rn <= 8 GROUP BY series_id
+),
+rec(series_id, last_ds, step, hn, hl) AS (
+  SELECT series_id, last_ds, 0, h, h FROM tail8
+  UNION ALL
+  SELECT series_id, last_ds, step + 1,
+    list_append(hn, 0.5 * coalesce(hn[len(hn)], 0) + 0.3 * coalesce(CASE WHEN len(hn) >= 7 THEN hn[len(hn) - 6] END, 0)
+                  + 0.2 * coalesce(CASE WHEN len(hn) >= 7 THEN list_avg(hn[len(hn) - 6:len(hn)]) END, 0)),
+    list_append(hl, 0.5 * coalesce(CASE WHEN len(hl) >= 2 THEN hl[len(hl) - 1] END, 0)
+                  + 0.3 * coalesce(CASE WHEN len(hl) >= 8 THEN hl[len(hl) - 7] END, 0)
+                  + 0.2 * coalesce(CASE WHEN len(hl) >= 8 THEN list_avg(hl[len(hl) - 7:len(hl) - 1]) END, 0))
+  FROM rec WHERE step < 30
+)
+SELECT series_id, CAST(last_ds + step AS DATE) AS ds, CAST(step AS INTEGER) AS step,
+  hn[len(hn)] AS next_step, hl[len(hl)] AS last_row
+FROM rec WHERE step >= 1"""

@@ -105,3 +105,45 @@ SELECT symbol, year, days, last_close,
   CASE WHEN last_close IS NOT NULL AND prev IS NOT NULL THEN last_close - prev END AS diff,
   CASE WHEN last_close IS NOT NULL AND prev IS NOT NULL AND prev <> 0 THEN (last_close - prev) * 100 / abs(prev) END AS pct
 FROM t"""
+
+
+FULL_FEATURE_ROWS_CTE = CLOSE_SERIES_CTE + ",\nfull_f AS (\n  SELECT symbol, ds, y,\n" + ",\n".join(
+    [f"    lag(y, {k}) OVER w AS lag_{k}" for k in (1, 2, 3, 7, 14, 30)]
+    + [f"    {_roll('avg', w)} AS roll_mean_{w}" for w in (3, 7, 14, 30)]
+    + [f"    {_roll('stddev_samp', w)} AS roll_std_{w}" for w in (3, 7, 14, 30)]
+) + "\n  FROM series WINDOW w AS (PARTITION BY symbol ORDER BY ds)\n),\ncomplete AS (\n  SELECT * FROM full_f WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" for c in ["y"] + [f"lag_{k}" for k in (1, 2, 3, 7, 14, 30)]
+    + [f"roll_mean_{w}" for w in (3, 7, 14, 30)] + [f"roll_std_{w}" for w in (3, 7, 14, 30)]
+) + "\n),\nnumbered AS (\n  SELECT symbol, ds, row_number() OVER (PARTITION BY symbol ORDER BY ds) - 1 AS pos,\n    count(*) OVER (PARTITION BY symbol) AS n\n  FROM complete\n)"
+
+BACKTEST_FOLDS_SQL = "WITH " + FULL_FEATURE_ROWS_CTE + r""",
+folds AS (
+  SELECT symbol, CAST(unnest(range(0, CAST(floor((n - 1030) / 90) AS BIGINT) + 1)) AS INTEGER) AS fold
+  FROM (SELECT DISTINCT symbol, n FROM numbered) WHERE n >= 1030
+)
+SELECT f.symbol, f.fold, CAST(1000 + 90 * f.fold AS BIGINT) AS fold_end, a.ds AS test_first, b.ds AS test_last
+FROM folds f
+JOIN numbered a ON a.symbol = f.symbol AND a.pos = 1000 + 90 * f.fold
+JOIN numbered b ON b.symbol = f.symbol AND b.pos = 1000 + 90 * f.fold + 29"""
+
+RETURN_DISTRIBUTION_SQL = "WITH " + CLOSE_SERIES_CTE + r""",
+r AS (
+  SELECT symbol, y / prev - 1 AS r FROM (
+    SELECT symbol, y, lag(y) OVER (PARTITION BY symbol ORDER BY ds) AS prev FROM series
+  ) WHERE y IS NOT NULL AND prev IS NOT NULL AND prev <> 0
+),
+c AS (SELECT symbol, r, r - avg(r) OVER (PARTITION BY symbol) AS d FROM r),
+m AS (
+  SELECT symbol, count(*) AS n, avg(r) AS mean, stddev_samp(r) AS std,
+    CASE WHEN avg(d * d) > 0 THEN avg(d * d * d) / pow(avg(d * d), 1.5) END AS skew,
+    CASE WHEN avg(d * d) > 0 THEN avg(d * d * d * d) / pow(avg(d * d), 2) - 3 END AS kurt
+  FROM c GROUP BY symbol
+),
+bins AS (
+  SELECT symbol, CAST(least(20, greatest(1, floor((r - -0.1) / 0.01) + 1)) AS INTEGER) AS bin, count(*) AS n_bin
+  FROM r GROUP BY 1, 2
+),
+spine AS (SELECT symbol, CAST(unnest(range(1, 21)) AS INTEGER) AS bin FROM m)
+SELECT m.symbol, m.n, m.mean, m.std, m.skew, m.kurt, s.bin,
+  CAST(-0.1 AS DOUBLE) + (s.bin - 1) * CAST(0.01 AS DOUBLE) AS lo, CAST(-0.1 AS DOUBLE) + s.bin * CAST(0.01 AS DOUBLE) AS hi, coalesce(b.n_bin, 0) AS n_bin
+FROM spine s JOIN m USING (symbol) LEFT JOIN bins b ON b.symbol = s.symbol AND b.bin = s.bin"""
