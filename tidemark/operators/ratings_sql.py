@@ -87,3 +87,15 @@ cand AS (
 unseen AS (SELECT c.* FROM cand c ANTI JOIN avg_r s ON s.user_id = c.user_id AND s.item_id = c.item_id),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id ASC) AS rk FROM unseen)
 SELECT user_id, CAST(rk AS INTEGER) AS rank, item_id, score FROM ranked, users WHERE rk <= 10 AND users.n_users >= 2"""])
+
+TOP_RECOMMENDED_ITEMS_SQL = (
+    "WITH knn AS (" + USER_KNN_RECOMMENDATIONS_SQL + "),\nsim AS (" + SIMILAR_ITEMS_SQL + r"""),
+counts AS (
+  SELECT 'user_knn' AS source, item_id, count(*) AS n FROM knn GROUP BY item_id
+  UNION ALL
+  SELECT 'similar' AS source, similar_item_id AS item_id, count(*) AS n FROM sim GROUP BY similar_item_id
+)
+SELECT source, CAST(rk AS INTEGER) AS rank, item_id, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY n DESC, item_id ASC) AS rk FROM counts
+) WHERE rk <= 20"""
+)

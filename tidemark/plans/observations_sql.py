@@ -273,3 +273,29 @@ rec(series_id, last_ds, step, hn, hl) AS (
 SELECT series_id, CAST(last_ds + step AS DATE) AS ds, CAST(step AS INTEGER) AS step,
   hn[len(hn)] AS next_step, hl[len(hl)] AS last_row
 FROM rec WHERE step >= 1"""
+
+HOLDOUT_FIXED_MODEL_SQL = "WITH RECURSIVE " + DAILY_MEANS_CTE + r""",
+sizes AS (SELECT series_id, count(*) AS n, min(ds) AS first_ds FROM filled GROUP BY 1),
+kk AS (SELECT *, least(30, greatest(1, CAST(floor(n / 10) AS BIGINT))) AS k FROM sizes),
+elig AS (SELECT * FROM kk WHERE n >= 30 AND n - k - 7 >= 8),
+train AS (
+  SELECT f.* FROM filled f JOIN elig e USING (series_id)
+  WHERE f.ds <= CAST(e.first_ds + CAST(e.n - e.k - 1 AS INTEGER) AS DATE)
+),
+tail8 AS (
+  SELECT series_id, max(ds) AS last_ds, list(y ORDER BY ds) AS h FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ds DESC) AS rn FROM train
+  ) WHERE rn <= 8 GROUP BY series_id
+),
+rec(series_id, last_ds, step, hn) AS (
+  SELECT series_id, last_ds, 0, h FROM tail8
+  UNION ALL
+  SELECT r.series_id, r.last_ds, r.step + 1,
+    list_append(r.hn, 0.5 * coalesce(r.hn[len(r.hn)], 0) + 0.3 * coalesce(CASE WHEN len(r.hn) >= 7 THEN r.hn[len(r.hn) - 6] END, 0)
+                    + 0.2 * coalesce(CASE WHEN len(r.hn) >= 7 THEN list_avg(r.hn[len(r.hn) - 6:len(r.hn)]) END, 0))
+  FROM rec r JOIN elig e ON e.series_id = r.series_id WHERE r.step < e.k
+),
+fc AS (SELECT series_id, CAST(last_ds + step AS DATE) AS ds, hn[len(hn)] AS p FROM rec WHERE step >= 1)
+SELECT e.series_id, e.k, avg(abs(f.y - fc.p)) AS mae, sqrt(avg((f.y - fc.p) * (f.y - fc.p))) AS rmse
+FROM fc JOIN filled f ON f.series_id = fc.series_id AND f.ds = fc.ds JOIN elig e ON e.series_id = fc.series_id
+GROUP BY e.series_id, e.k"""
