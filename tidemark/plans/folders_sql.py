@@ -106,7 +106,7 @@ per_file AS (SELECT file_path, max(n_cells) AS n, count(*) AS n_cols FROM profil
 
 COLUMN_PROFILES_SQL = "WITH " + PROFILES_CTE + "\nSELECT * FROM profiles"
 
-DETECT_DATE_COLUMNS_SQL = "WITH " + PROFILES_CTE + r""",
+DETECT_CTE = PROFILES_CTE + r""",
 d AS (
   SELECT f.file_path, f.n,
     (SELECT min(col_no) FROM profiles p WHERE p.file_path = f.file_path
@@ -123,7 +123,9 @@ r AS (
     CASE WHEN by_name IS NOT NULL THEN 'name' WHEN first_dates > 0.5 * n THEN 'first'
          WHEN best_dates > greatest(1, 0.1 * n) THEN 'content' ELSE 'default' END AS rule
   FROM d
-)
+)"""
+
+DETECT_DATE_COLUMNS_SQL = "WITH " + DETECT_CTE + r"""
 SELECT r.file_path, CAST(r.date_col_no AS INTEGER) AS date_col_no, p."column" AS date_column, r.rule
 FROM r JOIN profiles p ON p.file_path = r.file_path AND p.col_no = r.date_col_no"""
 
@@ -203,3 +205,59 @@ dated AS (
   WHERE lower(regexp_replace(header[1], '^\s+|\s+$', '', 'g')) IN ('date', 'ds', 'day', 'timestamp', 'time')
 ),""" + _time_parse("dated", "c1", "ts") + r"""
 SELECT file_path, row_no, ts, """ + _strict("c2") + r""" AS value FROM ts_p WHERE ts IS NOT NULL"""
+
+
+FLATTEN_CTE = r"""
+flines AS (
+  SELECT DISTINCT ON (file_path, line_no) file_path, line_no, regexp_replace(line, '\r$', '') AS text
+  FROM csv_lines WHERE suffix(file_path, '.csv') AND line_no <= 3
+),
+fcells AS (
+  SELECT file_path, line_no, text,
+    list_transform(regexp_extract_all(',' || text, ',(""" + _CELL + r""")', 1), lambda c:
+      regexp_replace(
+        CASE WHEN starts_with(c, '"')
+             THEN replace(regexp_extract(c, '^"((?:[^"]|"")*)"', 1), '""', '"') || regexp_extract(c, '^"(?:[^"]|"")*"(.*)$', 1)
+             ELSE c END,
+        '^\s+|\s+$', '', 'g')) AS cells
+  FROM flines
+),
+top3 AS (
+  SELECT file_path,
+    first(cells) FILTER (WHERE line_no = 1) AS l1, first(text) FILTER (WHERE line_no = 1) AS t1,
+    first(cells) FILTER (WHERE line_no = 2) AS l2, first(cells) FILTER (WHERE line_no = 3) AS l3
+  FROM fcells GROUP BY file_path
+),
+flat AS (
+  SELECT file_path, pos AS col_no,
+    CASE WHEN NOT two THEN l1[pos] WHEN pos = 1 THEN 'Date'
+         ELSE concat_ws('_', NULLIF(l1[pos], ''), NULLIF(l2[pos], '')) END AS name,
+    two AS two_level
+  FROM (
+    SELECT *, coalesce(l1[1] = 'Price' AND l2[1] = 'Ticker' AND l3[1] = 'Date', FALSE) AS two,
+      CAST(unnest(range(1, len(l1) + 1)) AS INTEGER) AS pos
+    FROM top3 WHERE t1 IS NOT NULL AND regexp_replace(t1, '^\s+|\s+$', '', 'g') <> ''
+  )
+)"""
+
+FLATTEN_HEADERS_SQL = "WITH " + FLATTEN_CTE + "\nSELECT * FROM flat"
+
+SELECT_TARGET_COLUMN_SQL = "WITH " + DETECT_CTE + "," + FLATTEN_CTE + r""",
+names AS (
+  SELECT p.file_path, p.col_no, p.n_numbers, coalesce(fl.name, p."column") AS name
+  FROM profiles p LEFT JOIN flat fl ON fl.file_path = p.file_path AND fl.col_no = p.col_no AND fl.two_level
+),
+t AS (
+  SELECT r.file_path, r.date_col_no,
+    coalesce(
+      (SELECT min(col_no) FROM names n WHERE n.file_path = r.file_path AND n.name = 'Close'),
+      (SELECT min(col_no) FROM names n WHERE n.file_path = r.file_path AND n.name = 'close'),
+      (SELECT min(col_no) FROM names n WHERE n.file_path = r.file_path AND n.name = 'Adj Close'),
+      (SELECT min(col_no) FROM names n WHERE n.file_path = r.file_path AND n.name = 'Adj_Close'),
+      (SELECT min(col_no) FROM names n WHERE n.file_path = r.file_path AND n.name = 'adjclose')) AS by_name,
+    (SELECT min(col_no) FROM names n WHERE n.file_path = r.file_path AND n.n_numbers > 0 AND n.col_no <> r.date_col_no) AS numeric
+  FROM r
+)
+SELECT t.file_path, CAST(coalesce(by_name, numeric) AS INTEGER) AS target_col_no, n.name AS target,
+  CASE WHEN by_name IS NOT NULL THEN 'name' WHEN numeric IS NOT NULL THEN 'numeric' ELSE 'none' END AS rule
+FROM t LEFT JOIN names n ON n.file_path = t.file_path AND n.col_no = coalesce(by_name, numeric)"""

@@ -299,3 +299,23 @@ fc AS (SELECT series_id, CAST(last_ds + step AS DATE) AS ds, hn[len(hn)] AS p FR
 SELECT e.series_id, e.k, avg(abs(f.y - fc.p)) AS mae, sqrt(avg((f.y - fc.p) * (f.y - fc.p))) AS rmse
 FROM fc JOIN filled f ON f.series_id = fc.series_id AND f.ds = fc.ds JOIN elig e ON e.series_id = fc.series_id
 GROUP BY e.series_id, e.k"""
+
+SCALED_WINDOWS_SQL = "WITH " + DAILY_MEANS_CTE + r""",
+num AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ds) AS pos, count(*) OVER (PARTITION BY series_id) AS n
+  FROM filled
+),
+rng AS (
+  SELECT *,
+    min(CASE WHEN pos <= floor(0.8 * n) THEN y END) OVER (PARTITION BY series_id) AS lo,
+    max(CASE WHEN pos <= floor(0.8 * n) THEN y END) OVER (PARTITION BY series_id) AS hi
+  FROM num
+),
+sc AS (SELECT *, CASE WHEN hi = lo THEN 0.0 ELSE (y - lo) / (hi - lo) END AS x FROM rng),
+win AS (
+  SELECT *, list(x) OVER (PARTITION BY series_id ORDER BY ds ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS w FROM sc
+)
+SELECT series_id, ds, w AS "window", x AS target, CASE WHEN pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS part
+FROM win WHERE pos > 30"""
+
+DAILY_MEANS_STREAM_SQL = DAILY_MEANS_SQL + "\nWHERE n > 0"
