@@ -319,3 +319,26 @@ SELECT series_id, ds, w AS "window", x AS target, CASE WHEN pos <= floor(0.8 * n
 FROM win WHERE pos > 30"""
 
 DAILY_MEANS_STREAM_SQL = DAILY_MEANS_SQL + "\nWHERE n > 0"
+
+SERIES_SUMMARY_FIXED_MODEL_SQL = RECURSIVE_FORECAST_FIXED_MODEL_SQL.replace(
+    "SELECT series_id, CAST(last_ds + step AS DATE) AS ds, CAST(step AS INTEGER) AS step,\n"
+    "  hn[len(hn)] AS next_step, hl[len(hl)] AS last_row\nFROM rec WHERE step >= 1",
+    r"""SELECT *, CASE WHEN forecast_mean > 1.02 * recent_mean THEN 'increase'
+                WHEN forecast_mean < 0.98 * recent_mean THEN 'decrease' ELSE 'similar' END AS trend
+FROM (
+  SELECT s.series_id, s.n_points, r.recent_mean, f.forecast_mean FROM
+    (SELECT series_id, count(*) AS n_points FROM filled GROUP BY 1) s
+    JOIN (SELECT series_id, avg(y) AS recent_mean FROM (
+            SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ds DESC) AS rn FROM filled) WHERE rn <= 30 GROUP BY 1) r
+      USING (series_id)
+    JOIN (SELECT series_id, avg(hn[len(hn)]) AS forecast_mean FROM rec WHERE step >= 1 GROUP BY 1) f USING (series_id)
+)""",
+)
+SERIES_SUMMARY_FIXED_MODEL_SQL = (
+    "SELECT series_id, n_points, recent_mean, forecast_mean, trend,\n"
+    "  printf('Based on %d daily points, the series', n_points) || ' ' ||\n"
+    "  CASE trend WHEN 'increase' THEN 'is expected to rise' WHEN 'decrease' THEN 'is expected to fall'\n"
+    "             ELSE 'is expected to stay about level' END || ' ' ||\n"
+    "  printf('(recent mean %.3f, forecast mean %.3f).', recent_mean, forecast_mean) AS explanation\n"
+    "FROM (" + SERIES_SUMMARY_FIXED_MODEL_SQL + ")"
+)
