@@ -20,12 +20,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="tidemark-ckpt-")
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to storage shared by all executors")
+        path = tempfile.mkdtemp(prefix="tidemark-ckpt-")  # one machine: local storage is shared
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``tidemark.output.dir`` or a folder under the checkpoint root."""
     path = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -50,15 +56,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor (once per context).
+    """Make this package importable by Python workers in a local session (once per context).
 
-    Per-key model fits and similarity blocks run library code inside tasks; the package is
-    zipped on the driver and distributed with ``addPyFile``, as for any Python dependency.
+    Per-key model fits and similarity blocks run library code inside tasks. On a cluster the
+    package is deployed like any Python dependency (``--py-files`` or installed on the
+    executors); in a local session it is zipped and added with ``addPyFile``.
     """
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not _is_local(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="tidemark-pkg-")
