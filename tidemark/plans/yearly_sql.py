@@ -66,3 +66,72 @@ allw AS (SELECT * FROM imports UNION ALL SELECT * FROM manual)
 SELECT upload_id, year, value, count, manual FROM (
   SELECT *, row_number() OVER (PARTITION BY upload_id, year ORDER BY phase DESC, a DESC, t DESC NULLS LAST, b DESC) AS rn FROM allw
 ) WHERE rn = 1"""
+
+# Each table's state is a list of year rows; valid edits are folded in (edited_at, edit_id) order.
+_ROW = "STRUCT(year INTEGER, v DOUBLE, c BIGINT, e BIGINT, m BOOLEAN, d DOUBLE, p DOUBLE)"
+
+EDIT_FOLD_CTE = PARSED_LINES_CTE + r""",
+init_rows AS (
+  SELECT upload_id, year, CASE WHEN count > 0 THEN value / count ELSE value END AS v,
+         CAST(CASE WHEN count = 0 THEN 1 ELSE count END AS BIGINT) AS c
+  FROM latest
+),
+edits AS (SELECT DISTINCT ON (edit_id) * FROM year_edits),
+valid AS (
+  SELECT * FROM edits
+  WHERE op IN ('insert', 'update', 'override', 'delete', 'move', 'clear')
+    AND (year IS NOT NULL OR op = 'clear')
+    AND (value IS NOT NULL OR op NOT IN ('insert', 'update', 'override'))
+    AND (count IS NULL OR count >= 0)
+    AND (to_year IS NOT NULL OR op <> 'move')
+),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY edited_at, edit_id) AS k FROM valid),
+uploads AS (SELECT upload_id FROM init_rows UNION SELECT upload_id FROM ordered),
+init_state AS (
+  SELECT u.upload_id,
+    coalesce(list(CAST(struct_pack(year := i.year, v := i.v, c := i.c, e := CAST(NULL AS BIGINT), m := FALSE,
+                                   d := CAST(NULL AS DOUBLE), p := CAST(NULL AS DOUBLE)) AS """ + _ROW + r"""))
+                  FILTER (WHERE i.year IS NOT NULL),
+             CAST([] AS """ + _ROW + r"""[])) AS st
+  FROM uploads u LEFT JOIN init_rows i ON i.upload_id = u.upload_id GROUP BY u.upload_id
+),
+rec(upload_id, k, st) AS (
+  SELECT upload_id, 0, st FROM init_state
+  UNION ALL
+  SELECT r.upload_id, r.k + 1,
+    CASE
+      WHEN o.op IN ('insert', 'update') THEN list_append(list_filter(r.st, lambda x: x.year <> o.year),
+        CAST(struct_pack(year := o.year, v := o.value, c := CAST(coalesce(o.count, 1) AS BIGINT), e := o.edit_id, m := FALSE,
+                         d := CAST(NULL AS DOUBLE), p := CAST(NULL AS DOUBLE)) AS """ + _ROW + r"""))
+      WHEN o.op = 'override' THEN list_append(list_filter(r.st, lambda x: x.year <> o.year),
+        CAST(struct_pack(year := o.year, v := o.value,
+                         c := coalesce(list_filter(r.st, lambda x: x.year = o.year)[1].c, 1),
+                         e := o.edit_id, m := TRUE, d := o.diff, p := o.pct) AS """ + _ROW + r"""))
+      WHEN o.op = 'delete' THEN list_filter(r.st, lambda x: x.year <> o.year)
+      WHEN o.op = 'move' THEN CASE WHEN len(list_filter(r.st, lambda x: x.year = o.year)) > 0
+        THEN list_append(list_filter(r.st, lambda x: x.year <> o.year AND x.year <> o.to_year),
+          CAST(struct_pack(year := o.to_year,
+                           v := list_filter(r.st, lambda x: x.year = o.year)[1].v,
+                           c := list_filter(r.st, lambda x: x.year = o.year)[1].c,
+                           e := o.edit_id,
+                           m := list_filter(r.st, lambda x: x.year = o.year)[1].m,
+                           d := list_filter(r.st, lambda x: x.year = o.year)[1].d,
+                           p := list_filter(r.st, lambda x: x.year = o.year)[1].p) AS """ + _ROW + r"""))
+        ELSE r.st END
+      ELSE CAST([] AS """ + _ROW + r"""[])
+    END
+  FROM rec r JOIN ordered o ON o.upload_id = r.upload_id AND o.k = r.k + 1
+),
+final AS (SELECT upload_id, arg_max(st, k) AS st FROM rec GROUP BY upload_id),
+folded AS (SELECT upload_id, x.year AS year, x.v AS value, x.c AS count, x.e AS last_edit_id, x.m AS manual, x.d AS md, x.p AS mp
+           FROM (SELECT upload_id, unnest(st) AS x FROM final))"""
+
+APPLY_YEAR_EDITS_SQL = "WITH RECURSIVE " + EDIT_FOLD_CTE + "\nSELECT upload_id, year, value, count, last_edit_id FROM folded"
+
+YOY_CORRECTIONS_SQL = "WITH RECURSIVE " + EDIT_FOLD_CTE + r""",
+l AS (SELECT *, lag(value) OVER (PARTITION BY upload_id ORDER BY year) AS prev FROM folded)
+SELECT upload_id, year, value, count,
+  CASE WHEN manual THEN md WHEN value IS NOT NULL AND prev IS NOT NULL THEN value - prev END AS diff,
+  CASE WHEN manual THEN mp WHEN value IS NOT NULL AND prev IS NOT NULL AND prev <> 0 THEN (value - prev) * 100 / abs(prev) END AS pct,
+  manual
+FROM l"""
