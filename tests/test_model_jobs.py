@@ -9,7 +9,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import features as FE
 from tidemark.plans import observations as obs
 from tidemark.plans import quote_models as qm
 from tidemark.plans import quotes as qt

@@ -8,14 +8,13 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import features as FE
 from tidemark.operators import forecast as FC
 from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
 from tidemark.operators.common import ordinal_within
-from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, TreeParams, fit_ensemble
+from tidemark.operators.trees import GBT_EARLY_STOP, TreeParams, fit_ensemble
 from tidemark.sources import quotes as Q
 
 D0 = dt.date(2020, 1, 1)
