@@ -60,3 +60,26 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     rn = "__rn"
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
+
+
+def global_ordinal(df: DataFrame, order_col: str, out: str = "ordinal", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, ... by ``order_col`` without moving them into one partition.
+
+    Rows are range-partitioned on ``order_col`` (sampled bounds), so partition i holds the
+    i-th range; per-partition row counts (one number per partition) give each partition's
+    offset, and rows are numbered within their partition. The partitioned rows are
+    checkpointed so that counting and numbering see the same partitions.
+    """
+    from tidemark.session import cut_lineage
+
+    spark = df.sparkSession
+    n_parts = partitions or spark.sparkContext.defaultParallelism
+    ranged = cut_lineage(df.repartitionByRange(n_parts, order_col).withColumn("__pid", F.spark_partition_id()))
+    counts = sorted((r["__pid"], r["n"]) for r in ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = {}, 0
+    for pid, n in counts:
+        offsets[pid] = running
+        running += n
+    offset_of = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else F.create_map()
+    local = F.row_number().over(Window.partitionBy("__pid").orderBy(order_col))
+    return ranged.withColumn(out, offset_of[F.col("__pid")] + local).drop("__pid")
