@@ -14,13 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def day_grid(df: DataFrame, keys: Sequence[str], day: str = "ds") -> DataFrame:
-    """Every calendar day from each key's first to last ``day`` (one row per key and day)."""
-    keys = list(keys)
-    bounds = df.groupBy(*keys).agg(F.min(day).alias("__lo"), F.max(day).alias("__hi"))
-    return bounds.select(*keys, F.explode(F.sequence("__lo", "__hi")).alias(day))
-
-
 def expand_gaps(
     per_day: DataFrame, keys: Sequence[str], carry: Sequence[str], zero: Sequence[str] = (), day: str = "ds"
 ) -> DataFrame:
