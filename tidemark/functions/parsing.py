@@ -32,6 +32,7 @@ def trim_ws(c: Column | str) -> Column:
 
 
 def ltrim_ws(c: Column | str) -> Column:
+    """Remove leading white space."""
     return F.regexp_replace(_col(c), r"^\s+", "")
 
 

@@ -49,6 +49,7 @@ PRESETS: dict[str, FeatureSpec] = {
 
 
 def spec_of(preset: str | FeatureSpec) -> FeatureSpec:
+    """The feature spec of a preset name (or the spec itself)."""
     return PRESETS[preset] if isinstance(preset, str) else preset
 
 

@@ -97,6 +97,7 @@ def fit_tree_models(
 
 
 def ensemble_from_rows(model_pdf: pd.DataFrame) -> Ensemble:
+    """Rebuild a fitted ensemble from its model-table rows."""
     m = model_pdf.sort_values("tree")
     trees = [
         (np.asarray(r.feature, dtype=np.int32), np.asarray(r.threshold, dtype=np.float64),

@@ -173,6 +173,7 @@ def classify_datasets(listing: DataFrame, files: DataFrame, arrays: DataFrame) -
 
 
 def dataset_kind_counts(classified: DataFrame) -> DataFrame:
+    """Number of files of each kind."""
     return classified.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -36,10 +36,12 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFram
 
 
 def flatten_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header names per CSV file, two-level price headers flattened to names such as Close_ABCDE."""
     return CF.flatten_headers(_lines(spark, tables_dir))
 
 
 def column_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable file and column: data rows, non-blank cells, cells that parse as dates and as strict numbers."""
     files, _rows, cells = _cells(spark, tables_dir)
     return PR.column_profiles(files, cells)
 
@@ -50,34 +52,41 @@ def _arrays(spark: SparkSession, tables_dir: str):
 
 
 def detect_date_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's date column: by name, else a mostly-dated first column, else the most dated column, else column 1."""
     return PR.detect_date_columns(_arrays(spark, tables_dir)[3])
 
 
 def detect_date_value_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A date and a value column for year-over-year use: the last column of each kind passing a quarter of the rows."""
     return PR.detect_date_value_pair(_arrays(spark, tables_dir)[3])
 
 
 def select_target_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's measure column: the first close-price name present, else the first other numeric column."""
     arrays = _arrays(spark, tables_dir)[3]
     names = CF.flatten_headers(_lines(spark, tables_dir)).where("two_level")
     return PR.select_target_column(arrays, PR.detect_date_columns(arrays), names)
 
 
 def classify(spark: SparkSession, tables_dir: str):
+    """Classified files together with their data rows and long-form cells, for jobs that route by kind."""
     lines = _lines(spark, tables_dir)
     files, rows, cells, arrays = _arrays(spark, tables_dir)
     return PR.classify_datasets(CF.list_datasets(lines), files, arrays), rows, cells
 
 
 def classify_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kind of every CSV file (time_series, ratings, items, table, unreadable) with its chosen columns."""
     return classify(spark, tables_dir)[0]
 
 
 def dataset_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of CSV files of each kind."""
     return PR.dataset_kind_counts(classify_datasets(spark, tables_dir))
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per CSV file: kind, name and a size count (grid days, distinct items or rows)."""
     classified, _rows, cells = classify(spark, tables_dir)
     return PR.dataset_overview(classified, cells)
 

@@ -31,6 +31,7 @@ FIXED_PREDICTOR = FC.LinearPredictor({"lag_1": 0.5, "lag_7": 0.3, "roll_7": 0.2}
 
 
 def raw_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw readings table."""
     return read_table(spark, tables_dir, "observations")
 
 
@@ -95,10 +96,12 @@ def eligibility(holdout: DataFrame) -> DataFrame:
 
 
 def eligible_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each series has enough days, and enough complete feature rows before its holdout, to be modelled."""
     return eligibility(tail_holdout_split(spark, tables_dir))
 
 
 def naive_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(actual, forecast) pairs of the seven-days-earlier forecast on observed daily means."""
     return E.seasonal_naive_pairs(daily_means(spark, tables_dir), KEYS, 7)
 
 
@@ -173,14 +176,17 @@ def backtest_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Autocorrelation of each filled daily series at lags 1 to 30."""
     return X.autocorrelation(filled_daily_series(spark, tables_dir), KEYS, 30)
 
 
 def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centred weekly trend, seasonal term and residual of each filled daily series."""
     return X.seasonal_decompose(filled_daily_series(spark, tables_dir), KEYS, 7)
 
 
 def scaled_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min-max scaled windows of the previous 30 days per day, scaled on the training part only."""
     return X.scaled_windows(filled_daily_series(spark, tables_dir), KEYS, 30, 0.8)
 
 
@@ -207,6 +213,7 @@ def yearly_custom_dates(
 
 
 def yoy_table(typed: DataFrame, from_year: int = 2019, to_year: int = 2024) -> DataFrame:
+    """Yearly average, count, change and display text per series over a year range."""
     yearly = Y.yearly_aggregate(typed, KEYS, from_year, to_year)
     changed = Y.yoy_change(yearly.select(*KEYS, "year", F.col("avg").alias("value"), "count"), KEYS)
     return Y.yoy_text(changed).select(

@@ -20,6 +20,7 @@ KEYS = ["symbol"]
 
 
 def raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed quotes table."""
     return read_table(spark, tables_dir, "quotes")
 
 

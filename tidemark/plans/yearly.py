@@ -65,6 +65,7 @@ def upsert_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def folded_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload's yearly table after its edits, with manual marks and figures."""
     initial = standalone_table(parse_yearly_uploads(spark, tables_dir)).select(*KEYS, "year", "value", "count")
     return YE.apply_edits(initial, read_table(spark, tables_dir, "year_edits"))
 

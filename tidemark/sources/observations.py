@@ -56,6 +56,7 @@ def parse_observations(raw: DataFrame) -> DataFrame:
 
 
 def observation_quarantine(raw: DataFrame) -> DataFrame:
+    """Readings whose time or value does not parse, with the reason."""
     return quarantined_readings(classify_readings(raw))
 
 

@@ -27,6 +27,7 @@ def symbol_of(ticker: Column) -> Column:
 
 
 def source_rank(source: Column) -> Column:
+    """Position of a source in the preference order; null for unknown sources."""
     rank = F.lit(None).cast("int")
     for i, name in reversed(list(enumerate(SOURCE_ORDER))):
         rank = F.when(source == name, F.lit(i)).otherwise(rank)
@@ -43,6 +44,7 @@ def accepted_spelling(ticker: Column, symbol: Column, source: Column) -> Column:
 
 
 def with_symbol(quotes: DataFrame) -> DataFrame:
+    """Add the symbol derived from the ticker."""
     return quotes.withColumn("symbol", symbol_of(F.col("ticker")))
 
 

@@ -17,6 +17,7 @@ RUN_STAMP_FORMAT = "%Y%m%dT%H%M%SZ"  # run stamps are UTC, e.g. 20240131T235959Z
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as headed CSV files into a new folder ``path``."""
     writer = df.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -25,11 +26,13 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str
 
 
 def write_json(df: DataFrame, path: str) -> str:
+    """Write ``df`` as JSON lines into a new folder ``path``."""
     df.write.mode("errorifexists").json(path)
     return path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as Parquet into a new folder ``path``."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,6 +41,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def run_stamp(now: _dt.datetime | None = None) -> str:
+    """A UTC run stamp such as 20240131T235959Z."""
     now = now or _dt.datetime.now(_dt.timezone.utc)
     return now.astimezone(_dt.timezone.utc).strftime(RUN_STAMP_FORMAT)
 

@@ -23,6 +23,7 @@ QUARANTINE_SCHEMA = "obs_id bigint, series_id string, obs_time string, value str
 
 
 def observation_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Landed reading files as a stream, a bounded number of files per micro-batch."""
     return (
         spark.readStream.schema(OBSERVATIONS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -59,10 +60,12 @@ def run_observations_ingest(
 
 
 def typed_table(spark: SparkSession, typed_dir: str) -> DataFrame:
+    """The typed readings committed so far."""
     return committed(spark, typed_dir, TYPED_SCHEMA).drop("batch_id")
 
 
 def quarantine_table(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The quarantined readings committed so far."""
     return committed(spark, quarantine_dir, QUARANTINE_SCHEMA).drop("batch_id")
 
 
