@@ -6,6 +6,8 @@ import os
 import tempfile
 import time
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -15,23 +17,17 @@ OUTPUT_DIR_CONF = "tidemark.output.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach; it is only read here.
-    When it is unset (a local session, as in tests) a fresh folder is created and set.
+    The setting must name storage that the driver and every executor can reach; it is only read
+    here, and its absence is an error on any kind of session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to storage shared by all executors")
-        path = tempfile.mkdtemp(prefix="tidemark-ckpt-")  # one machine: local storage is shared
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        raise ValueError("spark.checkpoint.dir is not set: name a folder that the driver and all executors share")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``tidemark.output.dir`` or a folder under the checkpoint root."""
     path = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -56,25 +52,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers in a local session (once per context).
+    """Make this package importable by the Python workers (once per application).
 
-    Per-key model fits and similarity blocks run library code inside tasks. On a cluster the
-    package is deployed like any Python dependency (``--py-files`` or installed on the
-    executors); in a local session it is zipped and added with ``addPyFile``.
+    Jobs with Python tasks run library code on the executors. The package's modules are zipped
+    and handed to Spark, which serves them to every executor.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED or not _is_local(spark):
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="tidemark-pkg-")
-    archive = os.path.join(folder, "tidemark.zip")
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tidemark-pkg-")) / "tidemark.zip"
     with zipfile.ZipFile(archive, "w") as zf:
-        for root, _dirs, names in os.walk(pkg_dir):
-            for name in names:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+        for module in package.rglob("*.py"):
+            zf.write(module, module.relative_to(package.parent))
+    sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
