@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, languages, licenses, mixing
+from tidemark.llm import bpe, languages, licenses, mixing, warc
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
 
@@ -35,3 +36,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = languages.learn_languages(docs.where(~held_out))
     found = languages.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def page_captures(spark: SparkSession, tables_dir: str, captured_at: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Archive every page, read the archives back and list the captures in index order."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder, captured_at)
+    captures = warc.read_captures(spark, folder)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
