@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, languages, licenses, mixing, warc
+from tidemark.llm import bpe, languages, licenses, mixing, near_vectors, top_products, warc
+from tidemark.llm.vectors import is_usable
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
@@ -44,3 +45,16 @@ def page_captures(spark: SparkSession, tables_dir: str, captured_at: str = "2025
     warc.write_archives(read_table(spark, tables_dir, "pages"), folder, captured_at)
     captures = warc.read_captures(spark, folder)
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings within each label."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector, in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")).cast("double"))
+    finite = is_usable(F.col("embedding"))
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return top_products.top_products(vectors, vectors.where("id % 20 = 0"), k=20)
