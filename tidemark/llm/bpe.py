@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.session import ship_package
 
-#: Words kept with their ids by one task; when full, the memory of words starts anew.
-REMEMBERED_WORDS = 300_000
+#: Words kept with their ids by one worker; when full, the memory of words starts anew.
+REMEMBERED_WORDS = 700_000
 #: Stands for a word's end while matching; texts are turned to byte letters first, so it is never part of one.
 _END = "￿"
 
@@ -48,15 +48,17 @@ class WordBpe(dict):
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         self.letters = _byte_letters()
         mark = lambda token: token[: -len(suffix)] + _END if token.endswith(suffix) and token != suffix else token
-        self.ids = {mark(token): i for token, i in model["vocab"].items()}
+        self.spelled = {mark(token): i.to_bytes(4, "little") for token, i in model["vocab"].items()}
         self.rank: dict[tuple[str, str], int] = {}
         self.parts: dict[str, tuple[int, str, str]] = {}
         for n, pair in enumerate(model["merges"]):
             left, right = map(mark, pair if isinstance(pair, list) else pair.split(" "))
             self.rank[left, right] = n
             self.parts.setdefault(left + right, (n, left, right))
+        #: The next shorter token that a token begins with, if any.
+        self.shorter = {t: next((t[:k] for k in range(len(t) - 1, 0, -1) if t[:k] in self.spelled), "") for t in self.spelled}
         self.tokens = ahocorasick.Automaton()
-        for token in self.ids:
+        for token in self.spelled:
             self.tokens.add_word(token, len(token))
         self.tokens.make_automaton()
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
@@ -90,35 +92,31 @@ class WordBpe(dict):
     def split(self, letters: str) -> list[str]:
         """The tokens of one word, given in byte letters."""
         text = letters + _END
-        starting: list[list[int]] = [[] for _ in text]  # lengths of the tokens that start at each position
+        longest = [0] * (len(text) + 1)  # length of the longest token that starts at each position
         for end, length in self.tokens.iter(text):
-            starting[end - length + 1].append(length)
-        for lengths in starting:
-            lengths.sort()
-        # tokens so far, each with its start and the shorter choices left there
-        path: list[tuple[int, str, list[int]]] = []
-        at, choices, dead = 0, starting[0], set()
+            longest[end - length + 1] = length
+        path: list[str] = []
+        at, token, dead = 0, text[: longest[0]], set()
         while at < len(text):
-            while choices:
-                token = text[at : at + choices[-1]]
-                choices = choices[:-1]
-                if at + len(token) not in dead and (not path or self.fits(path[-1][1], token)):
-                    path.append((at, token, choices))
-                    at += len(token)
-                    choices = starting[at] if at < len(text) else []
-                    break
-            else:
+            while token and (at + len(token) in dead or path and not self.fits(path[-1], token)):
+                token = self.shorter[token]
+            if token:
+                path.append(token)
+                at += len(token)
+                token = text[at : at + longest[at]]
+            elif path:  # no token fits here: take back the last one and try a shorter one
                 dead.add(at)
-                if not path:
-                    raise ValueError(f"the vocabulary has no tokens for {letters!r}")
-                at, _, choices = path.pop()
-        return [token for _, token, _ in path]
+                at -= len(path[-1])
+                token = self.shorter[path.pop()]
+            else:
+                raise ValueError(f"the vocabulary has no tokens for {letters!r}")
+        return path
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        tokens = self.split("".join(self.letters[b] for b in word.encode()))
-        ids = self[word] = np.array([self.ids[t] for t in tokens], "<u4").tobytes()
+        letters = word if word.isascii() and word.isprintable() else "".join(self.letters[b] for b in word.encode())
+        ids = self[word] = b"".join([self.spelled[t] for t in self.split(letters)])
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -141,7 +139,9 @@ class WordBpe(dict):
         return self.table[np.repeat(start - before, lengths) + np.arange(int(lengths.sum()))][:-1].tobytes()
 
 
+@lru_cache(1)
 def _vocabulary(name: str) -> WordBpe:
+    """The vocabulary file that Spark has brought here, kept with its words for the worker's next task."""
     with open(SparkFiles.get(name), encoding="utf-8") as file:
         return WordBpe(json.load(file))
 
