@@ -7,6 +7,7 @@ A Viterbi pass over the words, with a penalty for each switch of language, then
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +45,27 @@ REMEMBERED_WORDS = 300_000
 UNDETERMINED = "und"
 
 
-def _script(word: str) -> int:
-    return max(int(np.searchsorted(_FIRST, ord(word[0]), "right")) - 1, 0)
+def letter_cells(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells of three letter sequences per letter (alone, with the one before, with both neighbours),
+    the place of each word's first letter among the letters, and each word's script."""
+    codes = np.frombuffer(("\1" + "\1".join(words) + "\1").encode("utf-32-le"), np.uint32).astype(np.uint64)
+    letter = np.flatnonzero(codes != 1)
+    one = codes * np.uint64(0x9E3779B97F4A7C15)
+    two = one[letter] + (one[letter - 1] << np.uint64(7)) + np.uint64(1)
+    three = two + one[letter + 1] * np.uint64(0xC2B2AE3D27D4EB4F)
+    cells = np.stack([one[letter], two, three], 1)
+    cells = ((cells ^ (cells >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)) % np.uint64(CELLS)
+    first = np.flatnonzero(codes[letter - 1] == 1)
+    script = np.maximum(np.searchsorted(_FIRST, codes[letter[first]], "right") - 1, 0)
+    return cells.astype(np.int64), first, script
 
 
-def _cells(word: str) -> list[int]:
-    """Hashed cells of a word's letter sequences."""
-    codes = [1, *map(ord, word), 1]
-    one = [c * 2654435761 for c in codes]
-    two = [a * 31 + b * 2246822519 for a, b in zip(one, codes[1:])]
-    three = [a * 37 + b * 3266489917 for a, b in zip(two, codes[2:])]
-    return [(x ^ (x >> 15) ^ (x >> 31)) % CELLS for x in one[1:-1] + two + three]
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
 
 
 class LanguageModel:
@@ -67,36 +78,37 @@ class LanguageModel:
         self.scores = (np.log(cells) - np.log(cells.sum(1, keepdims=True))).T.astype(np.float32).copy()
         scripts = counts[:, CELLS:]
         self.written = (scripts > 0) & (scripts >= script_share * scripts.sum(1, keepdims=True))
-        self.ids: dict[str, int] = {}
-        self.rows: list[np.ndarray] = []
-
-    def word_rows(self, words: list[str]) -> np.ndarray:
-        """Row numbers in ``rows`` of the words' scores."""
-        ids = self.ids
-        for word in words:
-            if word not in ids:
-                score = self.scores[_cells(word)].sum(0)
-                fits = self.written[:, _script(word)]
-                if fits.any():
-                    score = np.where(fits, score, score[fits].min() - 20)
-                ids[word] = len(self.rows)
-                self.rows.append(score - score.max())
-        return np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+        self.numbers, self.known = _Numbers(), np.zeros((0, len(languages)), np.float32)
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Scores of each word in each language, 0 for the best one."""
+        cells, first, script = letter_cells(words)
+        scores = np.add.reduceat(self.scores[cells].sum(1), first)
+        fits = self.written[:, script].T
+        fits |= ~fits.any(1, keepdims=True)
+        worst = np.where(fits, scores, np.inf).min(1, keepdims=True)
+        scores = np.where(fits, scores, worst - 20)
+        return (scores - scores.max(1, keepdims=True)).astype(np.float32)
 
     def label(self, texts: list[str | None]) -> list[np.ndarray]:
         """The language number of every word of every text, by Viterbi over all texts in step."""
-        if len(self.rows) > REMEMBERED_WORDS:
-            self.ids, self.rows = {}, []
-        found = [self.word_rows(_WORD.findall((t or "").lower())) for t in texts]
+        if len(self.numbers) > REMEMBERED_WORDS:
+            self.numbers, self.known = _Numbers(), self.known[:0]
+        found = []
+        for text in texts:
+            words = _WORD.findall((text or "").lower())
+            found.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        new = list(islice(self.numbers, len(self.known), None))
+        for at in range(0, len(new), 20_000):
+            self.known = np.concatenate([self.known, self.word_scores(new[at : at + 20_000])])
         lengths = np.array([len(x) for x in found])
         order = np.argsort(-lengths, kind="stable")
         steps = np.arange(1, (lengths.max() if len(lengths) else 0) + 1)
         running = np.searchsorted(-lengths[order], -steps, "right")  # texts that have a word at each step
         begin = np.concatenate([[0], np.cumsum(running)])
-        word = np.empty(begin[-1], np.int64)
+        word = np.empty(begin[-1], np.int32)
         for place, text in enumerate(order):
             word[begin[: lengths[text]] + place] = found[text]
-        table = np.array(self.rows, np.float32).reshape(-1, len(self.languages))
         stayed = np.empty((begin[-1], len(self.languages)), bool)  # else the best language came before
         best_before = np.empty(begin[-1], np.int16)
         total = np.zeros((len(texts), len(self.languages)), np.float32)
@@ -106,7 +118,7 @@ class LanguageModel:
             best_before[a:b] = now.argmax(1)
             stayed[a:b] = now >= top - self.switch_penalty
             np.maximum(now - top, -self.switch_penalty, out=now)
-            now += table[word[a:b]]
+            now += self.known[word[a:b]]
         label = np.empty(begin[-1], np.int16)
         state = total.argmax(1)
         for a, b in zip(begin[-2::-1], begin[:0:-1]):
@@ -141,8 +153,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
             own = counts.setdefault(lang, np.zeros(CELLS + len(SCRIPTS), np.int64))
-            words = _WORD.findall(text.lower())
-            own += np.bincount([c for w in words for c in (*_cells(w), CELLS + _script(w))], minlength=len(own))
+            if words := _WORD.findall(text.lower()):
+                cells, _, script = letter_cells(words)
+                np.add.at(own, cells.ravel(), 1)
+                np.add.at(own, CELLS + script, 1)
     for lang, own in counts.items():
         at = np.flatnonzero(own)
         yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(own[at])], ["lang", "cell", "n"])
