@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, languages, licenses, mixing, near_vectors, top_products, warc
+from tidemark.llm import bpe, languages, licenses, mixing, near_texts, near_vectors, top_products, warc
 from tidemark.llm.vectors import is_usable
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
@@ -58,3 +58,8 @@ def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     finite = is_usable(F.col("embedding"))
     vectors = read_table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     return top_products.top_products(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles overlap by 85 percent or more."""
+    return near_texts.near_texts(read_table(spark, tables_dir, "documents"), near_texts.Similarity(width=4, percent=85))
