@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import shingle_sets
 from tidemark.llm.components import connected_components
 from tidemark.llm.near_vectors import spanning_links
-from tidemark.session import new_run_dir, ship_package
+from tidemark.llm.tables import written
+from tidemark.session import ship_package
 
 #: Documents whose shingles travel together; their places fit 16 bits.
 CHUNK = 4096
@@ -46,13 +47,6 @@ class Similarity:
         return size - (self.percent * size + 99) // 100
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again, so that no later step computes it anew."""
-    folder = new_run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _describe(rule: Similarity):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,15 +284,15 @@ def near_texts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     ship_package(spark)
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = _written(texts.mapInArrow(_describe(rule), "doc_id long, n long, digest binary"), "shingle_digests")
+    described = written(texts.mapInArrow(_describe(rule), "doc_id long, n long, digest binary"), "shingle_digests")
     classes = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
 
     share = min(1.0, 2.5 * (100 - rule.percent) / 100)
     possible = _exchange(texts, _deal(rule, min(share, 0.999), buckets), _count(False), _possible(rule), "doc_id long")
-    chosen = _written(possible.join(classes, F.col("doc_id") == F.col("first"), "left_semi"), "possible_documents")
-    sets = _written(texts.join(chosen, "doc_id").mapInArrow(_sets(rule), "doc_id long, tokens binary"), "shingle_sets")
+    chosen = written(possible.join(classes, F.col("doc_id") == F.col("first"), "left_semi"), "possible_documents")
+    sets = written(texts.join(chosen, "doc_id").mapInArrow(_sets(rule), "doc_id long, tokens binary"), "shingle_sets")
 
-    leading = _written(_exchange(sets, _deal(None, 1, buckets), _count(True), _leading(rule), "token long, doc_id long, n long"), "leading_shingles")
+    leading = written(_exchange(sets, _deal(None, 1, buckets), _count(True), _leading(rule), "token long, doc_id long, n long"), "leading_shingles")
     # sizes of one band are within the threshold of each other; similar sizes differ by one band at most
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / rule.percent)) + 1e-9).alias("band")
     listed = leading.select("token", "doc_id", band)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, languages, licenses, mixing, near_texts, near_vectors, top_products, warc
+from tidemark.llm import bpe, languages, licenses, mixing, near_texts, near_vectors, repeated_lines, top_products, warc
 from tidemark.llm.vectors import is_usable
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
@@ -63,3 +63,9 @@ def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles overlap by 85 percent or more."""
     return near_texts.near_texts(read_table(spark, tables_dir, "documents"), near_texts.Similarity(width=4, percent=85))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the sentences and lines that stand earlier, and where they stood."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_lines.remove_repeats(docs).select("doc_id", F.size("removed_spans").alias("n_removed"), "removed_spans", "text")
