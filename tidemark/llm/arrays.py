@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: An odd multiplier and the constants of a 64-bit finaliser (xor-shift, multiply, xor-shift).
+#: An odd multiplier, its inverse modulo 2**64, and the constants of a 64-bit finaliser (xor-shift, multiply, xor-shift).
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 _SPACE = np.zeros(256, bool)
@@ -21,7 +22,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_POWERS = np.ones(1, np.uint64)
+_POWERS = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def utf8_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,14 +36,30 @@ def utf8_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash multiplier, kept for the life of the worker."""
-    global _POWERS
-    if len(_POWERS) < n:
-        step = np.full(max(n, 2 * len(_POWERS)), _BASE, np.uint64)
+def powers(n: int, base: int = _BASE) -> np.ndarray:
+    """The first ``n`` powers of the hash multiplier (or its inverse), kept for the life of the worker."""
+    if len(_POWERS[base]) < n:
+        step = np.full(max(n, 2 * len(_POWERS[base])), base, np.uint64)
         step[0] = 1
-        _POWERS = np.cumprod(step, dtype=np.uint64)
-    return _POWERS[:n]
+        _POWERS[base] = np.cumprod(step, dtype=np.uint64)
+    return _POWERS[base][:n]
+
+
+class Fingerprints:
+    """Fingerprints of any stretches of one byte array, from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODE[data] * powers(len(data)), out=self.sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """One 64-bit value per stretch; equal bytes give equal values."""
+        return mix((self.sums[end] - self.sums[start]) * powers(len(self.sums), _INVERSE)[start])
+
+    def every(self, length: int) -> np.ndarray:
+        """The values of all stretches of ``length`` bytes."""
+        count = max(len(self.sums) - length, 0)
+        return mix((self.sums[length:] - self.sums[:count]) * powers(len(self.sums), _INVERSE)[:count])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -95,3 +112,17 @@ def shingle_sets(column: pa.Array, width: int, chunk_bytes: int = 2 << 20) -> It
             else:
                 yield np.zeros(0, np.uint64)
         first = last
+
+
+def rows_by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, list[dict]]]:
+    """Rows of a partition sorted by ``key``, one list per value."""
+    held, at = [], None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and row[key] != at:
+                yield at, held
+                held = []
+            at = row[key]
+            held.append(row)
+    if held:
+        yield at, held

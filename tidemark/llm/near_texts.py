@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import shingle_sets
+from tidemark.llm.arrays import rows_by_key, shingle_sets
 from tidemark.llm.components import connected_components
 from tidemark.llm.near_vectors import spanning_links
 from tidemark.llm.tables import written
@@ -118,20 +118,6 @@ def _deal(rule: Similarity | None, share: float, buckets: int):
     return deal
 
 
-def _by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, list[dict]]]:
-    """Rows of a partition sorted by ``key``, one list per value."""
-    held, at = [], None
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and row[key] != at:
-                yield at, held
-                held = []
-            at = row[key]
-            held.append(row)
-    if held:
-        yield at, held
-
-
 def _count(whole: bool):
     """Count every shingle of a bucket and answer each chunk.
 
@@ -140,7 +126,7 @@ def _count(whole: bool):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _by_key(batches, "bucket"):
+        for bucket, rows in rows_by_key(batches, "bucket"):
             if bucket < 0:
                 yield from (_packed(*(row[x] for x in _PACKED_NAMES)) for row in rows)
                 continue
@@ -169,7 +155,7 @@ def _possible(rule: Similarity):
     """Documents that may have a similar partner: few enough shingles seen nowhere else."""
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _by_key(batches, "chunk"):
+        for _, rows in rows_by_key(batches, "chunk"):
             ids, sizes, answers = _split_answers(rows)
             alone = sum((np.bincount(np.frombuffer(r["owners"], np.uint16), minlength=len(ids)) for r in answers), np.zeros(len(ids), np.int64))
             yield pa.record_batch([pa.array(ids[(alone <= rule.missing(sizes)) & (sizes > 0)])], ["doc_id"])
@@ -181,7 +167,7 @@ def _leading(rule: Similarity):
     """Leading shingles, rarest first, of each document; those seen once are counted and left out."""
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _by_key(batches, "chunk"):
+        for _, rows in rows_by_key(batches, "chunk"):
             ids, sizes, answers = _split_answers(rows)
             if not answers:
                 continue
@@ -249,7 +235,7 @@ def similar_pairs(sets: list[np.ndarray], rule: Similarity) -> tuple[np.ndarray,
 
 def _join(rule: Similarity):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _by_key(batches, "tile"):
+        for _, rows in rows_by_key(batches, "tile"):
             rows.sort(key=lambda row: len(row["tokens"]))
             ids = np.array([row["doc_id"] for row in rows], np.int64)
             i, j = similar_pairs([np.frombuffer(row["tokens"], np.uint64) for row in rows], rule)

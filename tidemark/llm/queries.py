@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, languages, licenses, mixing, near_texts, near_vectors, repeated_lines, top_products, warc
+from tidemark.llm import bpe, languages, licenses, mixing, near_texts, near_vectors, repeated_lines, repeated_strings, top_products, warc
 from tidemark.llm.vectors import is_usable
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
@@ -69,3 +69,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without the sentences and lines that stand earlier, and where they stood."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_lines.remove_repeats(docs).select("doc_id", F.size("removed_spans").alias("n_removed"), "removed_spans", "text")
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from every document because 100-byte strings around them start earlier."""
+    found = repeated_strings.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
