@@ -264,19 +264,21 @@ def near_texts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     Words are runs without white space, with A-Z in lower case. A text with fewer than ``rule.width``
     words has its whole word sequence as its one shingle; a null text or one without words has no
     shingle and links with nothing. ``component_id`` is the smallest id reachable through similar
-    documents, the document itself included. Ids are expected to be unique and not null.
+    documents, the document itself included. Rows that share an id are one document. A row without an
+    id takes the component of the texts with its shingles, if any has an id, and else null.
     """
     spark: SparkSession = docs.sparkSession
     ship_package(spark)
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = texts.where("doc_id IS NOT NULL")
     described = written(texts.mapInArrow(_describe(rule), "doc_id long, n long, digest binary"), "shingle_digests")
     classes = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
 
     share = min(1.0, 2.5 * (100 - rule.percent) / 100)
-    possible = _exchange(texts, _deal(rule, min(share, 0.999), buckets), _count(False), _possible(rule), "doc_id long")
+    possible = _exchange(named, _deal(rule, min(share, 0.999), buckets), _count(False), _possible(rule), "doc_id long")
     chosen = written(possible.join(classes, F.col("doc_id") == F.col("first"), "left_semi"), "possible_documents")
-    sets = written(texts.join(chosen, "doc_id").mapInArrow(_sets(rule), "doc_id long, tokens binary"), "shingle_sets")
+    sets = written(named.join(chosen, "doc_id").mapInArrow(_sets(rule), "doc_id long, tokens binary"), "shingle_sets")
 
     leading = written(_exchange(sets, _deal(None, 1, buckets), _count(True), _leading(rule), "token long, doc_id long, n long"), "leading_shingles")
     # sizes of one band are within the threshold of each other; similar sizes differ by one band at most

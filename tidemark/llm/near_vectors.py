@@ -102,8 +102,8 @@ def near_pairs(a: np.ndarray, b: np.ndarray, given_a: np.ndarray, given_b: np.nd
     """
     i, j = np.arange(len(a)), np.arange(len(b))
     total, done = np.zeros((len(a), len(b))), 0
-    for step in (*STEPS, a.shape[1]):
-        if step > a.shape[1] or not total.size:
+    for step in (*[s for s in STEPS if s < a.shape[1]], a.shape[1]):
+        if not total.size:
             break
         total += a[i, done:step] @ b[j, done:step].T
         rest_a, rest_b = (np.sqrt((x[:, step:] ** 2).sum(1)) for x in (a[i], b[j]))
@@ -162,13 +162,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, block_rows: int =
     the vectors linked directly, ``component_id`` is the smallest id reachable, and ``kept`` marks it.
     Vectors that are null, zero or hold a null or non-finite component link with nothing, nor do
     vectors without a label or of different lengths. Equal vectors are compared once, however many.
+    Repeated rows are vectors of their own; a row without an id takes part in no comparison.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     v = F.col("embedding").cast("array<double>")
     rows = vectors.select("vec_id", F.col("label").cast("string").alias("label"), v.alias("vector"))
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    usable = rows.where(F.col("label").isNotNull() & is_usable(F.col("vector"))).where(square > 0)
+    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("vector"))).where(square > 0)
     distinct = cut_lineage(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     unit = distinct.select(
         "label", "id", "copies", F.size("vector").alias("length"), F.transform("vector", lambda x: x / F.sqrt(square)).alias("unit")
@@ -213,5 +214,5 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, block_rows: int =
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
+        F.coalesce("component_id", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"),
     )

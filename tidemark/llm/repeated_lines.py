@@ -59,19 +59,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 6) -> DataFrame:
 
     Spans are offsets in the text as it was; what stays is joined in order. Texts without repeats,
     null and empty texts stay as they are, with no spans. Rows that share an id are treated as one
-    document; a row without an id stays whole.
+    document; a row without an id stays whole. A column named ``removed_spans`` is replaced.
     """
-    spans = repeated_spans(docs, min_words).select(F.col("doc_id").alias("_repeated_id"), F.col("spans").alias("removed_spans"))
+    spans = repeated_spans(docs, min_words).select(F.col("doc_id").alias("id"), "spans")
+    text, found = F.col("row.text"), F.col("spans")  # the row stays whole, so that no column names clash
     kept = F.transform(
-        F.sequence(F.lit(0), F.size("removed_spans")),
+        F.sequence(F.lit(0), F.size(found)),
         lambda i: F.struct(
-            F.when(i == 0, 0).otherwise(F.get("removed_spans", i - 1)["end"]).alias("start"),
-            F.coalesce(F.get("removed_spans", i)["start"], F.length("text")).alias("end"),
+            F.when(i == 0, 0).otherwise(F.get(found, i - 1)["end"]).alias("start"), F.coalesce(F.get(found, i)["start"], F.length(text)).alias("end")
         ),
     )
-    shorter = F.array_join(F.transform(kept, lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"])), "")
-    joined = docs.join(spans, F.col("doc_id") == F.col("_repeated_id"), "left").drop("_repeated_id")
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    return joined.withColumns(
-        {"text": F.when(F.col("removed_spans").isNull(), F.col("text")).otherwise(shorter), "removed_spans": F.coalesce("removed_spans", none)}
-    )
+    shorter = F.array_join(F.transform(kept, lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])), "")
+    joined = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("id"), "left")
+    columns = {c: F.col("row")[c] for c in docs.columns}
+    columns["text"] = F.when(found.isNull(), text).otherwise(shorter)
+    columns["removed_spans"] = F.coalesce(found, F.array().cast("array<struct<start:int,end:int>>"))
+    return joined.select(*[value.alias(name) for name, value in columns.items()])

@@ -112,8 +112,10 @@ def _settle_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first = new_sample | np.append(True, span[1:] != span[:-1])
         group = np.cumsum(new_sample) - 1
         unlike = np.bincount(group, first)[group] > 1
-        told = ~first | unlike
-        yield pa.record_batch([doc[told], start[told], count[told], first[told]], ["doc_id", "start", "count", "open"])
+        earliest = np.flatnonzero(first)[np.cumsum(first) - 1]
+        again = (doc != doc[earliest]) | (start != start[earliest])  # not just another row of the same document
+        told = again | first & unlike
+        yield pa.record_batch([doc[told], start[told], count[told], ~again[told]], ["doc_id", "start", "count", "open"])
 
 
 def _send_bytes(length: int, buckets: int):
@@ -161,15 +163,17 @@ def _settle_strings(length: int):
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
             by = np.lexsort((inner, np.repeat(rank, counts), prints))
-            repeat = np.empty(len(by), bool)
-            repeat[by] = np.append(False, prints[by][1:] == prints[by][:-1])
             owner = np.repeat(np.arange(len(counts)), counts)
+            new = np.append(True, prints[by][1:] != prints[by][:-1])
+            earliest = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            repeat = np.empty(len(by), bool)
+            at = start[owner] + inner
+            repeat[by] = (doc[owner[by]] != doc[owner[earliest]]) | (at[by] != at[earliest])
             edge = np.append(True, (repeat[1:] != repeat[:-1]) | (owner[1:] != owner[:-1]))
             a = np.flatnonzero(edge)
             b = np.append(a[1:], len(repeat))
             a, b = a[repeat[a]], b[repeat[a]]
-            at = start[owner[a]] + inner[a]
-            yield pa.record_batch([doc[owner[a]], at, (b - a).astype(np.int32)], ["doc_id", "start", "count"])
+            yield pa.record_batch([doc[owner[a]], at[a], (b - a).astype(np.int32)], ["doc_id", "start", "count"])
 
     return settle
 
@@ -206,7 +210,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     with a smaller id, or further ahead in the same one. Overlaps count, and strings never run from
     one document into the next. ``removed_spans`` are the longest removed runs (``start``, ``end``)
     and ``kept`` has the other bytes, which need not be whole characters. Null and short texts stay as
-    they are. Ids must be unique and not null.
+    they are, and so do rows without an id. Rows that share an id are one document.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -216,7 +220,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     def by_bucket(rows: DataFrame) -> DataFrame:
         return rows.repartition("bucket").sortWithinPartitions("bucket")
 
-    sent = by_bucket(texts.mapInArrow(_send_spans(length, buckets), _SPANS))
+    sent = by_bucket(texts.where("doc_id IS NOT NULL").mapInArrow(_send_spans(length, buckets), _SPANS))
     told = written(sent.mapInArrow(_settle_spans, "doc_id long, start long, count int, open boolean"), "span_repeats")
     spans = F.collect_list(F.struct("start", "count")).alias("spans")
     opened = texts.join(told.where("open").groupBy("doc_id").agg(spans), "doc_id")

@@ -119,12 +119,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int
     ``vectors`` and ``queries`` have ``id`` and ``vector`` (numbers whose products doubles hold
     exactly, such as small integers). A query is not compared with the vector of its own id, nor
     with vectors of another length. Ties go to the smaller id; with fewer than ``k`` vectors all are
-    returned. Vectors that are null, empty or hold a null or non-finite component take no part.
+    returned. Vectors that are null, empty or hold a null or non-finite component take no part, nor do
+    rows without an id.
     Every query meets every shard; what crosses the network is the vectors once and the queries once
     per shard.
     """
     ship_package(vectors.sparkSession)
-    prepared = [df.select("id", F.col("vector").cast("array<double>").alias("vector")).where(is_usable(F.col("vector"))) for df in (vectors, queries)]
+    prepared = [df.select("id", F.col("vector").cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & is_usable(F.col("vector"))) for df in (vectors, queries)]
     rows, asked = (df.withColumn("length", F.size("vector")) for df in prepared)
     shards = rows.count() // shard_rows + 1
     number = lambda part: F.col("length").cast("long") * shards + part

@@ -48,7 +48,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, min_payload:
 
     Of rows with equal payloads of at least ``min_payload`` bytes, the smallest ``page_id`` becomes
     a ``response`` and the others ``revisit`` records without the payload; a null payload counts as
-    empty and a null URL leaves its header out. ``captured_at`` is the capture time of the batch,
+    empty, a null URL leaves its header out, and a page without an id is a ``response``. ``captured_at`` is the capture time of the batch,
     such as ``2025-01-31T00:00:00Z``.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, min_payload:
         "\r\n",
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        F.concat(F.lit(f"WARC-Record-ID: <{_RECORD}"), F.col("page_id"), F.lit(">")),
+        F.concat(F.lit(f"WARC-Record-ID: <{_RECORD}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.lit(f"WARC-Date: {captured_at}"),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), sha1_base32(F.col("_body"))),
@@ -103,7 +103,13 @@ def _headers(data: bytes, start: int) -> tuple[dict[str, str], int]:
 
 
 def _page(uri: str | None) -> int | None:
-    return int(uri.strip("<>").removeprefix(_RECORD)) if uri else None
+    number = (uri or "").strip("<>").removeprefix(_RECORD)
+    return int(number) if number else None
+
+
+def _place(url_key: str, captured_at: str, page_id: int | None) -> tuple:
+    """Order of captures; pages without an id come first."""
+    return url_key, captured_at, page_id is not None, page_id or 0
 
 
 def parse_archive(name: str, content: bytes) -> Iterator[tuple]:
@@ -129,7 +135,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
             name = path.as_py().rsplit("/", 1)[-1]
-            run = sorted(parse_archive(name, content.as_py()), key=lambda row: row[:3])
+            run = sorted(parse_archive(name, content.as_py()), key=lambda row: _place(*row[:3]))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*run) if run else [[]] * len(_TYPES), _TYPES)], _NAMES)
 
 
@@ -173,7 +179,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(parts).combine_chunks()
     _, run = np.unique(table["archive"].to_numpy(), return_inverse=True)
     order = np.argsort(run, kind="stable")
-    keys = list(zip(*(table[name].to_pylist() for name in _NAMES[:3])))
+    keys = list(map(_place, *(table[name].to_pylist() for name in _NAMES[:3])))
     rows = [part.tolist() for part in np.split(order, np.flatnonzero(np.diff(run[order])) + 1)]
     for part in rows:  # already in order unless a shuffle has delivered a run in several pieces
         part.sort(key=keys.__getitem__)
