@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.session import ship_package
 
-#: Words kept with their ids by one worker; when full, the memory of words starts anew.
-REMEMBERED_WORDS = 700_000
+#: Words kept with their ids by one task; when full, the memory of words starts anew.
+REMEMBERED_WORDS = 250_000
 #: Stands for a word's end while matching; texts are turned to byte letters first, so it is never part of one.
 _END = "￿"
 
@@ -139,9 +139,8 @@ class WordBpe(dict):
         return self.table[np.repeat(start - before, lengths) + np.arange(int(lengths.sum()))][:-1].tobytes()
 
 
-@lru_cache(1)
 def _vocabulary(name: str) -> WordBpe:
-    """The vocabulary file that Spark has brought here, kept with its words for the worker's next task."""
+    """The vocabulary file that Spark has brought here; freed with its words when the task ends."""
     with open(SparkFiles.get(name), encoding="utf-8") as file:
         return WordBpe(json.load(file))
 

@@ -41,7 +41,9 @@ SCRIPTS = {
 _FIRST = np.array(list(SCRIPTS.values()))
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Words kept with their scores by one task; when full, the memory of words starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
+#: Texts whose words are labelled in step; more take more memory, fewer more steps.
+TEXTS = 2500
 UNDETERMINED = "und"
 
 
@@ -175,7 +177,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     known = len(model.languages)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             texts = batch.column("text").to_pylist()
             labels = model.label(texts) if known else [np.zeros(0, np.int16)] * len(texts)
             best, score, sizes, parts = [], [], [], []

@@ -30,7 +30,7 @@ from tidemark.llm.tables import written
 from tidemark.session import ship_package
 
 #: Documents whose shingles travel together; their places fit 16 bits.
-CHUNK = 4096
+CHUNK = 2048
 #: Sets of one family that are compared in one task.
 BLOCK = 1024
 
