@@ -15,10 +15,10 @@ NUMBER_REGEX = r"[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 # Time forms, tried in this order on the trimmed text:
 #   1. ISO date, optionally followed by a space or 'T' and HH:mm or HH:mm:ss
-#   2. month-first M/d/yyyy with an optional ' H:mm' or ' H:mm:ss'
+#   2. month-first M/d/yyyy with an optional ' HH:mm' or ' HH:mm:ss'
 #   3. day-first d, M, y separated by '/', '-', '.' or a space; 2-digit years are 20yy
-ISO_TIME_REGEX = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2}))?)?$"
-MONTH_FIRST_REGEX = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+ISO_TIME_REGEX = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::([0-5]\d))?)?$"
+MONTH_FIRST_REGEX = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{2}):(\d{2})(?::([0-5]\d))?)?$"
 DAY_FIRST_REGEX = r"^(\d{1,2})[/. -](\d{1,2})[/. -](\d{2}|\d{4})$"
 
 

@@ -70,10 +70,10 @@ def global_ordinal(df: DataFrame, order_col: str, out: str = "ordinal", partitio
     offset, and rows are numbered within their partition. The partitioned rows are
     checkpointed so that counting and numbering see the same partitions.
     """
-    from tidemark.session import cut_lineage
+    from tidemark.session import cut_lineage, shuffle_partitions
 
     spark = df.sparkSession
-    n_parts = partitions or spark.sparkContext.defaultParallelism
+    n_parts = partitions or shuffle_partitions(spark)
     ranged = cut_lineage(df.repartitionByRange(n_parts, order_col).withColumn("__pid", F.spark_partition_id()))
     counts = sorted((r["__pid"], r["n"]) for r in ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = {}, 0

@@ -64,7 +64,7 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int = 10) -> Dat
     if bounds["lo"] is None:
         return spark.createDataFrame([], "bin int, lo double, hi double, n long")
     lo, width = float(bounds["lo"]), (float(bounds["hi"]) - float(bounds["lo"])) / bins
-    b = F.least(F.lit(bins), F.floor((F.col(column) - F.lit(lo)) / F.lit(width)) + 1) if width > 0 else F.lit(1)
+    b = F.greatest(F.lit(1), F.least(F.lit(bins), F.floor((F.col(column) - F.lit(lo)) / F.lit(width)) + 1)) if width > 0 else F.lit(1)
     counts = values.where(F.col(column).isNotNull()).groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return spine.join(counts, "bin", "left").select(

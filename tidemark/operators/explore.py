@@ -24,7 +24,8 @@ def autocorrelation(series: DataFrame, keys: Sequence[str], max_lag: int = 30, v
     )
     sums = lagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
-        F.sum(F.col("__d") * F.col("__d")).alias("__ss"),
+        # equal values can differ from their rounded mean
+        F.when(F.min("__d") == F.max("__d"), 0.0).otherwise(F.sum(F.col("__d") * F.col("__d"))).alias("__ss"),
         F.array(*[F.sum(F.col("__d") * F.col(f"__l{k}")) for k in range(1, max_lag + 1)]).alias("__num"),
     )
     return (

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.features import FeatureSpec, spec_of
 from tidemark.operators.trees import Ensemble, TreeParams, fit_ensemble
-from tidemark.session import ship_package
+from tidemark.session import ship_package, shuffle_partitions
 
 MODEL_FIELDS = (
     "model_name string, learner string, trained_at timestamp, base double, scale double, "
@@ -37,7 +37,7 @@ def spread_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     tasks although each group costs a model fit; an explicit partition count is kept as is.
     """
     ship_package(df.sparkSession)
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:

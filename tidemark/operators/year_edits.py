@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import ship_package
+from tidemark.session import ship_package, shuffle_partitions
 
 EDIT_OPS = ("insert", "update", "override", "delete", "move", "clear")
 
@@ -104,7 +104,7 @@ def _fold_table(pdf: pd.DataFrame) -> pd.DataFrame:
     for c in ("manual_diff", "manual_pct"):
         out[c] = out[c].astype("float64")
     out["count"] = out["count"].astype("Int64")
-    out["last_edit_id"] = out["last_edit_id"].astype("Int64")
+    out["last_edit_id"] = pd.array([row[4] for row in rows], dtype="Int64")  # large ids do not fit a float
     return out
 
 
@@ -125,7 +125,7 @@ def apply_edits(initial: DataFrame, edits: DataFrame) -> DataFrame:
     cols = ["upload_id", "year", "value", "count", "edit_id", "op", "to_year", "diff", "pct", "edited_at"]
     init_rows = init.select(
         "upload_id", F.col("year").cast("int"), F.col("value").cast("double"), F.col("count").cast("long"),
-        F.lit(None).cast("long").alias("edit_id"), F.lit(None).cast("string").alias("op"),
+        F.lit(0).cast("long").alias("edit_id"), F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("int").alias("to_year"), F.lit(None).cast("double").alias("diff"),
         F.lit(None).cast("double").alias("pct"), F.lit(None).cast("timestamp_ntz").alias("edited_at"),
         F.lit(0).alias("__kind"),
@@ -134,7 +134,7 @@ def apply_edits(initial: DataFrame, edits: DataFrame) -> DataFrame:
     # a table whose only edits are clears still has an (empty) result: no group is needed
     both = init_rows.unionByName(edit_rows)
     ship_package(initial.sparkSession)
-    spread = both.repartition(initial.sparkSession.sparkContext.defaultParallelism, "upload_id")
+    spread = both.repartition(shuffle_partitions(initial.sparkSession), "upload_id")
     return spread.groupBy("upload_id").applyInPandas(_fold_table, FOLDED_SCHEMA)
 
 

@@ -128,10 +128,10 @@ def recursive_forecast_fixed_model(spark: SparkSession, tables_dir: str) -> Data
 
 
 def holdout_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recursive forecast of each eligible series' held-out tail, scored by MAE and RMSE."""
+    """Recursive forecast of the held-out tail, scored by MAE and RMSE, of each series with 8 complete rows before it."""
     series = cut_lineage(filled_daily_series(spark, tables_dir))
     hold = SP.tail_holdout(series, KEYS, HORIZON)
-    ok = eligibility(hold).where("eligible").select(*KEYS)
+    ok = eligibility(hold).where(F.col("train_rows") >= MIN_TRAIN_ROWS).select(*KEYS)
     hold = hold.join(ok, KEYS, "left_semi")
     train = series.join(hold.select(*KEYS, "train_end"), KEYS).where(F.col("ds") <= F.col("train_end"))
     state = FC.history_state(train, KEYS, FIXED_PREDICTOR.history_needed).join(hold.select(*KEYS, "k"), KEYS)

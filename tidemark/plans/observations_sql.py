@@ -36,8 +36,8 @@ stamped AS (
 classified AS (
   SELECT obs_id, series_id, obs_time, value_text, line_no, received_at,
     CASE
-      WHEN regexp_full_match(t, '(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2}))?)?') THEN iso_ts
-      WHEN regexp_full_match(t, '(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?')
+      WHEN regexp_full_match(t, '(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::([0-5]\d))?)?') THEN iso_ts
+      WHEN regexp_full_match(t, '(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{2}):(\d{2})(?::([0-5]\d))?)?')
         THEN coalesce(mdy_ts, CASE WHEN is_dmy THEN dmy_ts END)
       WHEN is_dmy THEN dmy_ts
     END AS ts,
@@ -160,7 +160,7 @@ AUTOCORRELATION_SQL = "WITH " + DAILY_MEANS_CTE + r""",
 c AS (SELECT series_id, ds, y - avg(y) OVER (PARTITION BY series_id) AS d,
              count(*) OVER (PARTITION BY series_id) AS n,
              row_number() OVER (PARTITION BY series_id ORDER BY ds) AS t FROM filled),
-ss AS (SELECT series_id, sum(d * d) AS ss, max(n) AS n FROM c GROUP BY 1),
+ss AS (SELECT series_id, CASE WHEN min(d) = max(d) THEN 0 ELSE sum(d * d) END AS ss, max(n) AS n FROM c GROUP BY 1),
 lags AS (SELECT CAST(unnest(range(1, 31)) AS INTEGER) AS lag),
 prod AS (
   SELECT a.series_id, l.lag, sum(a.d * b.d) AS s
@@ -277,7 +277,7 @@ FROM rec WHERE step >= 1"""
 HOLDOUT_FIXED_MODEL_SQL = "WITH RECURSIVE " + DAILY_MEANS_CTE + r""",
 sizes AS (SELECT series_id, count(*) AS n, min(ds) AS first_ds FROM filled GROUP BY 1),
 kk AS (SELECT *, least(30, greatest(1, CAST(floor(n / 10) AS BIGINT))) AS k FROM sizes),
-elig AS (SELECT * FROM kk WHERE n >= 30 AND n - k - 7 >= 8),
+elig AS (SELECT * FROM kk WHERE n - k - 7 >= 8),
 train AS (
   SELECT f.* FROM filled f JOIN elig e USING (series_id)
   WHERE f.ds <= CAST(e.first_ds + CAST(e.n - e.k - 1 AS INTEGER) AS DATE)

@@ -14,7 +14,7 @@ acc AS (
 ),
 best AS (SELECT symbol, min(rk) AS rk FROM acc GROUP BY symbol)
 SELECT a.symbol, a.source, a.ticker, a.trade_date, a.close, a.adj_close, a.ingested_at
-FROM acc a JOIN best b ON a.symbol = b.symbol AND a.rk = b.rk"""
+FROM q a JOIN best b ON a.symbol = b.symbol AND a.rk = b.rk"""
 
 LOAD_QUOTES_SQL = r"""
 SELECT upper(regexp_replace(ticker, '\.[uU][sS]$', '')) AS symbol, *

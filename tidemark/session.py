@@ -28,6 +28,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Tasks to spread per-key work over: the session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``tidemark.output.dir`` or a folder under the checkpoint root."""
     path = spark.conf.get(OUTPUT_DIR_CONF, None)

@@ -49,15 +49,16 @@ def with_symbol(quotes: DataFrame) -> DataFrame:
 
 
 def preferred_source(quotes: DataFrame, accepted_only: bool = False) -> DataFrame:
-    """Rows of each symbol's most preferred source that has any rows for it.
+    """All rows of each symbol's most preferred source that has any rows for it.
+
+    With ``accepted_only``, a source has to hold the symbol under an accepted spelling to be chosen.
 
     The choice is a per-symbol ``min`` (a partial aggregation, safe for a symbol holding many
     rows) joined back with a left-semi join on (symbol, rank).
     """
     q = with_symbol(quotes).withColumn("__rank", source_rank(F.col("source"))).where(F.col("__rank").isNotNull())
-    if accepted_only:
-        q = q.where(accepted_spelling(F.col("ticker"), F.col("symbol"), F.col("source")))
-    best = q.groupBy("symbol").agg(F.min("__rank").alias("__rank"))
+    serving = q.where(accepted_spelling(F.col("ticker"), F.col("symbol"), F.col("source"))) if accepted_only else q
+    best = serving.groupBy("symbol").agg(F.min("__rank").alias("__rank"))
     return q.join(best, ["symbol", "__rank"], "left_semi").drop("__rank")
 
 
