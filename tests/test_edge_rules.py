@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import parse_time_text
 from tidemark.operators.explore import autocorrelation
 from tidemark.operators.year_edits import apply_edits
+from tidemark.operators.ratings import ratings_sparsity
+from tidemark.plans.quotes import daily_close_features_full, quote_backtest_last_value
 from tidemark.session import checkpoint_root
 from tidemark.sources.quotes import preferred_source
 
@@ -41,6 +43,24 @@ def test_large_edit_ids_stay_exact(spark):
     assert found == {2018: None, 2019: big}
 
 
+def test_sparsity_without_ratings(spark):
+    rows = ratings_sparsity(spark.createDataFrame([], "user_id long, item_id long")).collect()
+    assert [tuple(r) for r in rows] == [(None, None, 0, 0, 0, None)]
+
+
+def test_full_features_and_last_value_backtest(spark, tmp_path):
+    """A made-up close that rises by 2 a day, on every day of the calendar."""
+    start = dt.date(2018, 1, 1)
+    rows = [("ABC", "primary", start + dt.timedelta(i), 2.0 * i, 2.0 * i, dt.datetime(2024, 1, 1)) for i in range(1200)]
+    schema = "ticker string, source string, trade_date date, close double, adj_close double, ingested_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/quotes.parquet")
+    features = daily_close_features_full(spark, str(tmp_path))
+    first = features.orderBy("ds").first()
+    assert (first.ds, first.lag_30, first.roll_mean_3, first.roll_std_3) == (start + dt.timedelta(30), 0.0, 56.0, 2.0)
+    folds = {r.fold_end: (r.cutoff_date, r.mae) for r in quote_backtest_last_value(spark, str(tmp_path)).collect()}
+    assert folds == {c: (start + dt.timedelta(30 + c), 2.0) for c in (1000, 1090)}
+
+
 def test_missing_checkpoint_folder_is_an_error():
     class Session:
         class conf:

@@ -80,6 +80,8 @@ def global_ordinal(df: DataFrame, order_col: str, out: str = "ordinal", partitio
     for pid, n in counts:
         offsets[pid] = running
         running += n
-    offset_of = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else F.create_map()
+    if not offsets:
+        return ranged.withColumn(out, F.lit(0).cast("long")).drop("__pid")
+    offset_of = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
     local = F.row_number().over(Window.partitionBy("__pid").orderBy(order_col))
     return ranged.withColumn(out, offset_of[F.col("__pid")] + local).drop("__pid")

@@ -100,6 +100,20 @@ def quote_features_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_rows(close_series(spark, tables_dir), "standard")
 
 
+def daily_close_features_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six lags and 3/7/14/30-day rolling means and sample deviations of the daily close."""
+    return feature_rows(close_series(spark, tables_dir), "full")
+
+
+def quote_backtest_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute one-step error of the last-value forecast per fold of the daily close: a yardstick for models."""
+    days = Window.partitionBy(*KEYS)
+    rows = daily_close_features_full(spark, tables_dir).select(*KEYS, "ds", "y", "lag_1")
+    rows = rows.withColumns({"__pos": F.row_number().over(days.orderBy("ds")) - 1, "__n": F.count(F.lit(1)).over(days)})
+    tests = SP.assign_test_folds(rows, KEYS, "__n", "__pos", 1000, 30, 90)
+    return tests.groupBy(*KEYS, "fold_end").agg(F.min("ds").alias("cutoff_date"), F.avg(F.abs(F.col("y") - F.col("lag_1"))).alias("mae"))
+
+
 def train_validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chronological 80/20 split of each symbol's complete standard feature rows."""
     rows = quote_features_standard(spark, tables_dir)
