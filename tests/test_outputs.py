@@ -26,8 +26,13 @@ def csv_lines(folder: str) -> list[str]:
 def test_yoy_report_writes_its_export(spark, sf001):
     report = obs.yoy_report(spark, sf001)
     run = latest_run(spark, "yoy_report")
-    assert csv_lines(run)[0] == "series_id,Year,Value,Count,Diff,Pct"
-    assert spark.read.option("header", True).csv(run).count() == report.count()
+    lines = csv_lines(os.path.join(run, "csv"))
+    assert lines[0] == "series_id,Year,Value,Count,Diff,Pct"
+    assert spark.read.option("header", True).csv(os.path.join(run, "csv")).count() == report.count()
+    years: dict[str, list[str]] = {}
+    for series, year, *_ in (line.split(",") for line in lines if not line.startswith("series_id,")):
+        years.setdefault(series, []).append(year)
+    assert all(listed == sorted(listed) for listed in years.values())
 
 
 def test_export_quotes_cells_with_commas(spark, tmp_path):

@@ -139,6 +139,13 @@ def features_from_history(history: list, spec: FeatureSpec) -> list[float]:
     return out
 
 
+def feature_matrix(values: np.ndarray, spec: FeatureSpec) -> np.ndarray:
+    """The preset's features, in column order, of every day that has a full history before it in ``values``."""
+    past = np.lib.stride_tricks.sliding_window_view(values[:-1], spec.history_needed)
+    means = [past[:, -w:].mean(axis=1) for w in spec.mean_windows]
+    return np.stack([*(past[:, -k] for k in spec.lags), *means, *(past[:, -w:].std(axis=1, ddof=1) for w in spec.std_windows)], axis=1)
+
+
 def forecast_with_models(
     state: DataFrame,
     models: DataFrame,

@@ -140,7 +140,10 @@ def select_target_column(arrays: DataFrame, dates: DataFrame, names: DataFrame)
 
 
 def classify_datasets(listing: DataFrame, files: DataFrame, arrays: DataFrame) -> DataFrame:
-    """Kind of every CSV file: unreadable, time_series, ratings, items or table, with the chosen columns."""
+    """Kind of every CSV file: unreadable, time_series, ratings, items or table, with the chosen columns.
+
+    A series' columns are also given by position, since a header may repeat a name.
+    """
     prof = F.col("prof")
     date_pos = _first_pos(prof, lambda p: _lower_name(p).isin(*DATE_NAMES_CLASSIFY))
     date_dates = F.get(F.transform(F.filter(prof, lambda p: p["col_no"] == date_pos), lambda p: p["n_dates"]), 0)
@@ -159,6 +162,8 @@ def classify_datasets(listing: DataFrame, files: DataFrame, arrays: DataFrame) -
         kind.alias("kind"),
         F.when(is_series, _name_at(prof, date_pos)).alias("date_column"),
         F.when(is_series, _name_at(prof, value_pos)).alias("value_column"),
+        F.when(is_series, date_pos).alias("date_col_no"),
+        F.when(is_series, value_pos).alias("value_col_no"),
         F.when(~is_series & ~is_ratings & is_items, _name_at(prof, text_pos)).alias("text_column"),
     )
     readable = files.where("readable").select("file_path")
@@ -167,7 +172,7 @@ def classify_datasets(listing: DataFrame, files: DataFrame, arrays: DataFrame) -
         .join(readable.join(decided, "file_path"), "file_path", "left")
         .select(
             "file_path", "dataset", F.coalesce("kind", F.lit("unreadable")).alias("kind"),
-            "date_column", "value_column", "text_column",
+            "date_column", "value_column", "text_column", "date_col_no", "value_col_no",
         )
     )
 
@@ -179,13 +184,13 @@ def dataset_kind_counts(classified: DataFrame) -> DataFrame:
 
 def dataset_overview(classified: DataFrame, cells: DataFrame) -> DataFrame:
     """Size per dataset: grid days for series, distinct item ids for ratings, rows otherwise."""
-    kinds = classified.select("file_path", "kind", "date_column")
+    kinds = classified.select("file_path", "kind", "date_col_no")
     marked = cells.join(kinds, "file_path")
     ts = parse_time_text(F.col("cell"))
     per_file = marked.groupBy("file_path").agg(
         F.count_distinct(F.when(F.col("col_no") == 1, F.col("row_no"))).alias("__rows"),
-        F.min(F.when((F.col("kind") == "time_series") & (F.col("column") == F.col("date_column")), F.to_date(ts))).alias("__lo"),
-        F.max(F.when((F.col("kind") == "time_series") & (F.col("column") == F.col("date_column")), F.to_date(ts))).alias("__hi"),
+        F.min(F.when((F.col("kind") == "time_series") & (F.col("col_no") == F.col("date_col_no")), F.to_date(ts))).alias("__lo"),
+        F.max(F.when((F.col("kind") == "time_series") & (F.col("col_no") == F.col("date_col_no")), F.to_date(ts))).alias("__hi"),
         F.count_distinct(F.when((F.col("kind") == "ratings") & (F.lower(F.col("column")) == "item_id"), F.col("cell"))).alias("__items"),
     )
     count = (

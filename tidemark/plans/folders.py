@@ -77,7 +77,7 @@ def classify(spark: SparkSession, tables_dir: str):
 
 def classify_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kind of every CSV file (time_series, ratings, items, table, unreadable) with its chosen columns."""
-    return classify(spark, tables_dir)[0]
+    return classify(spark, tables_dir)[0].drop("date_col_no", "value_col_no")
 
 
 def dataset_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +121,9 @@ def folder_analysis(spark: SparkSession, tables_dir: str, horizon: int = 30, min
     lower_header = F.transform("header", lambda c: F.lower(c))
     routed = rows.join(classified, "file_path")
 
-    def cell_of(name_col: F.Column) -> F.Column:
-        return F.get("cells", (F.array_position("header", name_col) - 1).cast("int"))
-
     dated = routed.where(F.col("kind") == "time_series").select(
-        "file_path", parse_time_text(cell_of(F.col("date_column"))).alias("ts"),
-        strict_number(cell_of(F.col("value_column"))).alias("value"),
+        "file_path", parse_time_text(F.get("cells", F.col("date_col_no") - 1)).alias("ts"),
+        strict_number(F.get("cells", F.col("value_col_no") - 1)).alias("value"),
     ).where(F.col("ts").isNotNull() & F.col("value").isNotNull())
     keys = ["file_path"]
     series = spark.read.parquet(write_parquet(S.resample_daily_mean_filled(dated, keys), run + "/series"))

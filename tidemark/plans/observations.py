@@ -18,7 +18,8 @@ from tidemark.operators import series as S
 from tidemark.operators import splits as SP
 from tidemark.operators import yoy as Y
 from tidemark.sources import observations as OBS
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, new_run_dir
+from tidemark.sources.sinks import write_csv, write_parquet
 from tidemark.sources.tables import read_table
 
 KEYS = ["series_id"]
@@ -212,20 +213,24 @@ def yearly_custom_dates(
     return Y.yearly_aggregate(parse_observations(spark, tables_dir), KEYS, from_year, to_year, span=span)
 
 
-def yoy_table(typed: DataFrame, from_year: int = 2019, to_year: int = 2024) -> DataFrame:
-    """Yearly average, count, change and display text per series over a year range."""
+def yoy_table(typed: DataFrame, from_year: int = 2019, to_year: int = 2024, measure: str = "avg") -> DataFrame:
+    """Yearly value, count, change and display text per series over a year range.
+
+    ``measure`` names the yearly value: ``avg``, ``sum`` or ``last`` reading.
+    """
+    if measure not in ("avg", "sum", "last"):
+        raise ValueError(f"unknown yearly measure {measure!r}: use avg, sum or last")
     yearly = Y.yearly_aggregate(typed, KEYS, from_year, to_year)
-    changed = Y.yoy_change(yearly.select(*KEYS, "year", F.col("avg").alias("value"), "count"), KEYS)
+    changed = Y.yoy_change(yearly.select(*KEYS, "year", F.col(measure).alias("value"), "count"), KEYS)
     return Y.yoy_text(changed).select(
         *KEYS, "year", "value", "count", "diff", "pct", "value_text", "diff_text", "pct_text"
     )
 
 
-def yoy_report(spark: SparkSession, tables_dir: str, from_year: int = 2019, to_year: int = 2024) -> DataFrame:
-    """Year-over-year table per series with formatted text; also written as a CSV export."""
-    from tidemark.session import new_run_dir
-    from tidemark.sources.sinks import write_csv
-
-    report = yoy_table(parse_observations(spark, tables_dir), from_year, to_year)
-    write_csv(Y.export_table(report, KEYS).repartition(*KEYS), new_run_dir(spark, "yoy_report"))
+def yoy_report(spark: SparkSession, tables_dir: str, from_year: int = 2019, to_year: int = 2024, measure: str = "avg") -> DataFrame:
+    """Year-over-year table per series with formatted text; also written as a CSV export in year order."""
+    run = new_run_dir(spark, "yoy_report")
+    table = yoy_table(parse_observations(spark, tables_dir), from_year, to_year, measure)
+    report = spark.read.parquet(write_parquet(table, run + "/report"))
+    write_csv(Y.export_table(report.repartition(*KEYS).sortWithinPartitions(*KEYS, "year"), KEYS), run + "/csv")
     return report

@@ -3,6 +3,8 @@ features, splits and exploratory statistics."""
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,8 +15,10 @@ from tidemark.operators import features as FE
 from tidemark.operators import series as S
 from tidemark.operators import splits as SP
 from tidemark.operators import yoy as Y
+from tidemark.session import output_root
 from tidemark.sources import quotes as Q
 from tidemark.sources.tables import read_table
+from tidemark.sources.versions import current_version, write_version
 
 KEYS = ["symbol"]
 
@@ -151,11 +155,16 @@ def yearly_close_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Y.yoy_change(full, KEYS, value="last_close")
 
 
-def quotes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the landed quotes into a persistent current-quotes table and return it."""
-    from tidemark.session import new_run_dir
-    from tidemark.sources.sinks import write_parquet
+def merge_into_quotes(quotes: DataFrame, table: str) -> DataFrame:
+    """Merge landed quotes into the lasting table in the folder ``table``; merging rows again changes nothing."""
+    number, state = current_version(quotes.sparkSession, table)
+    return Q.current_quotes(write_version(Q.merge_quote_state(state, quotes), table, number + 1))
+
 
-    state = Q.merge_quote_state(None, raw_quotes(spark, tables_dir))
-    path = write_parquet(state, new_run_dir(spark, "quotes_upsert") + "/state")
-    return Q.current_quotes(spark.read.parquet(path))
+def quotes_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the landed quotes into a lasting current-quotes table and return it.
+
+    Without ``table``, every folder of landed tables has one under the session's output folder.
+    """
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return merge_into_quotes(raw_quotes(spark, tables_dir), table or os.path.join(output_root(spark), "current_quotes", source))

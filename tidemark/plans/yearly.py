@@ -48,10 +48,11 @@ def standalone_table(parsed: DataFrame) -> DataFrame:
 def yoy_standalone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly table per upload with changes; written as CSV and as JSON."""
     from tidemark.session import new_run_dir
-    from tidemark.sources.sinks import write_csv, write_json
+    from tidemark.sources.sinks import write_csv, write_json, write_parquet
 
-    report = standalone_table(parse_yearly_uploads(spark, tables_dir))
     run = new_run_dir(spark, "yoy_standalone_report")
+    table = standalone_table(parse_yearly_uploads(spark, tables_dir))
+    report = spark.read.parquet(write_parquet(table, run + "/report"))
     ordered = report.repartition(*KEYS).sortWithinPartitions(*KEYS, "year")
     write_csv(ordered, run + "/csv")
     write_json(ordered, run + "/json")

@@ -1,0 +1,38 @@
+"""Tables that jobs merge into again and again.
+
+Every merge writes the whole table as a new version beside the earlier ones, which stay as they
+are: readers never meet half a table, and a failed merge leaves the last complete version in place.
+Versions have ascending numbers; a repeated write of one number gives a further folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.sources.sinks import write_parquet
+
+
+def _complete(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Number and path of each version whose write has finished, in ascending order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(table)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    folders = [entry.getPath() for entry in files.listStatus(root)]
+    done = [f for f in folders if f.getName().startswith("v-") and files.exists(path(f, "_SUCCESS"))]
+    return sorted((int(f.getName().split("-")[1]), f.toString()) for f in done)
+
+
+def current_version(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, DataFrame | None]:
+    """The latest complete version (optionally of those numbered below ``before``) and its rows; (-1, None) if none."""
+    done = [v for v in _complete(spark, table) if before is None or v[0] < before]
+    return (done[-1][0], spark.read.parquet(done[-1][1])) if done else (-1, None)
+
+
+def write_version(rows: DataFrame, table: str, number: int) -> DataFrame:
+    """Write ``rows`` as version ``number`` and read them back."""
+    path = write_parquet(rows, f"{table.rstrip('/')}/v-{number:09d}-{uuid.uuid4().hex[:8]}")
+    return rows.sparkSession.read.parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.observations import classify_readings, quarantined_readings, typed_readings
+from tidemark.sources.versions import current_version, write_version
 from tidemark.streaming.common import batch_partition_writer, committed, run_available
 
 OBSERVATIONS_SCHEMA = (
@@ -70,7 +71,7 @@ def quarantine_table(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 
 SEEN_SCHEMA = "obs_id bigint"
-DAILY_PARTIAL_SCHEMA = "series_id string, ds date, n bigint, total double"
+DAILY_SCHEMA = "series_id string, ds date, n bigint, total double"
 
 
 def run_daily_means(
@@ -79,17 +80,21 @@ def run_daily_means(
 ) -> None:
     """Maintain per-series daily sums and counts from streamed readings, each id once.
 
-    Late readings simply add to their own day's partial; the daily-means view sums the partials.
+    Late readings add to their own day. A batch builds on the table that the batches before it left,
+    so a batch that runs again counts once.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = new_readings(spark, batch, batch_id, [(seen_dir, SEEN_SCHEMA)]).persist()
         batch_partition_writer(fresh.select("obs_id"), seen_dir, batch_id)
         parsed = typed_readings(fresh)
-        partial = parsed.groupBy("series_id", F.to_date("ts").alias("ds")).agg(
+        days = parsed.groupBy("series_id", F.to_date("ts").alias("ds")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")
         )
-        batch_partition_writer(partial, daily_dir, batch_id)
+        stored = current_version(spark, daily_dir, before=batch_id)[1]
+        if stored is not None:
+            days = days.unionByName(stored).groupBy("series_id", "ds").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        write_version(days, daily_dir, batch_id)
         fresh.unpersist()
 
     stream = observation_stream(spark, landing_dir, files_per_batch)
@@ -98,7 +103,6 @@ def run_daily_means(
 
 def daily_means_table(spark: SparkSession, daily_dir: str) -> DataFrame:
     """Per series and day with readings: distinct readings and their mean value."""
-    parts = committed(spark, daily_dir, DAILY_PARTIAL_SCHEMA)
-    return parts.groupBy("series_id", "ds").agg(
-        F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean")
-    )
+    days = current_version(spark, daily_dir)[1]
+    days = spark.createDataFrame([], DAILY_SCHEMA) if days is None else days
+    return days.select("series_id", "ds", "n", (F.col("total") / F.col("n")).alias("mean"))
