@@ -86,3 +86,9 @@ def test_global_ordinal_numbers_every_row(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("v"))
     got = sorted((r.v, r.o) for r in global_ordinal(df, "v", "o", partitions=7).collect())
     assert [o for _, o in got] == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("job", [fo.raw_csv_cells, fo.column_profiles, fo.classify_datasets, fo.read_series_files], ids=lambda j: j.__name__)
+def test_csv_jobs_read_the_lines_without_a_stored_copy(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "parquet" in plan

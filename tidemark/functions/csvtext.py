@@ -34,6 +34,11 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(F.regexp_replace(body, '""', '"'), rest)).otherwise(cell)
 
 
+def cell_count(line: Column) -> Column:
+    """Number of cells of one CSV line, without taking them apart."""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
+
+
 def csv_cells(line: Column) -> Column:
     """The trimmed, unquoted cells of one CSV line as an array of strings."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({_CELL})"), 1)

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.csvtext import csv_cells, strip_cr, well_formed
+from tidemark.functions.csvtext import cell_count, csv_cells, strip_cr, well_formed
 from tidemark.functions.parsing import trim_ws
 from tidemark.operators.common import ordinal_within
-from tidemark.session import cut_lineage
 
 CSV_SUFFIX = ".csv"
 
@@ -44,43 +43,43 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parsed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split every non-blank line; returns (per-file header facts, data lines).
+def text_lines(lines: DataFrame) -> DataFrame:
+    """The cleaned lines that are not blank."""
+    return clean_lines(lines).where(trim_ws(F.col("text")) != "")
 
-    Files: file_path, header (array of names), readable. A file is unreadable if a line has an
-    unclosed quote or a data line has more cells than the header; a file without a non-blank
-    line has no header row at all. Data lines: file_path, line_no, cells.
+
+def csv_files(lines: DataFrame) -> DataFrame:
+    """Header facts per file: file_path, header_line, header (array of names), readable.
+
+    A file is unreadable if a line has an unclosed quote or more cells than the header; a file
+    without a non-blank line has no row at all. One partial aggregation finds all of this.
     """
-    nb = clean_lines(lines).where(trim_ws(F.col("text")) != "").select(
-        "file_path", "line_no", csv_cells(F.col("text")).alias("cells"), well_formed(F.col("text")).alias("ok")
+    text = F.col("text")
+    facts = text_lines(lines).groupBy("file_path").agg(
+        F.min_by(F.struct("line_no", "text"), "line_no").alias("__first"),
+        F.min(well_formed(text)).alias("__well_formed"),
+        F.max(cell_count(text)).alias("__widest"),
     )
-    # split once into the shared checkpoint folder: headers, readability and rows all read it
-    nb = cut_lineage(nb)
-    heads = nb.groupBy("file_path").agg(
-        F.min_by(F.struct("line_no", "cells"), "line_no").alias("__h"),
-        F.min(F.col("ok").cast("int")).alias("__all_ok"),
-    ).select("file_path", F.col("__h.line_no").alias("header_line"), F.col("__h.cells").alias("header"), "__all_ok")
-    data = nb.join(heads.select("file_path", "header_line", "header"), "file_path").where(
-        F.col("line_no") > F.col("header_line")
-    )
-    wide = data.where(F.size("cells") > F.size("header")).select("file_path").distinct().withColumn("__wide", F.lit(True))
-    files = heads.join(wide, "file_path", "left").select(
-        "file_path",
-        "header",
-        ((F.col("__all_ok") == 1) & F.col("__wide").isNull()).alias("readable"),
+    facts = facts.select(
+        "file_path", F.col("__first.line_no").alias("header_line"), csv_cells(F.col("__first.text")).alias("header"),
+        "__well_formed", "__widest",
     )
-    return files, data.select("file_path", "line_no", "cells")
+    readable = F.col("__well_formed") & (F.col("__widest") <= F.size("header"))
+    return facts.select("file_path", "header_line", "header", readable.alias("readable"))
 
 
 def csv_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readable files and their data rows numbered 1.. in line order.
+    """Header facts of all files, and the data rows of readable ones numbered 1.. in line order.
 
-    Returns (files, rows); rows: file_path, row_no, cells, header.
+    Returns (files, rows); rows: file_path, row_no, cells, header. Lines stay text until their rows
+    are numbered and are split into cells last.
     """
-    files, data = parsed_files(lines)
-    readable = files.where("readable").select("file_path", "header")
-    rows = ordinal_within(data.join(readable, "file_path", "left_semi"), ["file_path"], "line_no", "row_no")
-    return files, rows.join(readable, "file_path").select("file_path", "row_no", "cells", "header")
+    files = csv_files(lines)
+    readable = files.where("readable").select("file_path", "header_line", "header")
+    data = text_lines(lines).join(readable.select("file_path", "header_line"), "file_path").where(F.col("line_no") > F.col("header_line"))
+    rows = ordinal_within(data.drop("header_line"), ["file_path"], "line_no", "row_no")
+    rows = rows.join(readable.drop("header_line"), "file_path")
+    return files, rows.select("file_path", "row_no", csv_cells(F.col("text")).alias("cells"), "header")
 
 
 def raw_cells(rows: DataFrame) -> DataFrame:
