@@ -114,17 +114,19 @@ def brute_top_k(entries, k):
     return out
 
 
-@pytest.mark.parametrize("block_rows", [1, 3, 1000])
-def test_blocked_cosine_matches_brute_force(spark, block_rows):
+@pytest.mark.parametrize("block_rows,block_entries", [(1, 262_144), (3, 262_144), (1000, 262_144), (8, 20)])
+def test_blocked_cosine_matches_brute_force(spark, block_rows, block_entries):
     rng = np.random.default_rng(7)
     entries = []
     for i in range(1, 25):
         for d in rng.choice(12, size=rng.integers(1, 6), replace=False):
             entries.append((i, int(d), float(rng.integers(1, 4))))
     entries += [(30, 0, 1.0), (31, 0, 1.0), (32, 0, 2.0)]  # exact ties broken by the smaller id
+    entries += [(i, d, 1.0 + d % i) for i in (40, 41) for d in range(60)]  # long vectors, over a block's 20 entries
+    entries += [(50, 70, 1.0), (51, 71, 1.0), (52, 0, 0.0)]  # nothing in common with any other
     df = spark.createDataFrame(entries, "id long, dim long, w double")
     got = {}
-    for r in RC.cosine_top_k(df, 3, block_rows=block_rows, dim_chunk=5).orderBy("id", "rank").collect():
+    for r in RC.cosine_top_k(df, 3, block_rows=block_rows, dim_chunk=5, block_entries=block_entries).orderBy("id", "rank").collect():
         got.setdefault(r.id, []).append((r.other, r.score))
     expected = {i: v for i, v in brute_top_k(entries, 3).items() if v}
     assert got.keys() == expected.keys()

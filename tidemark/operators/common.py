@@ -62,11 +62,15 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def global_ordinal(df: DataFrame, order_col: str, out: str = "ordinal", partitions: int | None = None) -> DataFrame:
+def global_ordinal(
+    df: DataFrame, order_col: str | Sequence[str], out: str = "ordinal", partitions: int | None = None, weight: str | None = None
+) -> DataFrame:
     """Number all rows 1, 2, ... by ``order_col`` without moving them into one partition.
 
+    With ``weight``, a column of whole numbers, ``out`` is its running total, the row's own included.
+
     Rows are range-partitioned on ``order_col`` (sampled bounds), so partition i holds the
-    i-th range; per-partition row counts (one number per partition) give each partition's
+    i-th range; per-partition totals (one number per partition) give each partition's
     offset, and rows are numbered within their partition. The partitioned rows are
     checkpointed so that counting and numbering see the same partitions.
     """
@@ -74,8 +78,10 @@ def global_ordinal(df: DataFrame, order_col: str, out: str = "ordinal", partitio
 
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
-    ranged = cut_lineage(df.repartitionByRange(n_parts, order_col).withColumn("__pid", F.spark_partition_id()))
-    counts = sorted((r["__pid"], r["n"]) for r in ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    step = F.col(weight) if weight else F.lit(1)
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order).withColumn("__pid", F.spark_partition_id()))
+    counts = sorted((r["__pid"], r["n"]) for r in ranged.groupBy("__pid").agg(F.sum(step).alias("n")).collect())
     offsets, running = {}, 0
     for pid, n in counts:
         offsets[pid] = running
@@ -83,5 +89,5 @@ def global_ordinal(df: DataFrame, order_col: str, out: str = "ordinal", partitio
     if not offsets:
         return ranged.withColumn(out, F.lit(0).cast("long")).drop("__pid")
     offset_of = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
-    local = F.row_number().over(Window.partitionBy("__pid").orderBy(order_col))
+    local = F.sum(step).over(Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return ranged.withColumn(out, offset_of[F.col("__pid")] + local).drop("__pid")
