@@ -105,6 +105,11 @@ def trend_sentence(n_points: F.Column, recent: F.Column, forecast: F.Column, tre
     )
 
 
+def error_sentence(mae: F.Column, rmse: F.Column) -> F.Column:
+    """One sentence giving a forecast's errors on held-out days."""
+    return F.format_string("On held-out days its forecast was off by %.3f on average (RMSE %.3f).", mae, rmse)
+
+
 def recent_mean(series: DataFrame, keys: Sequence[str], last: int = 30, value: str = "y") -> DataFrame:
     """Mean of the last ``min(last, n)`` values of each series."""
     w = Window.partitionBy(*keys).orderBy(F.col("ds").desc())

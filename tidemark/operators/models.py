@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -67,12 +67,14 @@ def fit_tree_models(
     order: str = "ds",
     min_rows: int = 8,
     validation_share: float | None = None,
+    skip_failures: bool = False,
 ) -> DataFrame:
     """Fit one tree ensemble per key on its complete feature rows; returns the model table.
 
     With ``validation_share``, the last rows of each key (in ``order``) validate: boosting
     stops after ``params.patience`` rounds without improvement and keeps the best round.
-    Keys with fewer than ``min_rows`` rows get no model.
+    Keys with fewer than ``min_rows`` rows get no model. With ``skip_failures``, neither does a key
+    whose fit fails; otherwise its error ends the job.
     """
     keys, features = list(keys), list(features)
     schema = f"{_key_schema(rows, keys)}, {MODEL_FIELDS}"
@@ -93,7 +95,14 @@ def fit_tree_models(
             ens = fit_ensemble(X, y, params)
         return pd.DataFrame(_ensemble_rows(keyvals, ens, params, features, trained_at), columns=columns)
 
-    return spread_keys(rows.select(*keys, order, label, *features), keys).groupBy(*keys).applyInPandas(fit, schema)
+    def fit_or_skip(pdf: pd.DataFrame) -> pd.DataFrame:
+        try:
+            return fit(pdf)
+        except (ArithmeticError, ValueError, np.linalg.LinAlgError):
+            return pd.DataFrame(columns=columns)
+
+    task = fit_or_skip if skip_failures else fit
+    return spread_keys(rows.select(*keys, order, label, *features), keys).groupBy(*keys).applyInPandas(task, schema)
 
 
 def ensemble_from_rows(model_pdf: pd.DataFrame) -> Ensemble:
@@ -201,18 +210,21 @@ def _additive_design(t: np.ndarray, day: np.ndarray, cps: np.ndarray) -> np.ndar
     return np.stack(cols, axis=1)
 
 
-def additive_forecast(series: DataFrame, keys: Sequence[str], horizon: int = 30, value: str = "y") -> DataFrame:
-    """Fit trend + weekly + yearly seasonality per key by penalised least squares and forecast.
+ADDITIVE_FIELDS = (
+    "model_name string, trained_at timestamp, last_ds date, first_day double, last_day double, span double, scale double, "
+    "change_points array<double>, coefficients array<double>"
+)
+
+
+def fit_additive_models(series: DataFrame, keys: Sequence[str], value: str = "y") -> DataFrame:
+    """Fit trend + weekly + yearly seasonality per key by penalised least squares; one model row per key.
 
     Up to 25 trend change points sit evenly in the first 80% of the history; a ridge penalty
     (on everything but level and slope) keeps the fit stable. Keys with fewer than 2 non-null
-    days get no rows. Columns: keys, ds, step, forecast.
+    days get no model.
     """
-    if not 1 <= horizon <= 365:
-        raise ValueError("horizon must be between 1 and 365 days")
     keys = list(keys)
-    schema = f"{_key_schema(series, keys)}, ds date, step int, forecast double"
-    cols = [*keys, "ds", "step", "forecast"]
+    cols = [*keys, *[f.split()[0] for f in ADDITIVE_FIELDS.split(", ")]]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         obs = pdf[pdf[value].notna()].sort_values("ds")
@@ -234,14 +246,86 @@ def additive_forecast(series: DataFrame, keys: Sequence[str], horizon: int = 30,
         A_aug = np.vstack([A, np.diag(penalty)])
         b_aug = np.concatenate([y / scale, np.zeros(A.shape[1])])
         coef, *_ = np.linalg.lstsq(A_aug, b_aug, rcond=None)
-        future_day = np.asarray([(last - origin).days + s for s in range(1, horizon + 1)], dtype=np.float64)
-        ft = (future_day - day.min()) / span
-        pred = _additive_design(ft, future_day, cps) @ coef * scale
+        trained_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        row = [*(pdf[k].iloc[0] for k in keys), "additive", trained_at, last, day.min(), float((last - origin).days), span, scale, cps, coef]
+        return pd.DataFrame([row], columns=cols)
+
+    return spread_keys(series.select(*keys, "ds", value), keys).groupBy(*keys).applyInPandas(fit, f"{_key_schema(series, keys)}, {ADDITIVE_FIELDS}")
+
+
+def forecast_with_additive(models: DataFrame, keys: Sequence[str], horizon: int = 30) -> DataFrame:
+    """The ``horizon`` days after each additive model's last day. Columns: keys, ds, step, forecast."""
+    if not 1 <= horizon <= 365:
+        raise ValueError("horizon must be between 1 and 365 days")
+    keys = list(keys)
+    steps = np.arange(1, horizon + 1)
+
+    def forecast(batches):
+        for batch in batches:
+            for m in batch.to_dict("records"):
+                day = m["last_day"] + steps
+                design = _additive_design((day - m["first_day"]) / m["span"], day, np.asarray(m["change_points"], dtype=np.float64))
+                yield pd.DataFrame({
+                    **{k: [m[k]] * horizon for k in keys},
+                    "ds": [m["last_ds"] + _dt.timedelta(days=int(s)) for s in steps],
+                    "step": steps.astype("int32"),
+                    "forecast": design @ np.asarray(m["coefficients"]) * m["scale"],
+                })
+
+    return models.mapInPandas(forecast, f"{_key_schema(models, keys)}, ds date, step int, forecast double")
+
+
+def additive_forecast(series: DataFrame, keys: Sequence[str], horizon: int = 30, value: str = "y") -> DataFrame:
+    """Fit an additive model per key and forecast the ``horizon`` days after its last day."""
+    return forecast_with_additive(fit_additive_models(series, keys, value), keys, horizon)
+
+
+class RidgeRegression:
+    """Linear model with least squared error plus ``penalty`` times its squared slopes; the level is free."""
+
+    def __init__(self, penalty: float = 1.0):
+        self.penalty = penalty
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> RidgeRegression:
+        centre, level = X.mean(axis=0), y.mean()
+        Xc = X - centre
+        self.slopes = np.linalg.solve(Xc.T @ Xc + self.penalty * np.eye(X.shape[1]), Xc.T @ (y - level))
+        self.level = level - centre @ self.slopes
+        return self
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return self.level + X @ self.slopes
+
+
+def forecast_with_supplied(
+    series: DataFrame, keys: Sequence[str], make_model: Callable[[], object], preset: str | FeatureSpec = "minimal",
+    horizon: int = 30, min_rows: int = 8,
+) -> DataFrame:
+    """Recursive forecast per key by a model of the caller's own. Columns: keys, ds, step, forecast.
+
+    ``make_model`` returns a new object with ``fit(X, y)`` and ``predict(X)``, where the columns of X are
+    the preset's features; it is sent to the executors. ``series`` holds a gap-free daily ``y``; days
+    without a value may only come first. Keys with fewer than ``min_rows`` complete rows are left out.
+    """
+    keys = list(keys)
+    spec = spec_of(preset)
+    cols = [*keys, "ds", "step", "forecast"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf[pdf["y"].notna()].sort_values("ds")
+        if len(pdf) - spec.history_needed < min_rows:
+            return pd.DataFrame(columns=cols)
+        history = pdf["y"].to_numpy(dtype=np.float64)
+        model = make_model()
+        model.fit(feature_matrix(history, spec), history[spec.history_needed :])
+        recent, last = list(history[-spec.history_needed :]), pdf["ds"].iloc[-1]
+        for _ in range(horizon):
+            recent.append(float(np.ravel(model.predict(np.asarray([features_from_history(recent, spec)])))[0]))
+        steps = range(1, horizon + 1)
         return pd.DataFrame({
             **{k: [pdf[k].iloc[0]] * horizon for k in keys},
-            "ds": [last + _dt.timedelta(days=s) for s in range(1, horizon + 1)],
-            "step": list(range(1, horizon + 1)),
-            "forecast": pred,
-        }, columns=cols)
+            "ds": [last + _dt.timedelta(days=s) for s in steps], "step": list(steps), "forecast": recent[-horizon:],
+        })
 
-    return spread_keys(series.select(*keys, "ds", value), keys).groupBy(*keys).applyInPandas(fit, schema)
+    schema = f"{_key_schema(series, keys)}, ds date, step int, forecast double"
+    return spread_keys(series.select(*keys, "ds", "y"), keys).groupBy(*keys).applyInPandas(run, schema)

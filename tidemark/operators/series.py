@@ -55,6 +55,19 @@ def daily_means(
     return expand_gaps(per_day, keys, carry=["mean"], zero=["n"]).select(*keys, "ds", "n", "mean")
 
 
+def on_grid(daily: DataFrame, keys: Sequence[str], step: int | str = 1) -> DataFrame:
+    """The days of a calendar-day table that a coarser grid keeps.
+
+    ``step`` is a number of days, counted from each key's first day, or 'business' for Monday to Friday.
+    """
+    if step == "business":
+        return daily.where(F.weekday("ds") < 5)
+    if not isinstance(step, int) or step < 1:
+        raise ValueError(f"grid step must be 'business' or a positive number of days, not {step!r}")
+    first = F.min("ds").over(Window.partitionBy(*keys))
+    return daily.withColumn("__day", F.datediff("ds", first)).where(F.col("__day") % step == 0).drop("__day")
+
+
 def forward_fill(
     df: DataFrame,
     keys: Sequence[str],

@@ -95,71 +95,3 @@ def read_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed (ts, value) rows of dated files whose first column is the date."""
     _files, rows = CF.csv_rows(_lines(spark, tables_dir))
     return PR.dated_file_rows(rows)
-
-
-def folder_analysis(spark: SparkSession, tables_dir: str, horizon: int = 30, min_points: int = 30) -> DataFrame:
-    """Classify every CSV file and route it to its processor; one summary row per file.
-
-    time_series files become filled daily series (date and value columns as detected); series
-    with at least ``min_points`` days and 8 complete feature rows get boosted trees and a
-    ``horizon``-day recursive forecast. ratings files report users and items, items and plain
-    tables their rows; unreadable files become status rows. Summaries are also written as JSON.
-    """
-    from tidemark.operators import evaluate as E
-    from tidemark.operators import features as FE
-    from tidemark.operators import forecast as FC
-    from tidemark.operators import models as M
-    from tidemark.operators import series as S
-    from tidemark.operators.trees import GBT_DEFAULT
-    from tidemark.session import new_run_dir
-    from tidemark.sources.sinks import write_json, write_parquet
-    from tidemark.functions.parsing import parse_time_text, strict_number
-
-    run = new_run_dir(spark, "folder_analysis")
-    classified, rows, _cells = classify(spark, tables_dir)
-    classified = spark.read.parquet(write_parquet(classified, run + "/classified"))
-    lower_header = F.transform("header", lambda c: F.lower(c))
-    routed = rows.join(classified, "file_path")
-
-    dated = routed.where(F.col("kind") == "time_series").select(
-        "file_path", parse_time_text(F.get("cells", F.col("date_col_no") - 1)).alias("ts"),
-        strict_number(F.get("cells", F.col("value_col_no") - 1)).alias("value"),
-    ).where(F.col("ts").isNotNull() & F.col("value").isNotNull())
-    keys = ["file_path"]
-    series = spark.read.parquet(write_parquet(S.resample_daily_mean_filled(dated, keys), run + "/series"))
-    sizes = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"))
-    cols = FE.PRESETS["minimal"].columns
-    train = FE.complete_rows(FE.add_features(series.select(*keys, "ds", "y"), keys, "minimal"), ["y", *cols])
-    ok = sizes.where(F.col("n_points") >= min_points).select(*keys)
-    models = M.fit_tree_models(train.join(ok, keys, "left_semi"), keys, cols, GBT_DEFAULT, min_rows=8)
-    models = spark.read.parquet(write_parquet(models, run + "/models"))
-    state = FC.history_state(series, keys, FE.PRESETS["minimal"].history_needed)
-    fc = M.forecast_with_models(state, models, keys, "minimal", horizon)
-    fmean = fc.groupBy(*keys).agg(F.avg("forecast").alias("forecast_mean"))
-    series_summary = sizes.join(E.recent_mean(series, keys, 30), keys).join(fmean, keys, "left")
-
-    def idx(name: str) -> F.Column:
-        return (F.array_position(lower_header, F.lit(name)) - 1).cast("int")
-
-    ratings = routed.where(F.col("kind") == "ratings").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count_distinct(F.get("cells", idx("user_id"))).alias("n_users"),
-        F.count_distinct(F.get("cells", idx("item_id"))).alias("n_items"),
-    )
-    plain = routed.where(F.col("kind").isin("items", "table")).groupBy(*keys).agg(F.count(F.lit(1)).alias("__plain_rows"))
-    summary = (
-        classified.join(series_summary, keys, "left").join(ratings, keys, "left").join(plain, keys, "left")
-        .select(
-            "file_path", "dataset", "kind",
-            F.when(F.col("kind") == "unreadable", "unreadable")
-            .when((F.col("kind") == "time_series") & F.col("forecast_mean").isNull(), "skipped")
-            .otherwise("ok").alias("status"),
-            F.coalesce("__rows", "__plain_rows").cast("long").alias("n_rows"),
-            F.col("n_points").cast("long"), F.col("n_users").cast("long"), F.col("n_items").cast("long"),
-            "recent_mean", "forecast_mean",
-            E.trend_label(F.col("recent_mean"), F.col("forecast_mean")).alias("trend"),
-        )
-    )
-    summary = spark.read.parquet(write_parquet(summary, run + "/summary"))
-    write_json(summary, run + "/summaries")
-    return summary

@@ -42,15 +42,14 @@ def load_quotes(
     return Q.load_quotes(raw_quotes(spark, tables_dir), symbols, start, end)
 
 
-def prepare_close_series(quotes: DataFrame) -> DataFrame:
-    """Gap-free forward-filled daily close per symbol from the preferred source's latest landings.
+def daily_closes(quotes: DataFrame) -> DataFrame:
+    """One close per symbol and traded day (symbol, ds, y) from the preferred source's latest landings.
 
     y is the close, or the adjusted close for a symbol whose chosen source has no close at all.
-    ``observed`` marks days with a kept row and a non-null y.
 
     Raw rows are first reduced to the latest landing per symbol, source and day (a partial
     aggregation, safe for a symbol holding many rows); the source choice and the close check
-    are then windows over that small table, and the grid keeps its partitioning by symbol.
+    are then windows over that small table, which stays partitioned by symbol.
     """
     q = Q.with_symbol(quotes).withColumn("__rank", Q.source_rank(F.col("source"))).where(F.col("__rank").isNotNull())
     per_day = q.groupBy("symbol", "__rank", "trade_date").agg(
@@ -59,12 +58,20 @@ def prepare_close_series(quotes: DataFrame) -> DataFrame:
     by_symbol = Window.partitionBy("symbol")
     chosen = per_day.withColumn("__best", F.min("__rank").over(by_symbol)).where(F.col("__rank") == F.col("__best"))
     chosen = chosen.withColumn("__has_close", F.max(F.col("__r.close").isNotNull().cast("int")).over(by_symbol) == 1)
-    values = chosen.select(
+    return chosen.select(
         "symbol",
         F.col("trade_date").alias("ds"),
         F.when(F.col("__has_close"), F.col("__r.close")).otherwise(F.col("__r.adj_close")).alias("y"),
     )
-    grid = S.expand_gaps(values, KEYS, carry=["y"])
+
+
+def prepare_close_series(quotes: DataFrame, step: int | str = 1) -> DataFrame:
+    """Forward-filled close per symbol on every day of a grid; ``observed`` marks days with a close of their own.
+
+    ``step`` is the grid's number of days or 'business' for Monday to Friday. Closes of days off the
+    grid are left out.
+    """
+    grid = S.on_grid(S.expand_gaps(daily_closes(quotes), KEYS, carry=["y"]), KEYS, step)
     return S.forward_fill(grid.withColumn("observed", F.col("y").isNotNull()), KEYS, "y").select(
         "symbol", "ds", "y", "observed"
     )
@@ -80,6 +87,11 @@ def quote_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def business_day_closes(spark: SparkSession, tables_dir: str, step: int | str = "business") -> DataFrame:
+    """Close per symbol for every Monday to Friday, holidays filled forward; other grid steps by ``step``."""
+    return prepare_close_series(raw_quotes(spark, tables_dir), step)
+
+
 def close_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared daily close series, as a lazy plan (no write)."""
     return prepare_close_series(raw_quotes(spark, tables_dir))

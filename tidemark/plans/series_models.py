@@ -4,6 +4,8 @@ summarises every series."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,46 +23,52 @@ from tidemark.sources.sinks import write_json, write_parquet
 PRESET = "minimal"
 
 
-def _train_rows(series: DataFrame) -> DataFrame:
+def training_rows(series: DataFrame, keys: list[str]) -> DataFrame:
+    """Days of each series that have a value and all features."""
     cols = FE.PRESETS[PRESET].columns
-    feats = FE.add_features(series.select(*KEYS, "ds", "y"), KEYS, PRESET)
-    return FE.complete_rows(feats, ["y", *cols]).select(*KEYS, "ds", "y", *cols)
+    feats = FE.add_features(series.select(*keys, "ds", "y"), keys, PRESET)
+    return FE.complete_rows(feats, ["y", *cols]).select(*keys, "ds", "y", *cols)
+
+
+def days_before_tail(series: DataFrame, hold: DataFrame, keys: list[str]) -> DataFrame:
+    """The days of ``series`` up to ``train_end`` in ``hold``; series without a row there are left out."""
+    return series.join(hold.select(*keys, "train_end"), keys).where(F.col("ds") <= F.col("train_end")).drop("train_end")
 
 
-def holdout_forecasts(spark: SparkSession, series: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
-    """Fit on the first n - k days of each eligible series and forecast the k held-out days.
+def holdout_forecasts(
+    spark: SparkSession, series: DataFrame, hold: DataFrame, keys: list[str], run: str, skip_failures: bool = False
+) -> DataFrame:
+    """Fit trees on the days before each tail in ``hold`` and forecast its k days.
 
-    Returns (forecast rows keys, ds, step, forecast, y; holdout table with eligibility).
+    Rows: keys, ds, step, forecast, the actual y, and last_value, the last y before the tail.
     """
-    hold = SP.tail_holdout(series, KEYS, HORIZON)
-    elig = eligibility(hold)
-    ok = hold.join(elig.where("eligible").select(*KEYS), KEYS, "left_semi")
-    train = series.join(ok.select(*KEYS, "train_end"), KEYS).where(F.col("ds") <= F.col("train_end")).drop("train_end")
-    models = M.fit_tree_models(_train_rows(train), KEYS, FE.PRESETS[PRESET].columns, GBT_DEFAULT)
+    train = days_before_tail(series, hold, keys)
+    models = M.fit_tree_models(training_rows(train, keys), keys, FE.PRESETS[PRESET].columns, GBT_DEFAULT, skip_failures=skip_failures)
     models = spark.read.parquet(write_parquet(models, run + "/holdout_models"))
-    state = FC.history_state(train, KEYS, FE.PRESETS[PRESET].history_needed).join(ok.select(*KEYS, "k"), KEYS)
-    fc = M.forecast_with_models(state, models, KEYS, PRESET, "k")
-    return fc.join(series.select(*KEYS, "ds", "y"), [*KEYS, "ds"]), hold.join(elig, KEYS)
+    state = FC.history_state(train, keys, FE.PRESETS[PRESET].history_needed).join(hold.select(*keys, "k"), keys)
+    fc = M.forecast_with_models(state, models, keys, PRESET, "k")
+    last = state.select(*keys, F.element_at("history", -1).alias("last_value"))
+    return fc.join(series.select(*keys, "ds", "y"), [*keys, "ds"]).join(last, keys)
 
 
-def forecast_vs_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout MAE and RMSE of the tree model next to a last-value forecast on the same days."""
-    run = new_run_dir(spark, "forecast_vs_naive")
-    series = spark.read.parquet(write_parquet(filled_daily_series(spark, tables_dir), run + "/series"))
-    fc, hold = holdout_forecasts(spark, series, run)
-    last_train = series.join(hold.select(*KEYS, "train_end"), KEYS).where(F.col("ds") == F.col("train_end")).select(
-        *KEYS, F.col("y").alias("__naive")
-    )
-    pairs = fc.join(last_train, KEYS)
+def errors_beside_last_value(pairs: DataFrame, hold: DataFrame, keys: list[str]) -> DataFrame:
+    """MAE and RMSE of ``holdout_forecasts`` rows next to those of the last value."""
     e_m = F.col("y") - F.col("forecast")
-    e_n = F.col("y") - F.col("__naive")
-    scores = pairs.groupBy(*KEYS).agg(
+    e_n = F.col("y") - F.col("last_value")
+    scores = pairs.groupBy(*keys).agg(
         F.avg(F.abs(e_m)).alias("model_mae"), F.avg(F.abs(e_n)).alias("naive_mae"),
         F.sqrt(F.avg(e_m * e_m)).alias("model_rmse"), F.sqrt(F.avg(e_n * e_n)).alias("naive_rmse"),
     )
-    return hold.select(*KEYS, "k").join(scores, KEYS).select(
-        *KEYS, "k", "model_mae", "naive_mae", "model_rmse", "naive_rmse"
-    )
+    return hold.select(*keys, "k").join(scores, keys)
+
+
+def forecast_vs_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout MAE and RMSE of the tree model next to a last-value forecast on the same days."""
+    run = new_run_dir(spark, "forecast_vs_naive")
+    series = spark.read.parquet(write_parquet(filled_daily_series(spark, tables_dir), run + "/series"))
+    hold = SP.tail_holdout(series, KEYS, HORIZON)
+    hold = hold.join(eligibility(hold).where("eligible").select(*KEYS), KEYS, "left_semi")
+    return errors_beside_last_value(holdout_forecasts(spark, series, hold, KEYS, run), hold, KEYS)
 
 
 def analyze_series_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,12 +79,15 @@ def analyze_series_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "analyze_series_batch")
     series = spark.read.parquet(write_parquet(filled_daily_series(spark, tables_dir), run + "/series"))
-    fc, hold = holdout_forecasts(spark, series, run)
+    hold = SP.tail_holdout(series, KEYS, HORIZON)
+    hold = hold.join(eligibility(hold), KEYS)
+    fc = holdout_forecasts(spark, series, hold.where("eligible"), KEYS, run)
     err = F.col("y") - F.col("forecast")
     scores = fc.groupBy(*KEYS).agg(F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
     kept = hold.where("eligible").select(*KEYS)
     full = series.join(kept, KEYS, "left_semi")
-    models = M.fit_tree_models(_train_rows(full), KEYS, FE.PRESETS[PRESET].columns, GBT_DEFAULT)
+    models = M.fit_tree_models(training_rows(full, KEYS), KEYS, FE.PRESETS[PRESET].columns, GBT_DEFAULT)
+    models = models.withColumn("source", F.lit(os.path.join(tables_dir, "observations.parquet")))
     models = spark.read.parquet(write_parquet(models, run + "/models"))
     state = FC.history_state(full, KEYS, FE.PRESETS[PRESET].history_needed)
     future = M.forecast_with_models(state, models, KEYS, PRESET, HORIZON)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.formatting import csv_figures
 from tidemark.operators import year_edits as YE
 from tidemark.operators import yoy as Y
 from tidemark.sources.tables import read_table
@@ -59,6 +60,29 @@ def yoy_standalone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def export_lines(report: DataFrame) -> DataFrame:
+    """CSV lines of each upload's yearly table: a header as line 1, then one line per year."""
+    cells = report.withColumn("cells", csv_figures(F.col("value"), F.col("diff"), F.col("pct")))
+    diff = F.when(F.col("cells.diff").contains(","), F.concat(F.lit('"'), "cells.diff", F.lit('"'))).otherwise(F.col("cells.diff"))
+    line = F.concat_ws(",", "year", "cells.value", "count", diff, "cells.pct")
+    number = F.row_number().over(Window.partitionBy(*KEYS).orderBy("year")) + 1
+    rows = cells.select(*KEYS, number.cast("int").alias("line_no"), line.alias("line"))
+    header = report.select(*KEYS).distinct().select(*KEYS, F.lit(1).alias("line_no"), F.lit("Year,Value,Count,Diff,Pct").alias("line"))
+    return header.unionByName(rows)
+
+
+def yoy_export_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly table of each upload as CSV text, also written as text files with an upload's lines in order."""
+    from tidemark.session import new_run_dir, ship_package
+    from tidemark.sources.sinks import write_parquet
+
+    ship_package(spark)
+    run = new_run_dir(spark, "yoy_export_text")
+    lines = spark.read.parquet(write_parquet(export_lines(standalone_table(parse_yearly_uploads(spark, tables_dir))), run + "/lines"))
+    lines.repartition(*KEYS).sortWithinPartitions(*KEYS, "line_no").select("line").write.text(run + "/text")
+    return lines
+
+
 def upsert_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Imported rows then valid manual inserts per upload; the last write for a year wins."""
     parsed = parse_yearly_uploads(spark, tables_dir)
