@@ -125,9 +125,10 @@ def test_series_batch_summary(spark, sf001):
 
 
 def test_folder_analysis_has_one_row_per_csv_file(spark, sf001):
+    from tidemark.plans import folder_reports as fr
     from tidemark.plans import folders as fo
 
-    out = fo.folder_analysis(spark, sf001)
+    out = fr.folder_analysis(spark, sf001)
     listed = {r.file_path for r in fo.list_datasets(spark, sf001).collect()}
     rows = out.collect()
     assert {r.file_path for r in rows} == listed and len(rows) == len(listed)
