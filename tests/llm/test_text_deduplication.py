@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tidemark.llm.near_texts import Similarity, near_texts
 from tidemark.llm.repeated_lines import remove_repeats
 from tidemark.llm.repeated_strings import remove_repeated_strings
@@ -61,8 +63,38 @@ def test_repeated_lines_stay_once_with_their_offsets(spark, documents, empty):
     rows = {r.doc_id: (r.text, [tuple(s) for s in r.removed_spans]) for r in remove_repeats(docs).collect()}
     assert rows[1] == (f"{line}\nA short one.", [])
     assert rows[2] == ("x\n", [(2, 3 + len(line)), (3 + len(line), 3 + 2 * len(line))])
-    assert rows[3] == ("First words of three. A short one.", [(22, 23 + len(line))])
+    assert rows[3] == ("First words of three. ", [(22, 35 + len(line))])
     assert rows[4] == (None, []) and rows[5] == ("", [])
     cleaned = remove_repeats(documents)
     assert cleaned.columns == [*documents.columns, "removed_spans"] and cleaned.count() == documents.count()
     assert remove_repeats(empty).collect() == []
+
+
+def test_repeated_passages_of_short_units_go_whole(spark):
+    # all texts are made up for the test
+    short = "We came.\nWe saw.\nWe left again.\n"
+    mixed = "This sentence has more than six words. So it is. That sentence has more than six words, too. Yes."
+    chinese, thai = "今天的天气非常好我们去公园散步。", "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะ"
+    chant = "la\n" * 6
+    texts = [short + mixed, f"New.\n{short}Other.", f"Begin here. {mixed}", "We came.\nYes.", f"甲。{chinese}乙。", f"丙。{chinese}丁。", f"ก {thai} ข", f"ค {thai} ง", chant + "la\nla\n", chant * 2]
+    rows = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert rows == dict(enumerate([texts[0], "New.\nOther.", "Begin here. ", texts[3], texts[4], "丙。丁。", texts[6], "ค ง", texts[8], ""]))
+
+
+def test_every_unit_of_a_long_enough_repeated_passage_goes(spark):
+    rng = random.Random(8)
+    lines = [" ".join(rng.choices("abc", k=rng.choice([1, 1, 2, 3, 7]))) for _ in range(12)]
+    texts = [[rng.choice(lines) for _ in range(rng.randint(1, 25))] for _ in range(60)]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                passage = " ".join(text[a:b])
+                if len(passage.split()) >= 6:
+                    doc, end = seen.setdefault(passage, (i, b))
+                    if doc < i or a >= end:
+                        gone.update(range(a, b))
+        expected[i] = "".join(f"{line}\n" for k, line in enumerate(text) if k not in gone)
+    docs = spark.createDataFrame([(i, "".join(f"{line}\n" for line in text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeats(docs).collect()} == expected
