@@ -85,6 +85,16 @@ def test_languages_of_held_out_and_mixed_texts(spark, documents, empty):
     assert languages.identify_languages(documents, languages.learn_languages(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    # the languages are made up for the test; one has a single text in many copies
+    rows = spark.range(20_000).selectExpr("concat('abcde ', id) text", "'common' lang")
+    copies = spark.range(3_000).selectExpr("'klmno' text", "'copied' lang")
+    rare = spark.createDataFrame([("fghij", "rare")], "text string, lang string")
+    model = languages.learn_languages(rows.union(copies).union(rare), max_per_language=100)
+    assert model.languages == ["common", "copied", "rare"]
+    assert [model.languages[model.label([text])[0][0]] for text in ("abcde", "klmno", "fghij")] == model.languages
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR has no word_bpe_49k.json")
 def test_tokens_equal_the_tokenizers_library(spark, documents, empty):
     from tokenizers import Tokenizer

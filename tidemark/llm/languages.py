@@ -133,16 +133,20 @@ class LanguageModel:
         return out
 
 
-def learn_languages(labelled: DataFrame, max_documents: int = 20_000, seed: int = 7) -> LanguageModel:
+def learn_languages(labelled: DataFrame, max_per_language: int = 5_000, seed: int = 7) -> LanguageModel:
     """Fit a model on ``labelled`` (``text``, ``lang``); rows without either are left out.
 
-    About ``max_documents`` rows, drawn evenly by a hash of their text, are counted; with fewer
-    rows, all are. What reaches the driver is one count per language and cell, whatever the input.
+    Of each language about ``max_per_language`` rows, drawn evenly by a hash of their text, are
+    counted; with fewer rows, all are. So every labelled language is learnt, however rare it is among
+    the rows. What reaches the driver is one count per language and cell, whatever the input.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    share = min(1.0, max_documents / max(rows.count(), 1))
-    drawn = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30))
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", draw.alias("draw"))
+    share = F.lit(max_per_language) / F.count(F.lit(1))
+    # the lowest draw always counts: many copies of one text have the same
+    limits = rows.groupBy(F.col("lang").alias("of")).agg(F.greatest(share * (1 << 30), F.min("draw") + 1).alias("limit"))
+    drawn = rows.join(F.broadcast(limits), F.col("lang") == F.col("of")).where("draw < limit").select("text", "lang")
     found = drawn.mapInArrow(_count, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
     counts = np.zeros((len(languages), CELLS + len(SCRIPTS)))
