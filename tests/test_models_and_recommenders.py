@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tidemark.operators import forecast as FC
 from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
 from tidemark.operators.common import ordinal_within
-from tidemark.operators.trees import GBT_EARLY_STOP, TreeParams, fit_ensemble
+from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, TreeParams, fit_ensemble
 from tidemark.sources import quotes as Q
 
 D0 = dt.date(2020, 1, 1)
@@ -30,6 +31,14 @@ def test_boosting_beats_the_mean_on_a_learnable_signal():
     assert ens.predict_one(list(X[0])) == pytest.approx(ens.predict(X[:1])[0])
 
 
+def test_forest_trees_grow_until_no_leaf_can_be_split():
+    rng = np.random.default_rng(3)
+    X, y = rng.normal(size=(2000, 3)), rng.normal(size=2000)
+    tree = fit_ensemble(X, y, replace(FOREST, n_trees=1))
+    drawn = np.unique(np.random.default_rng(FOREST.seed).integers(0, 2000, 2000))
+    assert np.allclose(tree.predict(X[drawn]), y[drawn])
+
+
 def test_forest_stays_within_training_range_and_is_reproducible():
     rng = np.random.default_rng(2)
     X = rng.normal(size=(200, 3))
