@@ -23,9 +23,9 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which at least half is in one known language; those without letters go."""
+    """Documents in known languages, also those that mix several; texts without letters go."""
     found = languages.identify_languages(docs, languages.learn_languages(docs))
-    rejected = found.where((F.col("lang_pred") == languages.UNDETERMINED) | (F.col("score") < 0.5))
+    rejected = found.where(F.col("lang_pred") == languages.UNDETERMINED)
     return _without(docs, rejected.select(F.col("doc_id").alias("rejected")))
 
 

@@ -85,6 +85,16 @@ def test_languages_of_held_out_and_mixed_texts(spark, documents, empty):
     assert languages.identify_languages(documents, languages.learn_languages(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_several_known_languages_stay(spark):
+    import corpus_pipeline
+
+    # the languages are made up for the test
+    parts = [" ".join([word] * 40) for word in ("abcde", "fghij", "klmno")]
+    rows = [(i, text, f"l{i}") for i, text in enumerate(parts)] + [(3, " ".join(parts), None), (4, "12 !", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
 def test_rare_languages_are_learnt_from_large_tables(spark):
     # the languages are made up for the test; one has a single text in many copies
     rows = spark.range(20_000).selectExpr("concat('abcde ', id) text", "'common' lang")
