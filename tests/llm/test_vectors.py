@@ -55,3 +55,21 @@ def test_top_products_match_full_scores(spark, vectors):
     assert sorted(map(tuple, found)) == sorted(expected)
     none = table.where("id < 0")
     assert top_products(none, none, k=3).collect() == []
+
+
+def test_repeated_rows_are_searched_and_found_once(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.integers(-9, 9, 8).astype(float).tolist()) for i in range(300)]
+    rows += rows[:60] + rows[:20] + [(i, rng.integers(-9, 9, 8).astype(float).tolist()) for i in range(40, 50)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = top_products(table, table.where("id % 5 = 0"), k=7, shard_rows=50).collect()
+    best = {}
+    for i, v in rows:
+        for j, w in rows:
+            if i % 5 == 0 and i != j:
+                best[i, j] = max(best.get((i, j), -np.inf), np.dot(v, w))
+    expected = []
+    for i in range(0, 300, 5):
+        scores = sorted((-score, j) for (q, j), score in best.items() if q == i)
+        expected += [(i, rank + 1, j, int(-score)) for rank, (score, j) in enumerate(scores[:7])]
+    assert sorted(map(tuple, found)) == expected

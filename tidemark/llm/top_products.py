@@ -37,17 +37,18 @@ class Ball:
 
 
 class BallTree:
-    """Vectors of one shard; ids settle ties (the smaller wins)."""
+    """Vectors of one shard; ids settle ties (the smaller wins). An id may have several vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf: int = 128):
         order = np.arange(len(ids))
         self.root = Ball(vectors, order, 0, len(ids), leaf)
         self.ids, self.vectors = ids[order], vectors[order]
+        self.repeated = len(np.unique(ids)) < len(ids)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of each query's best ``k`` vectors that reach its ``floor``, its own id left out.
+        """Ids and scores of each query's best ``k`` ids that reach its ``floor``, its own id left out.
 
-        Places without such a vector have score ``-inf``.
+        Places without such an id have score ``-inf``.
         """
         best = np.full((len(ids), k), -np.inf)
         found = np.full((len(ids), k), np.iinfo(np.int64).max)
@@ -72,6 +73,10 @@ class BallTree:
             better = scores.max(1) >= best[rows, -1]
             rows, scores, own = rows[better], scores[better], own[better]
             scores, own = np.concatenate([best[rows], scores], 1), np.concatenate([found[rows], own], 1)
+            if self.repeated:  # only an id's best score stays
+                order = np.lexsort((-scores, own))
+                scores, own = np.take_along_axis(scores, order, 1), np.take_along_axis(own, order, 1)
+                scores[:, 1:][own[:, 1:] == own[:, :-1]] = -np.inf
             order = np.lexsort((own, -scores))[:, :k]
             best[rows], found[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(own, order, 1)
 
@@ -119,14 +124,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int
     ``vectors`` and ``queries`` have ``id`` and ``vector`` (numbers whose products doubles hold
     exactly, such as small integers). A query is not compared with the vector of its own id, nor
     with vectors of another length. Ties go to the smaller id; with fewer than ``k`` vectors all are
-    returned. Vectors that are null, empty or hold a null or non-finite component take no part, nor do
+    returned. An id that stands in several rows is searched and found once; if its vectors differ, the
+    highest product of any of them counts. Vectors that are null, empty or hold a null or non-finite component take no part, nor do
     rows without an id.
     Every query meets every shard; what crosses the network is the vectors once and the queries once
     per shard.
     """
     ship_package(vectors.sparkSession)
     prepared = [df.select("id", F.col("vector").cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & is_usable(F.col("vector"))) for df in (vectors, queries)]
-    rows, asked = (df.withColumn("length", F.size("vector")) for df in prepared)
+    rows, asked = (df.withColumn("length", F.size("vector")) for df in (prepared[0], prepared[1].distinct()))
     shards = rows.count() // shard_rows + 1
     number = lambda part: F.col("length").cast("long") * shards + part
     stored = rows.select(number(F.pmod(F.xxhash64("id"), F.lit(shards))).alias("shard"), F.lit(False).alias("is_query"), "id", "vector", F.lit(0.0).alias("floor"))
@@ -137,9 +143,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int
         return met.repartition("shard").sortWithinPartitions("shard", "is_query").mapInArrow(_search_shards(k), FOUND)
 
     start = cut_lineage(search(asked.select(number(first).alias("shard"), "id", "vector", F.lit(float("-inf")).alias("floor"))))
-    reached = start.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("reached"))
+    pairs = lambda hits: hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    reached = pairs(start).groupBy(F.col("query_id").alias("id")).agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("reached"))
     others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda x: x != first)
     sent = asked.join(reached, "id", "left").select("id", "vector", F.coalesce("reached", F.lit(float("-inf"))).alias("floor"), "length", F.explode(others).alias("part"))
-    found = start.union(search(sent.withColumn("shard", number(F.col("part")))))
+    found = pairs(start.union(search(sent.withColumn("shard", number(F.col("part"))))))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
