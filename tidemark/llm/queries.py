@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, languages, licenses, mixing, near_texts, near_vectors, repeated_lines, repeated_strings, top_products, warc
+from tidemark.llm import bpe, importance, languages, licenses, mixing, near_texts, near_vectors, phrases, quality
+from tidemark.llm import repeated_lines, repeated_strings, top_products, warc
 from tidemark.llm.vectors import is_usable
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
@@ -78,3 +79,22 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled documents that are not held out."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = quality.learn_quality(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
