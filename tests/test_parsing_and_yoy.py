@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,7 +152,7 @@ def test_edit_log_semantics(spark):
     out = {(r.upload_id, r.year): r for r in folded.collect()}
     assert sorted(out) == [(1, 2019), (1, 2022), (1, 2023), (1, 2030), (2, 2020)]
     assert (out[(1, 2019)].value, out[(1, 2019)]["count"], out[(1, 2019)].last_edit_id) == (90.0, 1, 2)
-    assert out[(1, 2030)].value == 120.0 and out[(1, 2030)].last_edit_id == 4
+    assert out[(1, 2030)].value == 120.0 and out[(1, 2030)].last_edit_id is None  # moved, not set
     assert out[(1, 2022)].last_edit_id is None
     assert (out[(2, 2020)].value, out[(2, 2020)]["count"]) == (7.0, 1)
     changes = {(r.upload_id, r.year): r for r in YE.recompute_changes(folded).collect()}
@@ -175,6 +176,38 @@ def test_clear_then_insert_and_duplicate_edits(spark):
     assert out == [(2020, 5.0, 2)]
 
 
+def folded_one_by_one(initial, edits):
+    """Every table's log applied edit by edit: {(table, year): (value, count, last edit, manual, diff, pct)}."""
+    rows = {(u, y): (v, c, None, False, None, None) for u, y, v, c in initial}
+    for number, (u, op, y, to, v, c, diff, pct) in enumerate(edits, 1):
+        if op in ("insert", "update"):
+            rows[u, y] = (v, 1 if c is None else c, number, False, None, None)
+        elif op == "override":
+            rows[u, y] = (v, rows[u, y][1] if (u, y) in rows else 1, number, True, diff, pct)
+        elif op == "move" and (u, y) in rows:
+            rows[u, to] = rows.pop((u, y))
+        elif op == "delete":
+            rows.pop((u, y), None)
+        elif op == "clear":
+            rows = {k: r for k, r in rows.items() if k[0] != u}
+    return rows
+
+
+def test_summed_up_logs_equal_edit_by_edit(spark):
+    """Random made-up logs, most of them one table's, over more partitions than a log has stretches by chance."""
+    rng = random.Random(12)
+    initial = [(u, y, float(rng.randint(1, 99)), rng.randint(1, 9)) for u in (1, 2, 3) for y in rng.sample(range(2000, 2012), 6)]
+    edits = []
+    for _ in range(1500):
+        op = rng.choices(["insert", "update", "override", "delete", "move", "clear"], [2, 2, 4, 3, 9, 0.05])[0]
+        year, to = rng.randint(2000, 2011), rng.randint(2000, 2011) if op == "move" else None
+        edits.append((rng.choice([1, 1, 1, 2, 4]), op, None if op == "clear" else year, to, float(rng.randint(1, 99)), rng.choice([None, 3]), 1.5, 2.5))
+    expected = folded_one_by_one(initial, edits)
+    found = YE.apply_edits(initial_df(spark, initial), edits_df(spark, edits).repartition(5)).collect()
+    assert len(found) == len(expected) > 10
+    assert {(r[0], r[1]): tuple(r)[2:] for r in found} == expected
+
+
 def test_last_write_wins_across_imports_and_manual_rows(spark):
     imports = spark.createDataFrame([(1, 1, 2019, 10.0, 1), (1, 2, 2019, 11.0, 2), (1, 3, 2020, 5.0, 0)], "upload_id long, line_no long, year int, value double, count long")
     edits = edits_df(spark, [(1, "insert", 2020, None, 6.0, None, None, None), (1, "insert", 2021, None, None, 1, None, None)])

@@ -1,16 +1,19 @@
 """Manual corrections of yearly tables: imports plus manual additions, and ordered edit logs.
 
-Edits of one table must be applied in time order (a move reads the row an earlier edit left),
-so the log of each table is folded sequentially inside one task per table with
-``applyInPandas``. Spark first drops duplicate and invalid edits and everything before a
-table's last ``clear``, which bounds the work of each task by the edits that still matter.
+Edits of one table must be applied in time order, since a move reads the row an earlier edit left.
+A stretch of edits is summed up as changes per year, and the changes of neighbouring stretches
+combine into one. So Spark works on all parts of a long log at once.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.session import ship_package, shuffle_partitions
 
@@ -63,79 +66,122 @@ def last_writes(imports: DataFrame, edits: DataFrame) -> DataFrame:
     return win.select("upload_id", "year", "__w.value", "__w.count", "__w.manual")
 
 
-def _fold_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one table's edits in order to its initial rows."""
-    upload = int(pdf["upload_id"].iloc[0])
-    state: dict[int, list] = {}
-    init = pdf[pdf["__kind"] == 0]
-    for r in init.itertuples(index=False):
-        state[int(r.year)] = [r.value, r.count, None, False, None, None]
-    edits = pdf[pdf["__kind"] == 1].sort_values(["edited_at", "edit_id"], kind="mergesort")
-    for r in edits.itertuples(index=False):
-        op, eid = r.op, int(r.edit_id)
-        year = None if pd.isna(r.year) else int(r.year)
-        if op in ("insert", "update"):
-            count = 1 if pd.isna(r.count) else int(r.count)
-            state[year] = [r.value, count, eid, False, None, None]
-        elif op == "override":
-            if year in state:
-                row = state[year]
-                row[0], row[2], row[3], row[4], row[5] = r.value, eid, True, r.diff, r.pct
-            else:
-                state[year] = [r.value, 1, eid, True, r.diff, r.pct]
+def _patched(row: dict, patch: dict) -> dict:
+    """``row`` as a later override leaves it: its count stays."""
+    return {**row, **{k: patch[k] for k in ("value", "last_edit_id", "manual", "manual_diff", "manual_pct")}} if patch["manual"] else row
+
+
+class YearChanges:
+    """What a stretch of edits does to any yearly table, whatever rows the table has before it.
+
+    ``years`` lists for each year touched the rows that may stand there afterwards; the first that
+    exists does. A row with an ``origin`` is the one that stood at that year before the stretch, if any,
+    perhaps overridden; a row without one was set by the stretch and always exists. The size is
+    bounded by the years touched, however long the stretch.
+    """
+
+    def __init__(self, cleared: bool = False, years: dict[int, list[dict]] | None = None):
+        self.cleared, self.years = cleared, years or {}
+
+    def rows(self, year: int) -> list[dict]:
+        untouched = [] if self.cleared else [dict.fromkeys(_ROW_FIELDS) | {"origin": year, "manual": False}]
+        return self.years.get(year, untouched)
+
+    def apply(self, edit: dict) -> None:
+        op, year = edit["op"], edit["year"]
+        kept = [] if op in ("insert", "update") else self.rows(year)
+        if op in ("insert", "update", "override"):
+            manual = op == "override"
+            count = 1 if manual or edit["count"] is None else edit["count"]
+            figures = (edit["diff"], edit["pct"]) if manual else (None, None)
+            new = dict(zip(_ROW_FIELDS, (None, edit["value"], count, edit["edit_id"], manual, *figures)))
+            self.years[year] = _until_certain([*(_patched(row, new) for row in kept), new])
         elif op == "delete":
-            state.pop(year, None)
-        elif op == "move":
-            if year in state:
-                row = state.pop(year)
-                row[2] = eid
-                state[int(r.to_year)] = row
+            self.years[year] = []
+        elif op == "move" and edit["to_year"] != year:
+            self.years[edit["to_year"]] = _until_certain([*kept, *self.rows(edit["to_year"])])
+            self.years[year] = []
         elif op == "clear":
-            state.clear()
-    rows = [
-        (upload, y, v, c, e, m, d, p)
-        for y, (v, c, e, m, d, p) in sorted(state.items())
-    ]
-    out = pd.DataFrame(
-        rows,
-        columns=["upload_id", "year", "value", "count", "last_edit_id", "manual", "manual_diff", "manual_pct"],
-    )
-    out["value"] = out["value"].astype("float64")
-    for c in ("manual_diff", "manual_pct"):
-        out[c] = out[c].astype("float64")
-    out["count"] = out["count"].astype("Int64")
-    out["last_edit_id"] = pd.array([row[4] for row in rows], dtype="Int64")  # large ids do not fit a float
-    return out
+            self.cleared, self.years = True, {}
+
+    def then(self, later: YearChanges) -> YearChanges:
+        """Both stretches as one."""
+        years = {} if later.cleared else dict(self.years)
+        for year, rows in later.years.items():
+            found = ([row] if row["origin"] is None else [_patched(r, row) for r in self.rows(row["origin"])] for row in rows)
+            years[year] = _until_certain([r for part in found for r in part])
+        return YearChanges(self.cleared or later.cleared, years)
+
+
+def _until_certain(rows: list[dict]) -> list[dict]:
+    """The rows up to the first that exists in any case."""
+    certain = next((i for i, row in enumerate(rows) if row["origin"] is None), len(rows))
+    return rows[: certain + 1]
+
+
+_ROW_FIELDS = ("origin", "value", "count", "last_edit_id", "manual", "manual_diff", "manual_pct")
+_ROW_TYPE = "array<struct<origin int, value double, count long, last_edit_id long, manual boolean, manual_diff double, manual_pct double>>"
+_CHANGES = f"upload_id long, edited_at timestamp_ntz, edit_id long, cleared boolean, years array<struct<year int, rows {_ROW_TYPE}>>"
+
+
+def _summarised(schema: pa.Schema):
+    """One row of changes for each table whose edits (sorted) a partition holds; ``edit_id`` is the first edit's."""
+
+    def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, changes = None, YearChanges()
+        for edit in (row for batch in batches for row in batch.to_pylist()):
+            if first is not None and first["upload_id"] != edit["upload_id"]:
+                yield _changes_row(first, changes, schema)
+                first, changes = None, YearChanges()
+            first = first or edit
+            changes.apply(edit)
+        if first is not None:
+            yield _changes_row(first, changes, schema)
+
+    return summarised
+
+
+def _changes_row(first: dict, changes: YearChanges, schema: pa.Schema) -> pa.RecordBatch:
+    years = [{"year": year, "rows": rows} for year, rows in changes.years.items()]
+    return pa.RecordBatch.from_pylist([{**{k: first[k] for k in ("upload_id", "edited_at", "edit_id")}, "cleared": changes.cleared, "years": years}], schema)
+
+
+def _merged(schema: pa.Schema):
+    """The rows of one table after all its stretches; the first holds the table as it was."""
+
+    def merged(stretches: pa.Table) -> pa.Table:
+        total = YearChanges(cleared=True)
+        for row in sorted(stretches.to_pylist(), key=lambda r: (r["edited_at"] is not None, r["edited_at"], r["edit_id"])):
+            total = total.then(YearChanges(row["cleared"], {y["year"]: y["rows"] for y in row["years"]}))
+        upload = stretches.column("upload_id")[0].as_py()
+        left = [{**rows[0], "upload_id": upload, "year": year} for year, rows in total.years.items() if rows]
+        return pa.Table.from_pylist(left, schema)
+
+    return merged
 
 
 def apply_edits(initial: DataFrame, edits: DataFrame) -> DataFrame:
-    """Fold each table's valid edits, in (edited_at, edit_id) order, over its initial rows.
+    """Each table of ``initial`` after its valid edits, in order of ``edited_at`` and ``edit_id``.
 
-    ``initial``: upload_id, year, value, count. Result schema: ``FOLDED_SCHEMA``.
+    ``initial``: upload_id, year, value, count. Result schema: ``FOLDED_SCHEMA``. ``last_edit_id`` is the
+    last edit that set the row's value; a move only relabels the row. A log is cut into stretches by
+    time, each summed up in a task of its own as changes per year; only those summaries, as many as
+    the log has partitions at most, are merged per table.
     """
-    ok = valid_edits(edits)
-    order = F.struct("edited_at", "edit_id")
-    last_clear = ok.where(F.col("op") == "clear").groupBy("upload_id").agg(F.max(order).alias("__clear"))
-    live = (
-        ok.join(last_clear, "upload_id", "left")
-        .where(F.col("__clear").isNull() | (order > F.col("__clear")))
-        .drop("__clear")
-    )
-    init = initial.join(last_clear, "upload_id", "left_anti")
-    cols = ["upload_id", "year", "value", "count", "edit_id", "op", "to_year", "diff", "pct", "edited_at"]
-    init_rows = init.select(
-        "upload_id", F.col("year").cast("int"), F.col("value").cast("double"), F.col("count").cast("long"),
-        F.lit(0).cast("long").alias("edit_id"), F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("int").alias("to_year"), F.lit(None).cast("double").alias("diff"),
-        F.lit(None).cast("double").alias("pct"), F.lit(None).cast("timestamp_ntz").alias("edited_at"),
-        F.lit(0).alias("__kind"),
+    spark = initial.sparkSession
+    ship_package(spark)
+    schema, result = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_CHANGES, FOLDED_SCHEMA))
+    order = ["upload_id", "edited_at", "edit_id"]
+    log = valid_edits(edits).select(*order, "op", F.col("year").cast("int"), F.col("to_year").cast("int"), "value", F.col("count").cast("long"), "diff", "pct")
+    stretches = log.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order).mapInArrow(_summarised(schema), _CHANGES)
+    row = F.struct(
+        F.lit(None).cast("int").alias("origin"), F.col("value").cast("double").alias("value"), F.col("count").cast("long").alias("count"),
+        F.lit(None).cast("long").alias("last_edit_id"), F.lit(False).alias("manual"), F.lit(None).cast("double").alias("manual_diff"), F.lit(None).cast("double").alias("manual_pct"),
     )
-    edit_rows = live.select(*cols, F.lit(1).alias("__kind"))
-    # a table whose only edits are clears still has an (empty) result: no group is needed
-    both = init_rows.unionByName(edit_rows)
-    ship_package(initial.sparkSession)
-    spread = both.repartition(shuffle_partitions(initial.sparkSession), "upload_id")
-    return spread.groupBy("upload_id").applyInPandas(_fold_table, FOLDED_SCHEMA)
+    years = F.collect_list(F.struct(F.col("year").cast("int").alias("year"), F.array(row).alias("rows")))
+    before = initial.groupBy(F.col("upload_id").cast("long").alias("upload_id")).agg(years.alias("years"))
+    before = before.select("upload_id", F.lit(None).cast("timestamp_ntz").alias("edited_at"), F.lit(None).cast("long").alias("edit_id"), F.lit(True).alias("cleared"), "years")
+    return before.union(stretches).groupBy("upload_id").applyInArrow(_merged(result), FOLDED_SCHEMA)
 
 
 def recompute_changes(folded: DataFrame) -> DataFrame:

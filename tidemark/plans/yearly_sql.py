@@ -113,7 +113,7 @@ rec(upload_id, k, st) AS (
           CAST(struct_pack(year := o.to_year,
                            v := list_filter(r.st, lambda x: x.year = o.year)[1].v,
                            c := list_filter(r.st, lambda x: x.year = o.year)[1].c,
-                           e := o.edit_id,
+                           e := list_filter(r.st, lambda x: x.year = o.year)[1].e,
                            m := list_filter(r.st, lambda x: x.year = o.year)[1].m,
                            d := list_filter(r.st, lambda x: x.year = o.year)[1].d,
                            p := list_filter(r.st, lambda x: x.year = o.year)[1].p) AS """ + _ROW + r"""))
