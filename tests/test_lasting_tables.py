@@ -49,10 +49,8 @@ def test_versions_skip_unfinished_writes(spark, tmp_path):
 def test_series_size_uses_the_first_of_two_date_columns(spark):
     text = ["date,v,date"] + [f"2024-01-{d:02d},{d},2020-05-{d:02d}" for d in range(1, 11)]
     lines = spark.createDataFrame([("a/x.csv", i, t) for i, t in enumerate(text, 1)], "file_path string, line_no long, line string")
-    files, rows = CF.csv_rows(lines)
-    cells = CF.raw_cells(rows)
-    kinds = PR.classify_datasets(CF.list_datasets(lines), files, PR.profile_arrays(PR.column_profiles(files, cells)))
-    assert [r["count"] for r in PR.dataset_overview(kinds, cells).collect()] == [10]
+    kinds = PR.classify_datasets(PR.file_profiles(lines))
+    assert [r["count"] for r in PR.dataset_overview(kinds, CF.csv_rows(lines, kinds)).collect()] == [10]
 
 
 def test_feature_matrix_equals_the_feature_columns(spark):

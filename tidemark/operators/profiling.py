@@ -1,7 +1,7 @@
 """Type evidence and detection for untyped CSV datasets: column profiles, date and value
 column choice, measure selection and classification into dataset kinds.
 
-Profiles are one partial aggregation per (file, column). Every per-file decision then works on
+Profiles are one partial aggregation per file and column. Every per-file decision then works on
 that file's profile array (one entry per column, so small) with higher-order functions.
 """
 
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.csvtext import csv_cells, well_formed
 from tidemark.functions.parsing import parse_time_text, strict_number, trim_ws
+from tidemark.sources.csv_folder import dataset_name, laid_out
 
 # Column names that mark a date column when choosing one for modelling.
 DATE_NAMES_DETECT = ["date", "day", "timestamp", "ds"]
@@ -25,30 +27,44 @@ ITEM_TEXT_NAMES = ["text", "description", "title"]
 MIN_SERIES_DATES = 8
 
 
-def column_profiles(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per readable file and header position: data rows, non-blank, date and number cells."""
-    agg = cells.groupBy("file_path", "col_no").agg(
-        F.count(F.lit(1)).alias("n_cells"),
-        F.count_if(F.col("cell").isNotNull() & (trim_ws(F.col("cell")) != "")).alias("n_nonnull"),
-        F.count_if(parse_time_text(F.col("cell")).isNotNull()).alias("n_dates"),
-        F.count_if(strict_number(F.col("cell")).isNotNull()).alias("n_numbers"),
+def file_profiles(lines: DataFrame) -> DataFrame:
+    """One row per CSV file: file_path, readable, n (data rows), n_cols and prof, its columns in order.
+
+    An entry of ``prof`` has col_no, column (the header's name) and the numbers of data cells that are
+    not blank, parse as dates and parse as strict numbers. The lines are read and moved once: every
+    block of lines counts all its cells and remembers its first line, and the first line of a file's
+    first block, which is the header, is taken off again.
+    """
+    opens = F.col("filled") & (F.col("nth") == 1)
+    laid = laid_out(lines).select("file_path", "block", "filled", opens.alias("opens"), well_formed(F.col("text")).alias("well_formed"), csv_cells(F.col("text")).alias("cells"))
+    cells = laid.select("file_path", "block", "filled", "opens", "well_formed", F.posexplode("cells").alias("pos", "cell"))
+    marks = {"n_nonnull": F.col("cell") != "", "n_dates": parse_time_text(F.col("cell")).isNotNull(), "n_numbers": strict_number(F.col("cell")).isNotNull()}
+    cells = cells.select("*", *[mark.cast("long").alias(name) for name, mark in marks.items()])
+    columns = cells.groupBy("file_path", "pos").agg(
+        F.count_if("filled").alias("n"),
+        F.min("well_formed").alias("well_formed"),
+        F.min(F.when(F.col("opens"), F.struct("block", "cell", *marks))).alias("opening"),
+        *[F.sum(name).alias(name) for name in marks],
     )
-    spine = files.where("readable").select(
-        "file_path", F.posexplode("header").alias("__pos", "column")
-    ).select("file_path", (F.col("__pos") + 1).cast("int").alias("col_no"), "column")
-    return spine.join(agg, ["file_path", "col_no"], "left").select(
-        "file_path", "col_no", "column",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_cells", "n_nonnull", "n_dates", "n_numbers")],
+    counts = [(F.col(name) - F.col("opening")[name]).alias(name) for name in marks]
+    entry = F.struct((F.col("pos") + 1).cast("int").alias("col_no"), F.col("opening.cell").alias("column"), *counts, F.col("opening.block").alias("block"))
+    files = columns.groupBy("file_path").agg(
+        (F.max("n") - 1).alias("n"),
+        F.count(F.lit(1)).alias("n_cols"),
+        F.min("well_formed").alias("well_formed"),
+        F.min("opening.block").alias("first"),
+        F.sort_array(F.collect_list(entry)).alias("prof"),
     )
+    # a cell beyond the header has no opening cell in the file's first block
+    headed = F.forall("prof", lambda e: e["block"].eqNullSafe(F.col("first")))
+    readable = F.col("well_formed") & F.col("first").isNotNull() & headed
+    return files.select("file_path", readable.alias("readable"), "n", "n_cols", F.transform("prof", lambda e: e.dropFields("block")).alias("prof"))
 
 
-def profile_arrays(profiles: DataFrame) -> DataFrame:
-    """One row per file: n data rows, number of columns and the profile entries in column order."""
-    return profiles.groupBy("file_path").agg(
-        F.max("n_cells").alias("n"),
-        F.count(F.lit(1)).alias("n_cols"),
-        F.sort_array(F.collect_list(F.struct("col_no", "column", "n_dates", "n_numbers"))).alias("prof"),
-    )
+def column_profiles(profiles: DataFrame) -> DataFrame:
+    """Per readable file and header position: data rows, non-blank, date and number cells."""
+    entries = profiles.where("readable").select("file_path", F.col("n").alias("n_cells"), F.explode("prof").alias("e"))
+    return entries.select("file_path", "e.col_no", "e.column", "n_cells", "e.n_nonnull", "e.n_dates", "e.n_numbers")
 
 
 def _first_pos(prof: Column, pred) -> Column:
@@ -77,8 +93,8 @@ def _named_lower(name: str):
     return lambda p: _lower_name(p) == name
 
 
-def detect_date_columns(arrays: DataFrame) -> DataFrame:
-    """The date column: by name, else column 1 if most cells are dates, else most dates, else 1."""
+def _date_choice() -> tuple[Column, Column]:
+    """Position of a profiled file's date column, and the rule that found it."""
     prof, n = F.col("prof"), F.col("n")
     by_name = _first_pos(prof, lambda p: _lower_name(p).isin(*DATE_NAMES_DETECT))
     first_dates = F.get(prof, 0)["n_dates"]
@@ -96,11 +112,21 @@ def detect_date_columns(arrays: DataFrame) -> DataFrame:
         .when(content_ok, -best["neg"])
         .otherwise(F.lit(1))
     )
-    out = arrays.where(F.col("n") >= 1).select("file_path", "prof", pos.cast("int").alias("date_col_no"), rule.alias("rule"))
+    return pos.cast("int"), rule
+
+
+def _with_rows(profiles: DataFrame) -> DataFrame:
+    return profiles.where("readable AND n >= 1")
+
+
+def detect_date_columns(profiles: DataFrame) -> DataFrame:
+    """The date column: by name, else column 1 if most cells are dates, else most dates, else 1."""
+    pos, rule = _date_choice()
+    out = _with_rows(profiles).select("file_path", "prof", pos.alias("date_col_no"), rule.alias("rule"))
     return out.select("file_path", "date_col_no", _name_at(F.col("prof"), F.col("date_col_no")).alias("date_column"), "rule")
 
 
-def detect_date_value_pair(arrays: DataFrame) -> DataFrame:
+def detect_date_value_pair(profiles: DataFrame) -> DataFrame:
     """The last column with enough dates and the last other column with enough numbers.
 
     Threshold t = max(1, floor(n / 4)) over the same n rows the counts use.
@@ -108,7 +134,7 @@ def detect_date_value_pair(arrays: DataFrame) -> DataFrame:
     prof = F.col("prof")
     t = F.greatest(F.lit(1), F.floor(F.col("n") / 4))
     date = F.coalesce(_last_pos(prof, lambda p: p["n_dates"] >= t), F.lit(1))
-    with_date = arrays.where(F.col("n") >= 1).select("file_path", "prof", "n_cols", t.alias("__t"), date.alias("date_col_no"))
+    with_date = _with_rows(profiles).select("file_path", "prof", "n_cols", t.alias("__t"), date.alias("date_col_no"))
     value = _last_pos(prof, lambda p: (p["n_numbers"] >= F.col("__t")) & (p["col_no"] != F.col("date_col_no")))
     fallback = F.when(F.col("n_cols") >= 2, F.lit(2)).otherwise(F.lit(1))
     return with_date.select(
@@ -116,13 +142,13 @@ def detect_date_value_pair(arrays: DataFrame) -> DataFrame:
     )
 
 
-def select_target_column(arrays: DataFrame, dates: DataFrame, names: DataFrame) -> DataFrame:
+def select_target_column(profiles: DataFrame, names: DataFrame) -> DataFrame:
     """The measure column: the first close-price name present, else the first other numeric column.
 
     ``names``: flattened header names (file_path, col_no, name) used for two-level files.
     """
     named = names.groupBy("file_path").agg(F.map_from_entries(F.collect_list(F.struct("col_no", "name"))).alias("__names"))
-    base = arrays.where(F.col("n") >= 1).join(dates.select("file_path", "date_col_no"), "file_path").join(named, "file_path", "left")
+    base = _with_rows(profiles).withColumn("date_col_no", _date_choice()[0]).join(named, "file_path", "left")
     prof = F.transform(
         F.col("prof"),
         lambda p: p.withField("column", F.coalesce(F.element_at(F.col("__names"), p["col_no"]), p["column"])),
@@ -139,7 +165,7 @@ def select_target_column(arrays: DataFrame, dates: DataFrame, names: DataFrame)
     return out.select("file_path", "target_col_no", _name_at(F.col("prof"), F.col("target_col_no")).alias("target"), "rule")
 
 
-def classify_datasets(listing: DataFrame, files: DataFrame, arrays: DataFrame) -> DataFrame:
+def classify_datasets(profiles: DataFrame) -> DataFrame:
     """Kind of every CSV file: unreadable, time_series, ratings, items or table, with the chosen columns.
 
     A series' columns are also given by position, since a header may repeat a name.
@@ -157,23 +183,16 @@ def classify_datasets(listing: DataFrame, files: DataFrame, arrays: DataFrame) -
     is_ratings = has("user_id") & has("item_id") & has("rating")
     is_items = has("item_id") & text_pos.isNotNull()
     kind = F.when(is_series, "time_series").when(is_ratings, "ratings").when(is_items, "items").otherwise("table")
-    decided = arrays.select(
+    readable = F.col("readable")
+    return profiles.select(
         "file_path",
-        kind.alias("kind"),
-        F.when(is_series, _name_at(prof, date_pos)).alias("date_column"),
-        F.when(is_series, _name_at(prof, value_pos)).alias("value_column"),
-        F.when(is_series, date_pos).alias("date_col_no"),
-        F.when(is_series, value_pos).alias("value_col_no"),
-        F.when(~is_series & ~is_ratings & is_items, _name_at(prof, text_pos)).alias("text_column"),
-    )
-    readable = files.where("readable").select("file_path")
-    return (
-        listing.select("file_path", "dataset")
-        .join(readable.join(decided, "file_path"), "file_path", "left")
-        .select(
-            "file_path", "dataset", F.coalesce("kind", F.lit("unreadable")).alias("kind"),
-            "date_column", "value_column", "text_column", "date_col_no", "value_col_no",
-        )
+        dataset_name(F.col("file_path")).alias("dataset"),
+        F.when(readable, kind).otherwise("unreadable").alias("kind"),
+        F.when(readable & is_series, _name_at(prof, date_pos)).alias("date_column"),
+        F.when(readable & is_series, _name_at(prof, value_pos)).alias("value_column"),
+        F.when(readable & ~is_series & ~is_ratings & is_items, _name_at(prof, text_pos)).alias("text_column"),
+        F.when(readable & is_series, date_pos).alias("date_col_no"),
+        F.when(readable & is_series, value_pos).alias("value_col_no"),
     )
 
 
@@ -182,20 +201,20 @@ def dataset_kind_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
 
 
-def dataset_overview(classified: DataFrame, cells: DataFrame) -> DataFrame:
-    """Size per dataset: grid days for series, distinct item ids for ratings, rows otherwise."""
-    kinds = classified.select("file_path", "kind", "date_col_no")
-    marked = cells.join(kinds, "file_path")
-    ts = parse_time_text(F.col("cell"))
-    per_file = marked.groupBy("file_path").agg(
-        F.count_distinct(F.when(F.col("col_no") == 1, F.col("row_no"))).alias("__rows"),
-        F.min(F.when((F.col("kind") == "time_series") & (F.col("col_no") == F.col("date_col_no")), F.to_date(ts))).alias("__lo"),
-        F.max(F.when((F.col("kind") == "time_series") & (F.col("col_no") == F.col("date_col_no")), F.to_date(ts))).alias("__hi"),
-        F.count_distinct(F.when((F.col("kind") == "ratings") & (F.lower(F.col("column")) == "item_id"), F.col("cell"))).alias("__items"),
+def dataset_overview(classified: DataFrame, rows: DataFrame) -> DataFrame:
+    """Size per dataset: grid days for series, distinct item ids for ratings, rows otherwise.
+
+    ``rows`` carry their file's ``kind`` and ``date_col_no``.
+    """
+    day = F.when(F.col("kind") == "time_series", F.to_date(parse_time_text(F.get("cells", F.col("date_col_no") - 1))))
+    item_at = F.array_position(F.transform("header", lambda c: F.lower(c)), "item_id")
+    item = F.when((F.col("kind") == "ratings") & (item_at > 0), F.get("cells", (item_at - 1).cast("int")))
+    per_file = rows.select("file_path", day.alias("day"), item.alias("item")).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("__rows"), F.min("day").alias("__lo"), F.max("day").alias("__hi"), F.count_distinct("item").alias("__items")
     )
     count = (
         F.when(F.col("kind") == "time_series", F.datediff("__hi", "__lo") + 1)
-        .when(F.col("kind") == "ratings", F.col("__items"))
+        .when(F.col("kind") == "ratings", F.coalesce("__items", F.lit(0)))
         .when(F.col("kind").isin("items", "table"), F.coalesce("__rows", F.lit(0)))
     )
     return classified.join(per_file, "file_path", "left").select(

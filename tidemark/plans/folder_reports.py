@@ -17,7 +17,6 @@ from tidemark.operators import splits as SP
 from tidemark.operators import yoy as Y
 from tidemark.operators.common import global_ordinal
 from tidemark.operators.trees import GBT_DEFAULT
-from tidemark.plans.folders import classify
 from tidemark.plans.series_models import PRESET, holdout_forecasts, training_rows
 from tidemark.session import cut_lineage, new_run_dir
 from tidemark.sources import csv_folder as CF
@@ -45,9 +44,8 @@ def _cell_named(name: Column | str) -> Column:
 
 def folder_yoy_report(spark: SparkSession, tables_dir: str, from_year: int = 2019, to_year: int = 2024) -> DataFrame:
     """Yearly average, sum and last value of every dated CSV file, with the change on the previous year."""
-    files, rows = CF.csv_rows(read_table(spark, tables_dir, "csv_lines"))
-    pairs = PR.detect_date_value_pair(PR.profile_arrays(PR.column_profiles(files, CF.raw_cells(rows))))
-    readings = rows.join(pairs, KEYS).select(
+    lines = read_table(spark, tables_dir, "csv_lines")
+    readings = CF.csv_rows(lines, per_file=PR.detect_date_value_pair(PR.file_profiles(lines))).select(
         *KEYS, "row_no", parse_time_text(_cell_at("date_col_no")).alias("ts"), strict_number(_cell_at("value_col_no")).alias("value")
     ).where("ts IS NOT NULL AND value IS NOT NULL")
     yearly = Y.yearly_aggregate(readings, KEYS, from_year, to_year, tiebreak=("row_no",))
@@ -98,8 +96,7 @@ def recommend_by_file(classified: DataFrame, rows: DataFrame) -> DataFrame:
 
 def folder_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unseen items for each user of every ratings file and similar items for each item of every items file."""
-    classified, rows, _cells = classify(spark, tables_dir)
-    return recommend_by_file(classified, rows)
+    return recommend_by_file(*_stored_classes(spark, tables_dir, new_run_dir(spark, "folder_recommendations")))
 
 
 def summarise_files(spark: SparkSession, classified: DataFrame, rows: DataFrame, run: str, horizon: int = 30) -> DataFrame:
@@ -161,8 +158,9 @@ def summarise_files(spark: SparkSession, classified: DataFrame, rows: DataFrame,
 
 
 def _stored_classes(spark: SparkSession, tables_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
-    classified, rows, _cells = classify(spark, tables_dir)
-    return spark.read.parquet(write_parquet(classified, run + "/classified")), rows
+    lines = read_table(spark, tables_dir, "csv_lines")
+    classified = spark.read.parquet(write_parquet(PR.classify_datasets(PR.file_profiles(lines)), run + "/classified"))
+    return classified, CF.csv_rows(lines)
 
 
 def folder_analysis_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

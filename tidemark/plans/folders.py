@@ -4,9 +4,9 @@ detection, classification and per-dataset summaries."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import profiling as PR
+from tidemark.session import cut_lineage
 from tidemark.sources import csv_folder as CF
 from tidemark.sources.tables import read_table
 
@@ -20,19 +20,14 @@ def list_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CF.list_datasets(_lines(spark, tables_dir))
 
 
-def _cells(spark: SparkSession, tables_dir: str):
-    files, rows = CF.csv_rows(_lines(spark, tables_dir))
-    return files, rows, CF.raw_cells(rows)
-
-
 def raw_csv_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header names and untyped string cells of every readable CSV file."""
-    return _cells(spark, tables_dir)[2]
+    return CF.raw_cells(CF.csv_rows(_lines(spark, tables_dir)))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
     """The first ``n`` data rows of every readable CSV file, in file order."""
-    return raw_csv_cells(spark, tables_dir).where(F.col("row_no") <= n)
+    return CF.raw_cells(CF.csv_rows(_lines(spark, tables_dir), first=n))
 
 
 def flatten_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,44 +35,34 @@ def flatten_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CF.flatten_headers(_lines(spark, tables_dir))
 
 
-def column_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per readable file and column: data rows, non-blank cells, cells that parse as dates and as strict numbers."""
-    files, _rows, cells = _cells(spark, tables_dir)
-    return PR.column_profiles(files, cells)
+def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.file_profiles(_lines(spark, tables_dir))
 
 
-def _arrays(spark: SparkSession, tables_dir: str):
-    files, rows, cells = _cells(spark, tables_dir)
-    return files, rows, cells, PR.profile_arrays(PR.column_profiles(files, cells))
+def column_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable file and column: data rows, non-blank cells, cells that parse as dates and as strict numbers."""
+    return PR.column_profiles(_profiles(spark, tables_dir))
 
 
 def detect_date_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's date column: by name, else a mostly-dated first column, else the most dated column, else column 1."""
-    return PR.detect_date_columns(_arrays(spark, tables_dir)[3])
+    return PR.detect_date_columns(_profiles(spark, tables_dir))
 
 
 def detect_date_value_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A date and a value column for year-over-year use: the last column of each kind passing a quarter of the rows."""
-    return PR.detect_date_value_pair(_arrays(spark, tables_dir)[3])
+    return PR.detect_date_value_pair(_profiles(spark, tables_dir))
 
 
 def select_target_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's measure column: the first close-price name present, else the first other numeric column."""
-    arrays = _arrays(spark, tables_dir)[3]
     names = CF.flatten_headers(_lines(spark, tables_dir)).where("two_level")
-    return PR.select_target_column(arrays, PR.detect_date_columns(arrays), names)
-
-
-def classify(spark: SparkSession, tables_dir: str):
-    """Classified files together with their data rows and long-form cells, for jobs that route by kind."""
-    lines = _lines(spark, tables_dir)
-    files, rows, cells, arrays = _arrays(spark, tables_dir)
-    return PR.classify_datasets(CF.list_datasets(lines), files, arrays), rows, cells
+    return PR.select_target_column(_profiles(spark, tables_dir), names)
 
 
 def classify_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kind of every CSV file (time_series, ratings, items, table, unreadable) with its chosen columns."""
-    return classify(spark, tables_dir)[0].drop("date_col_no", "value_col_no")
+    return PR.classify_datasets(_profiles(spark, tables_dir)).drop("date_col_no", "value_col_no")
 
 
 def dataset_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,11 +72,11 @@ def dataset_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One overview row per CSV file: kind, name and a size count (grid days, distinct items or rows)."""
-    classified, _rows, cells = classify(spark, tables_dir)
-    return PR.dataset_overview(classified, cells)
+    classified = cut_lineage(PR.classify_datasets(_profiles(spark, tables_dir)))  # one row per file
+    rows = CF.csv_rows(_lines(spark, tables_dir), per_file=classified.select("file_path", "kind", "date_col_no"))
+    return PR.dataset_overview(classified, rows)
 
 
 def read_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed (ts, value) rows of dated files whose first column is the date."""
-    _files, rows = CF.csv_rows(_lines(spark, tables_dir))
-    return PR.dated_file_rows(rows)
+    return PR.dated_file_rows(CF.csv_rows(_lines(spark, tables_dir)))

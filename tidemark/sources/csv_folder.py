@@ -1,21 +1,21 @@
 """Landed CSV files held as lines (``file_path, line_no, line``): listing, generic reading into
 header names and untyped cells, and two-level price headers.
 
-Work is keyed by file, and one file may hold a large share of all lines, so per-file facts
-(header, readability) come from partial aggregations, and data-row numbers are computed in
-bounded blocks of lines (``ordinal_within``) rather than one window over a whole file.
+One file may hold a large share of all lines, so lines are dealt out by file and block of lines.
+What a file has as a whole (header, readability, row numbers) comes from one small row per block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.csvtext import cell_count, csv_cells, strip_cr, well_formed
 from tidemark.functions.parsing import trim_ws
-from tidemark.operators.common import ordinal_within
 
 CSV_SUFFIX = ".csv"
+#: Line numbers of a file that are read together.
+BLOCK_LINES = 65536
 
 
 def csv_lines_only(lines: DataFrame) -> DataFrame:
@@ -43,43 +43,54 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def text_lines(lines: DataFrame) -> DataFrame:
-    """The cleaned lines that are not blank."""
-    return clean_lines(lines).where(trim_ws(F.col("text")) != "")
+def laid_out(lines: DataFrame) -> DataFrame:
+    """CSV lines counted once, in the one layout that reading and profiling share.
 
-
-def csv_files(lines: DataFrame) -> DataFrame:
-    """Header facts per file: file_path, header_line, header (array of names), readable.
-
-    A file is unreadable if a line has an unclosed quote or more cells than the header; a file
-    without a non-blank line has no row at all. One partial aggregation finds all of this.
+    Columns: file_path, block (of ``BLOCK_LINES`` line numbers), text without its trailing '\\r', filled
+    (not blank) and nth, the number of filled lines of the block up to this one. All lines of a
+    block are in one partition, so later steps by file and block don't move them again.
     """
-    text = F.col("text")
-    facts = text_lines(lines).groupBy("file_path").agg(
-        F.min_by(F.struct("line_no", "text"), "line_no").alias("__first"),
-        F.min(well_formed(text)).alias("__well_formed"),
-        F.max(cell_count(text)).alias("__widest"),
-    )
-    facts = facts.select(
-        "file_path", F.col("__first.line_no").alias("header_line"), csv_cells(F.col("__first.text")).alias("header"),
-        "__well_formed", "__widest",
-    )
-    readable = F.col("__well_formed") & (F.col("__widest") <= F.size("header"))
-    return facts.select("file_path", "header_line", "header", readable.alias("readable"))
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
+    spread = csv_lines_only(lines).select("file_path", block, "line_no", "line").repartition("file_path", "block")
+    once = spread.dropDuplicates(["file_path", "block", "line_no"]).withColumn("text", strip_cr(F.col("line")))
+    filled = trim_ws(F.col("text")) != ""
+    nth = F.count_if(filled).over(Window.partitionBy("file_path", "block").orderBy("line_no"))
+    return once.select("file_path", "block", "text", filled.alias("filled"), nth.alias("nth"))
 
 
-def csv_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Header facts of all files, and the data rows of readable ones numbered 1.. in line order.
+def csv_rows(lines: DataFrame, per_file: DataFrame | None = None, first: int | None = None) -> DataFrame:
+    """Data rows of readable files, numbered 1.. in line order: file_path, row_no, cells, header.
 
-    Returns (files, rows); rows: file_path, row_no, cells, header. Lines stay text until their rows
-    are numbered and are split into cells last.
+    A file's first line that is not blank is its header. A file is unreadable if a line has an
+    unclosed quote or more cells than the header. ``per_file`` adds its columns to the rows of the
+    files it has, and leaves the others out. With ``first``, only so many rows of each file are split
+    into cells; counts per block tell where they are.
     """
-    files = csv_files(lines)
-    readable = files.where("readable").select("file_path", "header_line", "header")
-    data = text_lines(lines).join(readable.select("file_path", "header_line"), "file_path").where(F.col("line_no") > F.col("header_line"))
-    rows = ordinal_within(data.drop("header_line"), ["file_path"], "line_no", "row_no")
-    rows = rows.join(readable.drop("header_line"), "file_path")
-    return files, rows.select("file_path", "row_no", csv_cells(F.col("text")).alias("cells"), "header")
+    laid = laid_out(lines).where("filled")
+    blocks = laid.groupBy("file_path", "block").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(well_formed(F.col("text"))).alias("well_formed"),
+        F.max(cell_count(F.col("text"))).alias("widest"),
+        F.max(F.when(F.col("nth") == 1, F.col("text"))).alias("opening"),
+    )
+    along = Window.partitionBy("file_path").orderBy("block")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = blocks.select(
+        "file_path", "block",
+        csv_cells(F.first("opening").over(whole)).alias("header"),
+        (F.sum("n").over(along) - F.col("n") - 1).alias("before"),  # the header is no data row
+        F.min("well_formed").over(whole).alias("well_formed"),
+        F.max("widest").over(whole).alias("widest"),
+    )
+    readable = numbered.where(F.col("well_formed") & (F.col("widest") <= F.size("header"))).drop("well_formed", "widest")
+    if first is not None:
+        readable = readable.where(F.col("before") < first)
+    added = [c for c in per_file.columns if c != "file_path"] if per_file is not None else []
+    if per_file is not None:
+        readable = readable.join(per_file, "file_path")
+    rows = laid.join(readable, ["file_path", "block"]).withColumn("row_no", F.col("before") + F.col("nth"))
+    rows = rows.where(F.col("row_no").between(1, first) if first is not None else F.col("row_no") >= 1)
+    return rows.select("file_path", "row_no", csv_cells(F.col("text")).alias("cells"), "header", *added)
 
 
 def raw_cells(rows: DataFrame) -> DataFrame:
