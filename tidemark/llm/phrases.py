@@ -26,7 +26,7 @@ from tidemark.session import ship_package, shuffle_partitions
 _BREAKS = byte_set(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 _WORD = ~(_BREAKS | byte_set((0x09, 0x09), (0x20, 0x20)))
 #: Bytes of text whose suffixes a task sorts at a time.
-_CHUNK = 12 << 20
+_CHUNK = 6 << 20
 #: Prefix cells for each group; more cells fill the groups more evenly.
 _CELLS_A_GROUP = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -186,7 +186,7 @@ def _subtrees(longest: int, min_count: int):
     return counted
 
 
-def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, budget: int = 3_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, budget: int = 2_000_000) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of all phrases of up to ``longest`` words with ``min_count`` or more places.
 
     Words are parted by spaces and tabs, A-Z count as a-z, and no phrase runs across punctuation
@@ -202,7 +202,7 @@ def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, budget
     return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
 
 
-def collocations(docs: DataFrame, longest: int = 4, min_count: int = 30, top: int = 2000, budget: int = 3_000_000) -> DataFrame:
+def collocations(docs: DataFrame, longest: int = 4, min_count: int = 30, top: int = 2000, budget: int = 2_000_000) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together most.
 
     A phrase of two or more words is cut in two at each place between words. With ``a`` places of the
