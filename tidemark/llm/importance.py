@@ -25,7 +25,7 @@ from tidemark.session import cut_lineage, ship_package
 _CHUNK = 8 << 20
 #: Bits sorted by one pass, and rows that a pass counts and ranks together.
 _DIGIT_BITS = 11
-_BLOCK_ROWS = 200_000
+_BLOCK_ROWS = 16_384
 
 
 def _bucketed(words: CodedWords, longest: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
