@@ -144,6 +144,34 @@ def test_blocked_cosine_matches_brute_force(spark, block_rows, block_entries):
         assert [s for _, s in got[i]] == pytest.approx([s for _, s in expected[i]])
 
 
+def test_top_matches_with_an_item_of_a_third_of_users(spark):
+    """Many equal and nearly equal vectors around one popular item, in many small blocks."""
+    rng = np.random.default_rng(11)
+    entries = []
+    for user in range(1, 241):
+        rated = set(rng.choice(np.arange(1, 60), size=rng.integers(1, 5), replace=False).tolist())
+        if user % 3 == 0:
+            rated = {0} if user % 2 else {0, *list(rated)[:2]}
+        entries += [(user, item, 5.0 if item == 0 else float(rng.integers(1, 6))) for item in rated]
+    df = spark.createDataFrame(entries, "id long, dim long, w double")
+    got = {}
+    for r in RC.cosine_top_k(df, 4, block_rows=8, block_entries=32).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append((r.other, round(r.score, 9)))
+    assert got == {i: [(j, round(s, 9)) for j, s in v] for i, v in brute_top_k(entries, 4).items() if v}
+
+
+def test_blocks_that_cannot_improve_a_match_are_not_searched(spark):
+    """Groups of four users with an item of their own, who all share one popular item besides."""
+    entries = [(user, item, w) for user in range(400) for item, w in ((0, 1.0), (user // 4 + 1, 4.0))]
+    df = spark.createDataFrame(entries, "id long, dim long, w double")
+    vectors = RC._unit_vectors(df, 8, 64).cache()
+    near = RC._likeliest(vectors)
+    found = RC._search(vectors, near, 1, 64, 8)
+    blocks = near.select("target").distinct().count()
+    # only a user parted from the rest of the group by the end of a block looks further
+    assert blocks > 40 and RC._promising(vectors, near, found, 1).count() < 0.03 * 400 * blocks
+
+
 def test_user_knn_needs_two_users(spark):
     one = spark.createDataFrame([(1, 10, 4.0), (1, 11, 3.0)], "user_id long, item_id long, rating double")
     assert RC.user_knn_recommend(one).count() == 0
