@@ -151,3 +151,28 @@ def test_returns_distribution_bins(spark):
     assert bins[20] == 1 and bins[1] == 2 and bins[11] == 1
     r = out[0]
     assert r.n == 4
+
+
+def test_calendar_periods(spark):
+    """An empty month between two with readings, a leap day, and a step of the caller's own."""
+    at = dt.datetime
+    rows = [("a", at(2024, 1, 30, 5), 10.0), ("a", at(2024, 1, 31, 23, 59, 59), 20.0), ("a", at(2024, 3, 2), 7.0), ("b", at(2024, 2, 29, 10), 1.0)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, value double")
+    steps = {**S.CALENDAR_STEPS, "year_end": S.CalendarStep("year", months=12)}
+    found = {}
+    for r in S.calendar_series(df, ["k"], steps).orderBy("ts").collect():
+        found.setdefault((r.k, r.frequency), []).append(tuple(r)[2:])
+    assert found["a", "month_end"] == [(at(2024, 1, 31), 2, 15.0, 15.0, 20.0), (at(2024, 2, 29), 0, None, 15.0, 20.0), (at(2024, 3, 31), 1, 7.0, 7.0, 7.0)]
+    assert [r[0] for r in found["a", "week"]] == [at(2024, 2, 4) + dt.timedelta(days=7 * i) for i in range(5)]
+    assert found["b", "quarter_end"] == [(at(2024, 3, 31), 1, 1.0, 1.0, 1.0)] and found["b", "hour"][0][0] == at(2024, 2, 29, 10)
+    assert found["a", "year_end"] == [(at(2024, 12, 31), 3, 37 / 3, 37 / 3, 7.0)]
+    assert len(found["a", "hour"]) == 764 and sum(r[1] for r in found["a", "hour"]) == 3
+
+
+def test_exact_grid_keeps_the_time_of_day(spark):
+    at = dt.datetime
+    rows = [("a", at(2024, 1, 31, 9), 1.0), ("a", at(2024, 2, 29, 9), 2.0), ("a", at(2024, 3, 30, 9), 3.0), ("a", at(2024, 3, 31, 9), 4.0)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, y double")
+    assert [(r.ts, r.y) for r in S.exact_grid(df, ["k"], "1 month").orderBy("ts").collect()] == [rows[0][1:], rows[1][1:], rows[3][1:]]
+    with pytest.raises(Exception, match="time given twice"):
+        S.exact_grid(df.union(df.limit(1)), ["k"], "1 day").collect()

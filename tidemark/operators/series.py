@@ -8,9 +8,10 @@ decade) however many raw rows fed it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,6 +69,84 @@ def on_grid(daily: DataFrame, keys: Sequence[str], step: int | str = 1) -> DataF
     return daily.withColumn("__day", F.datediff("ds", first)).where(F.col("__day") % step == 0).drop("__day")
 
 
+@dataclass(frozen=True)
+class CalendarStep:
+    """Periods of the calendar: the ``unit`` they start with, their length, and whether their last day names them."""
+
+    unit: str
+    months: int = 0
+    days: int = 0
+    hours: int = 0
+    named_by_end: bool = True
+
+
+#: Steps other than a number of days. Others can be given to ``calendar_series``.
+CALENDAR_STEPS = {
+    "hour": CalendarStep("hour", hours=1, named_by_end=False),
+    "week": CalendarStep("week", days=7),
+    "month_end": CalendarStep("month", months=1),
+    "quarter_end": CalendarStep("quarter", months=3),
+}
+
+
+def _period_start(time: Column, unit: str) -> Column:
+    """Start of the hour, day, week (Monday), month, quarter or year that ``time`` lies in, without any time zone."""
+    day = F.to_date(time) if unit in ("hour", "day") else F.trunc(F.to_date(time), unit)
+    hours = F.make_dt_interval(F.lit(0), F.hour(time)) if unit == "hour" else F.make_dt_interval(F.lit(0))
+    return day.cast("timestamp_ntz") + hours
+
+
+def calendar_series(
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Mapping[str, CalendarStep] = CALENDAR_STEPS,
+    time: str = "ts",
+    value: str = "value",
+    tiebreak: Sequence[str] = (),
+) -> DataFrame:
+    """Readings summed up by calendar period, for every step of ``steps`` at once.
+
+    Columns: keys, ``frequency`` (the step's name), ``ts`` (the period's start, or its last day), ``n``
+    readings, their ``mean``, ``y`` (the mean carried forward) and ``last`` (value of the latest reading
+    so far; of readings at one time the greatest by ``tiebreak``). Each key has all periods from its
+    first to its last reading. Readings are reduced to one row per key and period before any shuffle.
+    """
+    keys = [*keys, "frequency"]
+    periods = F.array(*[F.struct(F.lit(name).alias("frequency"), _period_start(F.col(time), step.unit).alias("start")) for name, step in steps.items()])
+    placed = rows.select(*keys[:-1], F.struct(time, *tiebreak).alias("at"), F.col(value).alias("v"), F.explode(periods).alias("period"))
+    found = placed.groupBy(*keys[:-1], "period.frequency", "period.start").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.max_by("v", "at").alias("last")
+    )
+    length, to_name = F.make_interval(), F.make_interval()
+    for name, step in steps.items():
+        months, days, hours = F.lit(step.months), F.lit(step.days), F.lit(step.hours)
+        length = F.when(F.col("frequency") == name, F.make_interval(months=months, days=days, hours=hours)).otherwise(length)
+        if step.named_by_end:
+            to_name = F.when(F.col("frequency") == name, F.make_interval(months=months, days=days - 1, hours=hours)).otherwise(to_name)
+    # every period with readings brings the empty ones up to the next
+    following = F.lead("start").over(Window.partitionBy(*keys).orderBy("start"))
+    spread = found.withColumn("following", following).withColumn("ts", F.explode(F.sequence("start", F.coalesce("following", "start"), length)))
+    spread = spread.where(F.col("following").isNull() | (F.col("ts") < F.col("following")))
+    own = F.col("ts") == F.col("start")
+    grid = spread.select(*keys, "ts", F.when(own, F.col("n")).otherwise(0).alias("n"), F.when(own, F.col("mean")).alias("mean"), "last")
+    return forward_fill(grid, keys, "mean", "y", order="ts").select(*keys, (F.col("ts") + to_name).alias("ts"), "n", "mean", "y", "last")
+
+
+def exact_grid(df: DataFrame, keys: Sequence[str], step: str, time: str = "ts", value: str = "y") -> DataFrame:
+    """Values that lie exactly on a grid from each key's first time to its last; no aggregation, no filling.
+
+    ``step`` is an interval such as ``1 hour`` or ``1 month``, counted from the first time, whose time of day
+    the grid keeps. Values beside the grid are left out. A time given twice is an error.
+    """
+    keys = list(keys)
+    times = df.groupBy(*keys).agg(F.min(time).alias("lo"), F.max(time).alias("hi"))
+    grid = times.select(*keys, F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step}"))).alias(time))
+    once = df.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("times"), F.first(value).alias(value))
+    twice = F.raise_error(F.concat(F.lit("time given twice: "), F.col(time).cast("string")))
+    once = once.select(*keys, time, F.when(F.col("times") > 1, twice.cast(df.schema[value].dataType)).otherwise(F.col(value)).alias(value))
+    return grid.join(once, [*keys, time], "left")
+
+
 def forward_fill(
     df: DataFrame,
     keys: Sequence[str],

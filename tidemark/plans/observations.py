@@ -61,6 +61,11 @@ def filled_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.filled_daily_series(daily_means(spark, tables_dir), KEYS)
 
 
+def series_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of every series by hour, week, month and quarter, on grids without gaps."""
+    return S.calendar_series(parse_observations(spark, tables_dir), KEYS, tiebreak=["line_no", "obs_id"])
+
+
 def observation_features_minimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete training rows with lag 1, lag 7 and the mean of the previous 7 days."""
     feats = FE.add_features(filled_daily_series(spark, tables_dir).drop("filled"), KEYS, "minimal")

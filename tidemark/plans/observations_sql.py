@@ -87,6 +87,27 @@ DAILY_MEANS_SQL = "WITH " + DAILY_MEANS_CTE + "\nSELECT series_id, ds, n, mean F
 
 FILLED_DAILY_SERIES_SQL = "WITH " + DAILY_MEANS_CTE + "\nSELECT series_id, ds, y, filled FROM filled"
 
+SERIES_BY_FREQUENCY_SQL = "WITH " + TYPED_READINGS_CTE + r""",
+steps(frequency, unit, length, to_name) AS (
+  VALUES ('hour', 'hour', INTERVAL 1 HOUR, INTERVAL 0 DAY), ('week', 'week', INTERVAL 7 DAY, INTERVAL 6 DAY),
+         ('month_end', 'month', INTERVAL 1 MONTH, INTERVAL 1 MONTH), ('quarter_end', 'quarter', INTERVAL 3 MONTH, INTERVAL 3 MONTH)
+),
+placed AS (SELECT series_id, frequency, date_trunc(unit, ts) AS start, t.* EXCLUDE (series_id) FROM typed t, steps),
+found AS (
+  SELECT series_id, frequency, start, count(*) AS n, avg(value) AS mean,
+         arg_max(value, {'t': ts, 'line': line_no, 'id': obs_id}) AS latest
+  FROM placed GROUP BY ALL
+),
+grid AS (
+  SELECT series_id, frequency, unnest(generate_series(lo, hi, length)) AS start, length, to_name
+  FROM (SELECT series_id, frequency, min(start) AS lo, max(start) AS hi FROM found GROUP BY ALL) JOIN steps USING (frequency)
+)
+SELECT series_id, frequency,
+  start + to_name - CASE WHEN frequency IN ('month_end', 'quarter_end') THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS ts,
+  coalesce(n, 0) AS n, mean, last_value(mean IGNORE NULLS) OVER w AS y, last_value(latest IGNORE NULLS) OVER w AS last
+FROM grid LEFT JOIN found USING (series_id, frequency, start)
+WINDOW w AS (PARTITION BY series_id, frequency ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 OBSERVATION_FEATURES_MINIMAL_SQL = "WITH " + DAILY_MEANS_CTE + r"""
 SELECT * FROM (
   SELECT series_id, ds, y,
