@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tests.llm.conftest import words
 from tidemark.llm.near_texts import Similarity, near_texts
 from tidemark.llm.repeated_lines import remove_repeats
 from tidemark.llm.repeated_strings import remove_repeated_strings
@@ -60,9 +61,9 @@ def test_repeated_lines_stay_once_with_their_offsets(spark, documents, empty):
     docs = spark.createDataFrame(
         [(3, f"First words of three. {line}\nA short one."), (1, f"{line}\nA short one."), (2, f"x\n{line.upper()}\n{line}"), (4, None), (5, "")], "doc_id long, text string"
     )
-    rows = {r.doc_id: (r.text, [tuple(s) for s in r.removed_spans]) for r in remove_repeats(docs).collect()}
+    rows = {r.doc_id: (r.text, [tuple(s) for s in r.removed_spans]) for r in remove_repeats(docs, min_run=6).collect()}
     assert rows[1] == (f"{line}\nA short one.", [])
-    assert rows[2] == ("x\n", [(2, 3 + len(line)), (3 + len(line), 3 + 2 * len(line))])
+    assert rows[2] == ("x\n", [(2, 3 + 2 * len(line))])
     assert rows[3] == ("First words of three. ", [(22, 35 + len(line))])
     assert rows[4] == (None, []) and rows[5] == ("", [])
     cleaned = remove_repeats(documents)
@@ -77,7 +78,7 @@ def test_repeated_passages_of_short_units_go_whole(spark):
     chinese, thai = "今天的天气非常好我们去公园散步。", "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะ"
     chant = "la\n" * 6
     texts = [short + mixed, f"New.\n{short}Other.", f"Begin here. {mixed}", "We came.\nYes.", f"甲。{chinese}乙。", f"丙。{chinese}丁。", f"ก {thai} ข", f"ค {thai} ง", chant + "la\nla\n", chant * 2]
-    rows = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    rows = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), min_run=6).collect()}
     assert rows == dict(enumerate([texts[0], "New.\nOther.", "Begin here. ", texts[3], texts[4], "丙。丁。", texts[6], "ค ง", texts[8], ""]))
 
 
@@ -97,4 +98,15 @@ def test_every_unit_of_a_long_enough_repeated_passage_goes(spark):
                         gone.update(range(a, b))
         expected[i] = "".join(f"{line}\n" for k, line in enumerate(text) if k not in gone)
     docs = spark.createDataFrame([(i, "".join(f"{line}\n" for line in text)) for i, text in enumerate(texts)], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in remove_repeats(docs).collect()} == expected
+    assert {r.doc_id: r.text for r in remove_repeats(docs, min_run=6).collect()} == expected
+
+
+def test_only_long_runs_of_repeats_go(spark):
+    """A shared sentence stays; a shared passage of several sentences goes, also in a script without spaces."""
+    rng = random.Random(9)
+    sentences = [" ".join(words(rng, 12)).capitalize() + ". " for _ in range(8)]
+    passage, han = "".join(sentences[:5]), "这是一个为测试而编造的句子而且它很长。" * 7
+    texts = [passage + sentences[5] + han, "Own words here. " + sentences[5] + "More of them.", "Before it. " + passage + "After it.", han + "End.", "", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
+    assert rows == {0: passage + sentences[5] + han[: len(han) // 7], 1: texts[1], 2: "Before it. After it.", 3: "End.", 4: "", 5: None}

@@ -1,4 +1,4 @@
-"""Remove sentences and lines that an earlier document, or an earlier place, already has.
+"""Remove runs of sentences and lines that an earlier document, or an earlier place, already has.
 
 Texts are cut into units at line ends and at sentence ends. Neighbouring units that are long enough
 together form passages, of which the shortest are hashed; a long unit is a passage of its own. The
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_package
@@ -91,7 +91,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 6) -> DataFrame:
     smaller ``doc_id`` or wholly further ahead in the same one. Shorter passages are common phrases
     and never count. In scripts without spaces, letters are counted instead of words (two Chinese or
     Japanese, four Thai, Lao, Burmese or Khmer ones for a word). Documents without repeated units
-    have no row. Passages that overlap make one span.
+    have no row. Passages that overlap or follow each other directly make one span.
 
     Texts are hashed twice, since a stored table of all passages would be as large as the texts.
     """
@@ -103,21 +103,31 @@ def repeated_spans(docs: DataFrame, min_words: int = 6) -> DataFrame:
     later = passages.join(repeated, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.end")))
     along = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opened = later.select("doc_id", "start", "end", F.when(F.col("start") < reached, 0).otherwise(1).alias("opens"))
+    opened = later.select("doc_id", "start", "end", F.when(F.col("start") <= reached, 0).otherwise(1).alias("opens"))
     numbered = opened.withColumn("span", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
     spans = numbered.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 6) -> DataFrame:
-    """``docs`` with its columns, ``text`` without the repeated units, and ``removed_spans``.
+def _words_in(text: Column) -> Column:
+    """Length of a text in words, as ``_length`` counts them."""
+    spaced = F.regexp_count(text, F.lit(rf"[^\s{_TWO_A_WORD}{_FOUR_A_WORD}]+"))
+    return spaced + F.regexp_count(text, F.lit(f"[{_TWO_A_WORD}]")) / 2 + F.regexp_count(text, F.lit(f"[{_FOUR_A_WORD}]")) / 4
 
-    Spans are offsets in the text as it was; what stays is joined in order. Texts without repeats,
+
+def remove_repeats(docs: DataFrame, min_words: int = 6, min_run: int = 50) -> DataFrame:
+    """``docs`` with its columns, ``text`` without long repeated runs, and ``removed_spans``.
+
+    Repeated passages (see ``repeated_spans``) go only where they add up to an unbroken run of ``min_run``
+    words or more. The larger a corpus, the more ordinary sentences stand in it twice by chance; they
+    stay. Spans are offsets in the text as it was; what stays is joined in order. Texts without repeats,
     null and empty texts stay as they are, with no spans. Rows that share an id are treated as one
     document; a row without an id stays whole. A column named ``removed_spans`` is replaced.
     """
     spans = repeated_spans(docs, min_words).select(F.col("doc_id").alias("id"), "spans")
-    text, found = F.col("row.text"), F.col("spans")  # the row stays whole, so that no column names clash
+    text = F.col("row.text")  # the row stays whole, so that no column names clash
+    long_runs = F.filter("spans", lambda s: _words_in(F.substring(text, s["start"] + 1, s["end"] - s["start"])) >= min_run)
+    found = F.col("found")
     kept = F.transform(
         F.sequence(F.lit(0), F.size(found)),
         lambda i: F.struct(
@@ -126,6 +136,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 6) -> DataFrame:
     )
     shorter = F.array_join(F.transform(kept, lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])), "")
     joined = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("id"), "left")
+    joined = joined.select("row", F.when(F.size(long_runs) > 0, long_runs).alias("found"))
     columns = {c: F.col("row")[c] for c in docs.columns}
     columns["text"] = F.when(found.isNull(), text).otherwise(shorter)
     columns["removed_spans"] = F.coalesce(found, F.array().cast("array<struct<start:int,end:int>>"))
