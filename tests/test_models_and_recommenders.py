@@ -15,12 +15,23 @@ from tidemark.operators import forecast as FC
 from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
 from tidemark.operators.common import ordinal_within
-from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, TreeParams, fit_ensemble
+from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, TreeParams, _edges, fit_ensemble
 from tidemark.sources import quotes as Q
 
 D0 = dt.date(2020, 1, 1)
 
 
+def test_boosting_can_split_at_every_gap_of_few_values():
+    for n in (2, 3, 40, 65, 200):
+        values = np.sort(np.random.default_rng(n).permutation(1000)[:n]).astype(float)
+        cuts = _edges(np.repeat(values, 3), 64)
+        gaps = np.searchsorted(values, cuts)
+        assert np.array_equal(cuts, (values[gaps - 1] + values[gaps]) / 2)
+        assert len(set(gaps)) == len(cuts) == min(n - 1, 64) and gaps[0] == 1 and gaps[-1] == n - 1
+        assert np.diff(gaps).max(initial=1) <= -(-n // 63)
+    assert _edges(np.array([5.0, 5.0, np.nan]), 64).size == 0
+
+
 def test_boosting_beats_the_mean_on_a_learnable_signal():
     rng = np.random.default_rng(1)
     X = rng.uniform(-3, 3, size=(600, 3))
@@ -164,7 +175,8 @@ def test_blocks_that_cannot_improve_a_match_are_not_searched(spark):
     """Groups of four users with an item of their own, who all share one popular item besides."""
     entries = [(user, item, w) for user in range(400) for item, w in ((0, 1.0), (user // 4 + 1, 4.0))]
     df = spark.createDataFrame(entries, "id long, dim long, w double")
-    vectors = RC._unit_vectors(df, 8, 64).cache()
+    directions = RC._directions(df)
+    vectors = RC._blocked(directions, directions.select("id", "n", "lead").distinct(), 8, 64).cache()
     near = RC._likeliest(vectors)
     found = RC._search(vectors, near, 1, 64, 8)
     blocks = near.select("target").distinct().count()
