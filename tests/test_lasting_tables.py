@@ -13,7 +13,7 @@ from tidemark.operators import profiling as PR
 from tidemark.plans import observations as obs
 from tidemark.plans import quotes as qt
 from tidemark.sources import csv_folder as CF
-from tidemark.sources.versions import current_version, write_version
+from tidemark.sources.merging import only_writer
 from tidemark.streaming.quotes_landing import QUOTES_SCHEMA
 
 DAY = dt.date(2024, 1, 2)
@@ -35,15 +35,24 @@ def test_quotes_merge_into_one_lasting_table(spark, tmp_path):
     assert shown(qt.merge_into_quotes(first, table)) == merged  # nor does an older landing
 
 
-def test_versions_skip_unfinished_writes(spark, tmp_path):
-    table = str(tmp_path / "numbers")
-    assert current_version(spark, table) == (-1, None)
-    write_version(spark.range(3), table, 0)
-    write_version(spark.range(5), table, 12)
-    (tmp_path / "numbers" / "v-000000013-broken").mkdir()
-    number, rows = current_version(spark, table)
-    assert (number, rows.count()) == (12, 5)
-    assert current_version(spark, table, before=12)[1].count() == 3
+def test_a_merge_replaces_only_the_months_it_has_quotes_of(spark, tmp_path):
+    table = tmp_path / "current"
+    other = (*quote(3.0, 1)[:2], dt.date(2024, 2, 5), *quote(3.0, 1)[3:])
+    qt.merge_into_quotes(spark.createDataFrame([quote(1.0, 1), other], QUOTES_SCHEMA), str(table))
+    before = {month: sorted(f.name for f in (table / month).iterdir()) for month in ("month=2024-01", "month=2024-02")}
+    merged = qt.merge_into_quotes(spark.createDataFrame([quote(2.0, 2)], QUOTES_SCHEMA), str(table))
+    assert sorted((r.trade_date.month, r.close) for r in merged.collect()) == [(1, 2.0), (2, 3.0)]
+    after = {month: sorted(f.name for f in (table / month).iterdir()) for month in before}
+    assert after["month=2024-02"] == before["month=2024-02"] and after["month=2024-01"] != before["month=2024-01"]
+
+
+def test_two_writers_at_once_are_an_error(spark, tmp_path):
+    table = str(tmp_path / "t")
+    with only_writer(spark, table, owner="a stream"):
+        with pytest.raises(RuntimeError, match="another job is writing"), only_writer(spark, table):
+            pass
+    with only_writer(spark, table):
+        pass
 
 
 def test_series_size_uses_the_first_of_two_date_columns(spark):

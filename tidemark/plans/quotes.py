@@ -18,7 +18,6 @@ from tidemark.operators import yoy as Y
 from tidemark.session import output_root
 from tidemark.sources import quotes as Q
 from tidemark.sources.tables import read_table
-from tidemark.sources.versions import current_version, write_version
 
 KEYS = ["symbol"]
 
@@ -169,8 +168,8 @@ def yearly_close_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_into_quotes(quotes: DataFrame, table: str) -> DataFrame:
     """Merge landed quotes into the lasting table in the folder ``table``; merging rows again changes nothing."""
-    number, state = current_version(quotes.sparkSession, table)
-    return Q.current_quotes(write_version(Q.merge_quote_state(state, quotes), table, number + 1))
+    Q.merge_into_table(quotes, table)
+    return Q.stored_quotes(quotes.sparkSession, table)
 
 
 def quotes_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.common import first_by_order
+from tidemark.sources.merging import merge_partitions, read_partitioned
 
 # Sources in order of preference.
 SOURCE_ORDER = ["primary", "mirror", "archive"]
@@ -116,6 +117,23 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
+STATE_SCHEMA = (
+    "ticker string, source string, trade_date date, row struct<open: double, high: double, low: double, "
+    "close: double, adj_close: double, volume: bigint, ingested_at: timestamp_ntz>, landings array<timestamp_ntz>"
+)
+
+
+def merge_into_table(batch: DataFrame, table: str, owner: str | None = None) -> None:
+    """Merge landed quotes into the lasting state in the folder ``table``, which is partitioned by month of trade."""
+    month = F.date_format("trade_date", "yyyy-MM").alias("month")
+    merge_partitions(batch_state(batch).select("*", month), table, "month", lambda states: merge_states(states).select("*", month), owner)
+
+
+def stored_quotes(spark: SparkSession, table: str) -> DataFrame:
+    """The current-quotes table as the last merge left it; empty before the first."""
+    return current_quotes(read_partitioned(spark, table, STATE_SCHEMA, "month"))
+
+
 def current_quotes(state: DataFrame) -> DataFrame:
     """The current-quotes table: the latest row per key and its number of revisions."""
     return state.select(

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.merging import only_writer, read_partitioned, replace_partitions
 from tidemark.sources.observations import classify_readings, quarantined_readings, typed_readings
-from tidemark.sources.versions import current_version, write_version
 from tidemark.streaming.common import batch_partition_writer, committed, run_available
 
 OBSERVATIONS_SCHEMA = (
@@ -70,32 +70,32 @@ def quarantine_table(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return committed(spark, quarantine_dir, QUARANTINE_SCHEMA).drop("batch_id")
 
 
-SEEN_SCHEMA = "obs_id bigint"
-DAILY_SCHEMA = "series_id string, ds date, n bigint, total double"
+READINGS_SCHEMA = "obs_id bigint, series_id string, ts timestamp_ntz, value double, month string"
+DAILY_SCHEMA = "series_id string, ds date, n bigint, mean double"
 
 
 def run_daily_means(
-    spark: SparkSession, landing_dir: str, seen_dir: str, daily_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, readings_dir: str, daily_dir: str, checkpoint_dir: str,
     files_per_batch: int = 1,
 ) -> None:
-    """Maintain per-series daily sums and counts from streamed readings, each id once.
+    """Maintain per-series daily means from streamed readings, each id once.
 
-    Late readings add to their own day. A batch builds on the table that the batches before it left,
-    so a batch that runs again counts once.
+    Every batch keeps its readings by month, then computes the months it has readings of anew from
+    all readings kept there. So late readings count on their own day, and a batch that runs again
+    changes nothing.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_readings(spark, batch, batch_id, [(seen_dir, SEEN_SCHEMA)]).persist()
-        batch_partition_writer(fresh.select("obs_id"), seen_dir, batch_id)
-        parsed = typed_readings(fresh)
-        days = parsed.groupBy("series_id", F.to_date("ts").alias("ds")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")
-        )
-        stored = current_version(spark, daily_dir, before=batch_id)[1]
-        if stored is not None:
-            days = days.unionByName(stored).groupBy("series_id", "ds").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        write_version(days, daily_dir, batch_id)
-        fresh.unpersist()
+        fresh = new_readings(spark, batch, batch_id, [(readings_dir, READINGS_SCHEMA)])
+        month = F.when(F.col("value").isNotNull(), F.date_format("ts", "yyyy-MM")).alias("month")  # null: not usable
+        kept = fresh.select("obs_id", "series_id", "ts", "value", month).persist()
+        batch_partition_writer(kept, readings_dir, batch_id, "month")
+        months = [r["month"] for r in kept.select("month").where("month IS NOT NULL").distinct().collect()]
+        kept.unpersist()
+        touched = committed(spark, readings_dir, READINGS_SCHEMA, before=batch_id + 1).where(F.col("month").isin(months))
+        days = touched.groupBy("month", "series_id", F.to_date("ts").alias("ds")).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+        with only_writer(spark, daily_dir, owner=checkpoint_dir):
+            replace_partitions(days, daily_dir, "month")
 
     stream = observation_stream(spark, landing_dir, files_per_batch)
     run_available(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir))
@@ -103,6 +103,4 @@ def run_daily_means(
 
 def daily_means_table(spark: SparkSession, daily_dir: str) -> DataFrame:
     """Per series and day with readings: distinct readings and their mean value."""
-    days = current_version(spark, daily_dir)[1]
-    days = spark.createDataFrame([], DAILY_SCHEMA) if days is None else days
-    return days.select("series_id", "ds", "n", (F.col("total") / F.col("n")).alias("mean"))
+    return read_partitioned(spark, daily_dir, DAILY_SCHEMA, "month").drop("month")
