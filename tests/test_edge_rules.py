@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import parse_time_text
 from tidemark.operators.explore import autocorrelation
 from tidemark.operators.year_edits import apply_edits
-from tidemark.operators.ratings import ratings_sparsity
-from tidemark.plans.quotes import daily_close_features_full, quote_backtest_last_value
+from tidemark.operators.ratings import ratings_counts, ratings_sparsity
+from tidemark.plans.quotes import daily_close_features_full, daily_closes, quote_backtest_last_value
 from tidemark.session import checkpoint_root
 from tidemark.sources.quotes import preferred_source
 
@@ -34,6 +34,29 @@ def test_chosen_source_keeps_rows_of_every_spelling(spark):
     assert sorted((r.ticker, r.source) for r in found) == [("ABC", "mirror"), ("Abc", "mirror")]
 
 
+def test_close_series_follow_the_serving_source(spark):
+    """A better source without an accepted spelling, a close taken back, and a tie between spellings."""
+    day, at = dt.date(2024, 1, 2), lambda hour: dt.datetime(2024, 1, 3, hour)
+    rows = [
+        ("Abc", "primary", day, 9.0, 9.0, at(1)),  # primary has no accepted spelling: mirror serves
+        ("abc", "mirror", day, 1.0, 2.0, at(1)), ("ABC", "mirror", day, 3.0, 4.0, at(1)),  # a tie: ABC comes first
+        ("xyz", "mirror", day, 5.0, 6.0, at(1)), ("xyz", "mirror", day, None, 7.0, at(2)),  # it had a close once
+        ("New", "mirror", day, 1.0, 1.0, at(1)),  # served by no source
+        ("old", "mirror", day, None, 8.0, at(1)),
+    ]
+    schema = "ticker string, source string, trade_date date, close double, adj_close double, ingested_at timestamp_ntz"
+    found = {r.symbol: r.y for r in daily_closes(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {"ABC": 3.0, "XYZ": None, "OLD": 8.0}
+
+
+def test_ratings_counts_with_nulls(spark):
+    rows = [(1, 1), (1, 1), (1, 2), (2, None), (None, 3), (None, None)]
+    table = spark.createDataFrame(rows, "user_id long, item_id long")
+    assert tuple(ratings_counts(table).first()) == (6, 2, 3, 2)
+    assert tuple(ratings_counts(table.limit(0)).first()) == (0, 0, 0, 0)
+    assert "Expand" not in ratings_counts(table)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_edit_ids_stay_exact(spark):
     initial = spark.createDataFrame([(1, 2019, 5.0, 1), (1, 2018, 4.0, 1)], "upload_id long, year int, value double, count long")
     big = 2**60 + 1

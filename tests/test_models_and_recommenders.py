@@ -15,7 +15,7 @@ from tidemark.operators import forecast as FC
 from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
 from tidemark.operators.common import ordinal_within
-from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, TreeParams, _edges, fit_ensemble
+from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, Ensemble, TreeParams, _edges, fit_ensemble
 from tidemark.sources import quotes as Q
 
 D0 = dt.date(2020, 1, 1)
@@ -71,6 +71,30 @@ def test_early_stopping_keeps_the_best_round():
     assert len(ens.trees) == ens.best_rounds
 
 
+def test_trees_of_spark_ml_predict_the_same_as_arrays(spark, tmp_path):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rng = np.random.default_rng(3)
+    rows = [(float(a), float(b), float(a * b + (a > 3))) for a, b in rng.integers(0, 9, (300, 2))]  # many values equal to thresholds
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(rows, "a double, b double, y double"))
+    model = GBTRegressor(labelCol="y", maxIter=5, maxDepth=3, seed=1).fit(df)
+    model.write().save(str(tmp_path / "m"))
+    arrays = M.saved_spark_trees(spark, str(tmp_path / "m"), model.treeWeights)
+    np.testing.assert_allclose(arrays.predict(np.array(rows)[:, :2]), [r.prediction for r in model.transform(df).collect()])
+
+
+def test_pooled_forecast_continues_each_history(spark):
+    """With one tree that repeats the value of a week ago, seven days repeat for ever; short histories count as 0."""
+    week = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
+    at = np.arange(1.5, 7.5)
+    trees = [(np.array([1, -1, -1], np.int32), np.array([t, 0, 0]), np.array([1, -1, -1], np.int32), np.array([2, -1, -1], np.int32), np.array([0, 0, 1.0])) for t in at]
+    state = spark.createDataFrame([("a", D0, week), ("b", D0, [5.0])], "k string, last_ds date, history array<double>")
+    found = M.forecast_pooled(state, Ensemble(1.0, 1.0, trees, 6), ["k"], "minimal", 14).orderBy("k", "step").collect()
+    assert [r.forecast for r in found if r.k == "a"] == week * 2
+    assert [r.forecast for r in found if r.k == "b"][:7] == [1.0] * 6 + [5.0] and found[0].ds == D0 + dt.timedelta(days=1)
+
+
 def series_rows(spark, n_keys=3, n=120):
     rows = []
     for k in range(n_keys):

@@ -3,6 +3,8 @@ moves a whole keyed table into one partition, and pruned scans."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tidemark.plans import folders as fo
@@ -68,6 +70,19 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(trade_date), GreaterThanOrEqual(trade_date" in plan
 
 
+@pytest.mark.parametrize("symbol", ["Abc.US", "averylongsymbolname"])
+def test_listed_symbols_reach_the_scan(spark, tmp_path, symbol):
+    day, at = dt.date(2020, 1, 2), dt.datetime(2020, 1, 3)
+    names = [f(symbol.removesuffix(".US")) + end for f in (str.upper, str.lower, str.title) for end in ("", ".us", ".Us")]
+    rows = [(name, "mirror", day, at) for name in [*names, "ABCD", "a", "AB", "zz"]]
+    spark.createDataFrame(rows, "ticker string, source string, trade_date date, ingested_at timestamp_ntz").write.parquet(f"{tmp_path}/quotes.parquet")
+    found = qt.load_quotes(spark, str(tmp_path), [symbol])
+    assert sorted(r.ticker for r in found.collect()) == sorted(names)
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")  # shows all filters
+    filters = next(line for line in found._jdf.queryExecution().explainString(formatted).splitlines() if "PushedFilters" in line)
+    assert "In(ticker" in filters or "GreaterThanOrEqual(ticker" in filters
+
+
 def test_window_check_sees_unpartitioned_windows(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

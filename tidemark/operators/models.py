@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.operators.features import FeatureSpec, spec_of
@@ -150,7 +150,11 @@ def features_from_history(history: list, spec: FeatureSpec) -> list[float]:
 
 def feature_matrix(values: np.ndarray, spec: FeatureSpec) -> np.ndarray:
     """The preset's features, in column order, of every day that has a full history before it in ``values``."""
-    past = np.lib.stride_tricks.sliding_window_view(values[:-1], spec.history_needed)
+    return feature_matrix_of_windows(np.lib.stride_tricks.sliding_window_view(values[:-1], spec.history_needed), spec)
+
+
+def feature_matrix_of_windows(past: np.ndarray, spec: FeatureSpec) -> np.ndarray:
+    """The preset's features of the day after each row of ``past``; missing values give missing features."""
     means = [past[:, -w:].mean(axis=1) for w in spec.mean_windows]
     return np.stack([*(past[:, -k] for k in spec.lags), *means, *(past[:, -w:].std(axis=1, ddof=1) for w in spec.std_windows)], axis=1)
 
@@ -192,6 +196,45 @@ def forecast_with_models(
     return spread_keys(state, keys).groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(run, schema)
 
 
+def saved_spark_trees(spark: SparkSession, folder: str, weights: Sequence[float]) -> Ensemble:
+    """The boosted trees of a Spark ML model saved in ``folder`` as flat arrays."""
+    nodes = spark.read.parquet(folder + "/data").select("treeID", "nodeData.*").toPandas()
+    trees = []
+    for (_, own), weight in zip(nodes.sort_values(["treeID", "id"]).groupby("treeID"), weights):
+        splits = own["split"].tolist()
+        limit = [s["leftCategoriesOrThreshold"][0] if len(s["leftCategoriesOrThreshold"]) else 0.0 for s in splits]
+        trees.append((
+            np.array([s["featureIndex"] for s in splits], dtype=np.int32),
+            np.nextafter(limit, np.inf),  # Spark sends values equal to the threshold left, these trees right
+            own["leftChild"].to_numpy(np.int32), own["rightChild"].to_numpy(np.int32), own["prediction"].to_numpy() * weight,
+        ))
+    return Ensemble(0.0, 1.0, trees, len(trees))
+
+
+def forecast_pooled(state: DataFrame, model: Ensemble, keys: Sequence[str], preset: str | FeatureSpec, horizon: int = 30) -> DataFrame:
+    """Recursive forecast of many keys by one model, from ``history_state`` rows: keys, ds, step, forecast.
+
+    Each task advances all its keys together, one day at a time. A missing feature counts as 0.
+    """
+    ship_package(state.sparkSession)
+    keys, spec = list(keys), spec_of(preset)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            values = np.full((len(rows), spec.history_needed + horizon), np.nan)
+            for i, history in enumerate(rows["history"]):
+                known = np.array(history, dtype=float)[-spec.history_needed :]
+                values[i, spec.history_needed - len(known) : spec.history_needed] = known
+            for day in range(spec.history_needed, values.shape[1]):
+                past = values[:, day - spec.history_needed : day]
+                values[:, day] = model.predict(np.nan_to_num(feature_matrix_of_windows(past, spec)))
+            for step in range(1, horizon + 1):
+                days = [d + _dt.timedelta(days=step) for d in rows["last_ds"]]
+                yield rows[keys].assign(ds=days, step=step, forecast=values[:, spec.history_needed + step - 1])
+
+    return state.select(*keys, "last_ds", "history").mapInPandas(run, f"{_key_schema(state, keys)}, ds date, step int, forecast double")
+
+
 # Additive model: piecewise-linear trend plus weekly and yearly Fourier terms.
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8

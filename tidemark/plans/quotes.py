@@ -3,6 +3,7 @@ features, splits and exploratory statistics."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 from collections.abc import Sequence
@@ -42,25 +43,30 @@ def load_quotes(
 
 
 def daily_closes(quotes: DataFrame) -> DataFrame:
-    """One close per symbol and traded day (symbol, ds, y) from the preferred source's latest landings.
+    """One close per symbol and traded day (symbol, ds, y) from the source that serves the symbol first.
 
-    y is the close, or the adjusted close for a symbol whose chosen source has no close at all.
+    The choice is that of ``preferred_source`` with accepted spellings. Each day has its latest landing, ties
+    going to the ticker first by name. y is the close, or the adjusted close if no row of the chosen
+    source has a close.
 
-    Raw rows are first reduced to the latest landing per symbol, source and day (a partial
-    aggregation, safe for a symbol holding many rows); the source choice and the close check
-    are then windows over that small table, which stays partitioned by symbol.
+    Raw rows are first reduced to one per symbol, source and day (a partial aggregation, safe for a
+    symbol holding many rows); the choices are then windows over that small table, which stays
+    partitioned by symbol.
     """
     q = Q.with_symbol(quotes).withColumn("__rank", Q.source_rank(F.col("source"))).where(F.col("__rank").isNotNull())
+    age = F.lit(dt.datetime(2200, 1, 1)).cast("timestamp_ntz") - F.col("ingested_at")
     per_day = q.groupBy("symbol", "__rank", "trade_date").agg(
-        F.max_by(F.struct("close", "adj_close"), "ingested_at").alias("__r")
+        F.min_by(F.struct("close", "adj_close"), F.struct(age, "ticker")).alias("__r"),
+        F.count("close").alias("__closes"),
+        F.max(Q.accepted_spelling(F.col("ticker"), F.col("symbol"), F.col("source"))).alias("__serves"),
     )
-    by_symbol = Window.partitionBy("symbol")
-    chosen = per_day.withColumn("__best", F.min("__rank").over(by_symbol)).where(F.col("__rank") == F.col("__best"))
-    chosen = chosen.withColumn("__has_close", F.max(F.col("__r.close").isNotNull().cast("int")).over(by_symbol) == 1)
+    by_symbol, by_source = Window.partitionBy("symbol"), Window.partitionBy("symbol", "__rank")
+    serving = per_day.withColumn("__serves", F.max("__serves").over(by_source)).withColumn("__closes", F.sum("__closes").over(by_source))
+    chosen = serving.withColumn("__best", F.min(F.when(F.col("__serves"), F.col("__rank"))).over(by_symbol)).where(F.col("__rank") == F.col("__best"))
     return chosen.select(
         "symbol",
         F.col("trade_date").alias("ds"),
-        F.when(F.col("__has_close"), F.col("__r.close")).otherwise(F.col("__r.adj_close")).alias("y"),
+        F.when(F.col("__closes") > 0, F.col("__r.close")).otherwise(F.col("__r.adj_close")).alias("y"),
     )
 
 

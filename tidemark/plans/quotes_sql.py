@@ -26,14 +26,17 @@ q AS (
     CASE source WHEN 'primary' THEN 0 WHEN 'mirror' THEN 1 WHEN 'archive' THEN 2 END AS rk
   FROM quotes
 ),
-best AS (SELECT symbol, min(rk) AS rk FROM q WHERE rk IS NOT NULL GROUP BY symbol),
+best AS (
+  SELECT symbol, min(rk) AS rk FROM q
+  WHERE ticker IN (symbol, lower(symbol)) OR (rk = 2 AND ticker = lower(symbol) || '.us') GROUP BY symbol
+),
 chosen AS (SELECT q.* FROM q JOIN best b ON q.symbol = b.symbol AND q.rk = b.rk),
 kept AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC) AS rn FROM chosen
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC, ticker) AS rn FROM chosen
   ) WHERE rn = 1
 ),
-has_close AS (SELECT symbol, count(close) > 0 AS hc FROM kept GROUP BY symbol),
+has_close AS (SELECT symbol, count(close) > 0 AS hc FROM chosen GROUP BY symbol),
 vals AS (
   SELECT k.symbol, k.trade_date AS ds, CASE WHEN h.hc THEN k.close ELSE k.adj_close END AS y
   FROM kept k JOIN has_close h USING (symbol)

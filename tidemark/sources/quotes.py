@@ -9,6 +9,7 @@ and day restates it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tidemark.sources.merging import merge_partitions, read_partitioned
 
 # Sources in order of preference.
 SOURCE_ORDER = ["primary", "mirror", "archive"]
+#: Spellings of tickers that a filter lists at most.
+MAX_SPELLINGS = 5000
 QUOTE_KEY = ["ticker", "source", "trade_date"]
 QUOTE_VALUES = ["open", "high", "low", "close", "adj_close", "volume", "ingested_at"]
 
@@ -68,6 +71,19 @@ def latest_landing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_by_order(rows, keys, [F.col("ingested_at").desc()])
 
 
+def spelled(ticker: Column, symbols: Sequence[str]) -> Column:
+    """Whether ``ticker`` can be a spelling of a symbol: a plain filter that Parquet files can answer by themselves.
+
+    It lists all ways to mix capitals, with and without '.us'. Long lists are replaced by the range of text
+    that holds them, capitals being smaller than small letters.
+    """
+    if sum(5 << sum(c.isalpha() for c in symbol) for symbol in symbols) > MAX_SPELLINGS:
+        return ticker.between(min(symbols), max(symbol.lower() + ".us" for symbol in symbols))
+    return ticker.isin([
+        "".join(letters) for symbol in symbols for ending in ("", ".US") for letters in product(*({c, c.lower()} for c in symbol + ending))
+    ])
+
+
 def load_quotes(
     quotes: DataFrame,
     symbols: Sequence[str] | None = None,
@@ -76,13 +92,14 @@ def load_quotes(
 ) -> DataFrame:
     """Stored rows of the listed symbols with start <= trade_date < end, plus ``symbol``.
 
-    The date range and symbol list are plain predicates, so they reach the Parquet scan.
+    The date range and the spellings of the symbols are plain predicates, so they reach the Parquet scan.
     Raises ``ValueError`` naming the symbols when nothing qualifies.
     """
     sel = quotes.where((F.col("trade_date") >= F.lit(start).cast("date")) & (F.col("trade_date") < F.lit(end).cast("date")))
     sel = with_symbol(sel)
     if symbols:
-        sel = sel.where(F.col("symbol").isin([s.upper().removesuffix(".US") for s in symbols]))
+        listed = [s.upper().removesuffix(".US") for s in symbols]
+        sel = sel.where(spelled(F.col("ticker"), listed) & F.col("symbol").isin(listed))
     if sel.isEmpty():
         raise ValueError(f"no quotes for symbols {list(symbols) if symbols else 'ALL'} in [{start}, {end})")
     return sel.select("symbol", *quotes.columns)
