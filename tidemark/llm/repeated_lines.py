@@ -115,7 +115,7 @@ def _words_in(text: Column) -> Column:
     return spaced + F.regexp_count(text, F.lit(f"[{_TWO_A_WORD}]")) / 2 + F.regexp_count(text, F.lit(f"[{_FOUR_A_WORD}]")) / 4
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 6, min_run: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 6, min_run: int = 30) -> DataFrame:
     """``docs`` with its columns, ``text`` without long repeated runs, and ``removed_spans``.
 
     Repeated passages (see ``repeated_spans``) go only where they add up to an unbroken run of ``min_run``
