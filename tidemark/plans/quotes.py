@@ -34,6 +34,11 @@ def quote_source_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("symbol", "source", "ticker", "trade_date", "close", "adj_close", "ingested_at")
 
 
+def quote_source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that only one of a symbol's sources has, and how far their closes differ."""
+    return Q.source_agreement(raw_quotes(spark, tables_dir))
+
+
 def load_quotes(
     spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None,
     start: str = "2019-01-01", end: str = "2021-01-01",

@@ -20,6 +20,34 @@ LOAD_QUOTES_SQL = r"""
 SELECT upper(regexp_replace(ticker, '\.[uU][sS]$', '')) AS symbol, *
 FROM quotes WHERE trade_date >= DATE '2019-01-01' AND trade_date < DATE '2021-01-01'"""
 
+QUOTE_SOURCE_AGREEMENT_SQL = r"""
+WITH ranked AS (
+  SELECT upper(regexp_replace(ticker, '\.[uU][sS]$', '')) AS symbol, source, trade_date, close,
+    CASE source WHEN 'primary' THEN 0 WHEN 'mirror' THEN 1 WHEN 'archive' THEN 2 END AS rk,
+    row_number() OVER (PARTITION BY upper(regexp_replace(ticker, '\.[uU][sS]$', '')), source, trade_date ORDER BY ingested_at DESC, ticker) AS rn
+  FROM quotes
+),
+c AS (SELECT * FROM ranked WHERE rn = 1 AND rk IS NOT NULL AND close IS NOT NULL),
+spans AS (SELECT symbol, source, rk, min(trade_date) AS lo, max(trade_date) AS hi FROM c GROUP BY ALL),
+pairs AS (
+  SELECT a.symbol, a.source AS source_a, b.source AS source_b, greatest(a.lo, b.lo) AS lo, least(a.hi, b.hi) AS hi
+  FROM spans a JOIN spans b ON a.symbol = b.symbol AND a.rk < b.rk
+),
+days AS (
+  SELECT p.symbol, p.source_a, p.source_b, c.trade_date,
+    max(close) FILTER (WHERE c.source = p.source_a) AS ca, max(close) FILTER (WHERE c.source = p.source_b) AS cb
+  FROM pairs p LEFT JOIN c ON c.symbol = p.symbol AND c.source IN (p.source_a, p.source_b) AND c.trade_date BETWEEN p.lo AND p.hi
+  GROUP BY ALL
+),
+gaps AS (SELECT *, CASE WHEN ca <> 0 THEN abs(cb - ca) / abs(ca) END AS gap FROM days)
+SELECT symbol, source_a, source_b,
+  count(*) FILTER (WHERE ca IS NOT NULL AND cb IS NOT NULL) AS days_both,
+  count(*) FILTER (WHERE ca IS NOT NULL AND cb IS NULL) AS days_only_a,
+  count(*) FILTER (WHERE ca IS NULL AND cb IS NOT NULL) AS days_only_b,
+  avg(gap) AS mean_gap, max(gap) AS max_gap,
+  first(trade_date ORDER BY round(gap, 9) DESC, trade_date) FILTER (WHERE gap IS NOT NULL) AS worst_day
+FROM gaps GROUP BY ALL"""
+
 CLOSE_SERIES_CTE = r"""
 q AS (
   SELECT *, upper(regexp_replace(ticker, '\.[uU][sS]$', '')) AS symbol,

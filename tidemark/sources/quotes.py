@@ -8,10 +8,11 @@ and day restates it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.common import first_by_order
@@ -66,6 +67,42 @@ def preferred_source(quotes: DataFrame, accepted_only: bool = False) -> DataFram
     return q.join(best, ["symbol", "__rank"], "left_semi").drop("__rank")
 
 
+def source_agreement(quotes: DataFrame) -> DataFrame:
+    """How far the closes of each symbol's sources agree, for every two sources that have closes for it.
+
+    Only the latest landing of a day counts (ties to the ticker first by name), if it has a close. Days are
+    compared in the span that both sources cover: those with both closes, and those of one source
+    alone. A day's gap is the difference relative to the first source's close; ``worst_day`` has the largest
+    gap after rounding to 9 decimals, the earliest of equals.
+    """
+    q = with_symbol(quotes).withColumn("rank", source_rank(F.col("source"))).where("rank IS NOT NULL")
+    age = F.lit(dt.datetime(2200, 1, 1)).cast("timestamp_ntz") - F.col("ingested_at")
+    latest = q.groupBy("symbol", "trade_date", "rank").agg(F.min_by(F.struct("close"), F.struct(age, "ticker"))["close"].alias("close"))
+    closes = latest.where("close IS NOT NULL").withColumns({
+        "first": F.min("trade_date").over(Window.partitionBy("symbol", "rank")), "last": F.max("trade_date").over(Window.partitionBy("symbol", "rank")),
+    })
+    spans = closes.groupBy("symbol").agg(F.array_sort(F.collect_set(F.struct("rank", "first", "last"))).alias("spans"))
+    day = closes.groupBy("symbol", "trade_date").agg(F.map_from_entries(F.collect_list(F.struct("rank", "close"))).alias("by_rank"))
+    pairs = spans.select("symbol", F.explode("spans").alias("a"), "spans").select("symbol", "a", F.explode("spans").alias("b")).where("a.rank < b.rank")
+    pairs = pairs.withColumns({"start": F.greatest("a.first", "b.first"), "end": F.least("a.last", "b.last")})
+    met = pairs.join(day, "symbol", "left").withColumns({"close_a": F.col("by_rank")[F.col("a.rank")], "close_b": F.col("by_rank")[F.col("b.rank")]})
+    inside = F.col("trade_date").between(F.col("start"), F.col("end"))
+    has_a, has_b = F.col("close_a").isNotNull(), F.col("close_b").isNotNull()
+    gap = F.when(inside, F.abs(F.col("close_b") - F.col("close_a")) / F.nullif(F.abs("close_a"), F.lit(0.0)))
+    met = met.withColumn("gap", gap)
+    compared = met.groupBy("symbol", F.col("a.rank").alias("a"), F.col("b.rank").alias("b")).agg(
+        F.count_if(inside & has_a & has_b).alias("days_both"),
+        F.count_if(inside & has_a & ~has_b).alias("days_only_a"),
+        F.count_if(inside & ~has_a & has_b).alias("days_only_b"),
+        F.avg("gap").alias("mean_gap"),
+        F.max("gap").alias("max_gap"),
+        F.min_by("trade_date", F.when(F.col("gap").isNotNull(), F.struct(-F.round("gap", 9), "trade_date"))).alias("worst_day"),
+    )
+    name = F.array(*map(F.lit, SOURCE_ORDER))
+    counts = ["days_both", "days_only_a", "days_only_b", "mean_gap", "max_gap", "worst_day"]
+    return compared.select("symbol", F.get(name, F.col("a")).alias("source_a"), F.get(name, F.col("b")).alias("source_b"), *counts)
+
+
 def latest_landing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key the row with the latest ``ingested_at`` (rows tied there are identical)."""
     return first_by_order(rows, keys, [F.col("ingested_at").desc()])
