@@ -219,6 +219,28 @@ def test_user_knn_small_case(spark):
     assert [(r.user_id, r.rank, r.item_id, r.score) for r in out] == [(1, 1, 12, 4.0)]
 
 
+def test_held_out_items_in_recommendations(spark):
+    """Every user's list made by plain Python from what is left after hiding the last-rated items."""
+    rng = np.random.default_rng(5)
+    at = dt.datetime(2024, 1, 1)
+    rows = [(int(u), int(i), float(r), at + dt.timedelta(hours=int(h))) for u, i, r, h in zip(*(rng.integers(lo, hi, 260) for lo, hi in ((0, 30), (0, 25), (1, 6), (0, 9))))]
+    rows += [(99, 3, 4.0, at), (99, 3, 5.0, at)]  # one item only: not tested, but still counted
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp_ntz")
+    items = {u: {r[1] for r in rows if r[0] == u} for u in {r[0] for r in rows}}
+    held = {u: min((-max(r[3] for r in rows if r[:2] == (u, i)).timestamp(), i) for i in own)[1] for u, own in items.items() if len(own) > 1}
+    left = [r for r in rows if held.get(r[0]) != r[1]]
+    raters = {i: len({r[0] for r in left if r[1] == i}) for i in {r[1] for r in left}}
+    order = sorted(raters, key=lambda i: (-raters[i], i))
+    expected = {}
+    for u, item in held.items():
+        unseen = [i for i in order if (u, i) not in {r[:2] for r in left}][:10]
+        expected[u, "popular"] = (item, unseen.index(item) + 1 if item in unseen else None)
+    known = {(r.user_id, r.item_id): r["rank"] for r in RC.user_knn_recommend(spark.createDataFrame(left, ratings.schema)).collect()}
+    expected |= {(u, "user_knn"): (item, known.get((u, item))) for u, item in held.items()}
+    found = {(r.user_id, r.method): (r.held_item_id, r["rank"]) for r in RC.recommendation_holdout(ratings).collect()}
+    assert found == expected and any(rank for _, rank in found.values())
+
+
 def test_similar_items_ignore_case_and_markup_spacing(spark):
     items = spark.createDataFrame(
         [(1, "Alpha beta gamma"), (2, "<b>alpha</b>  BETA\tgamma"), (3, "delta epsilon"), (4, ""), (5, "x")],
