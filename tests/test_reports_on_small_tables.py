@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
+from tidemark.operators import models as M
+from tidemark.operators.features import spec_of
+from tidemark.operators.trees import TreeParams, fit_ensemble
 from tidemark.plans import folder_reports as fr
 from tidemark.plans import quote_models as qm
 
@@ -77,3 +81,32 @@ def test_best_model_per_symbol(spark, folder):
     rises = found["RISES"]
     assert {r.model for r in rises} == {"additive"} and {r.naive_mae for r in rises} == {3.5} and rises[0].mae < 3.5
     assert rises[0].ds == D0 + dt.timedelta(days=60) and rises[-1].forecast > 70
+
+
+def test_ranges_come_from_past_errors(spark, folder):
+    found = {(r.symbol, r.step): r for r in qm.quote_forecast_ranges(spark, folder).collect()}
+    assert len(found) == 60 and {s for s, _ in found} == {"LEVEL", "RISES"}
+    # of 60 days 48 are fitted: 12 starts know their next day, 11 the day after
+    assert [found["RISES", step].n_errors for step in (1, 2, 3, 4, 12, 13)] == [12, 11, 10, 9, 1, 0]
+    assert found["RISES", 4].mae is None and found["RISES", 4].lower is None
+    level, rises = found["LEVEL", 3], found["RISES", 1]
+    assert (level.lower, level.forecast, level.upper, level.mae) == pytest.approx((7, 7, 7, 0), abs=1e-6)
+    # a forecast cannot pass the values it was fitted on, so the errors grow by one a day
+    assert rises.upper - rises.lower == pytest.approx(0.8 * 11) and rises.lower > rises.forecast
+
+
+def test_past_errors_equal_forecasts_one_by_one(spark):
+    rng = np.random.default_rng(2)
+    y = np.round(rng.normal(size=40).cumsum(), 2)
+    series = spark.createDataFrame([("s", D0 + dt.timedelta(days=i), float(v)) for i, v in enumerate(y)], "k string, ds date, y double")
+    params, spec = TreeParams("gbt", 20, 0.2, 3, 2), spec_of("minimal")
+    found = {((r.start - D0).days, r.step): r.error for r in M.past_errors(series, ["k"], "minimal", params, horizon=4).collect()}
+    model = fit_ensemble(M.feature_matrix(y[:32], spec), y[spec.history_needed : 32], params)
+    expected = {}
+    for start in range(31, 39):
+        history = list(y[: start + 1])
+        for step in range(1, 5):
+            history.append(model.predict_one(M.features_from_history(history, spec)))
+            if start + step < 40:
+                expected[start, step] = y[start + step] - history[-1]
+    assert found == pytest.approx(expected)

@@ -211,30 +211,62 @@ def saved_spark_trees(spark: SparkSession, folder: str, weights: Sequence[float]
     return Ensemble(0.0, 1.0, trees, len(trees))
 
 
-def forecast_pooled(state: DataFrame, model: Ensemble, keys: Sequence[str], preset: str | FeatureSpec, horizon: int = 30) -> DataFrame:
-    """Recursive forecast of many keys by one model, from ``history_state`` rows: keys, ds, step, forecast.
+def advance(past: np.ndarray, model: Ensemble, spec: FeatureSpec, horizon: int) -> np.ndarray:
+    """Recursive forecasts of ``horizon`` days after each row of ``past`` (its last days), all rows a day at a time.
 
-    Each task advances all its keys together, one day at a time. A missing feature counts as 0.
+    A missing feature counts as 0.
     """
+    values = np.hstack([past, np.zeros((len(past), horizon))])
+    for day in range(past.shape[1], values.shape[1]):
+        features = feature_matrix_of_windows(values[:, day - spec.history_needed : day], spec)
+        values[:, day] = model.predict(np.nan_to_num(features))
+    return values[:, past.shape[1] :]
+
+
+def forecast_pooled(state: DataFrame, model: Ensemble, keys: Sequence[str], preset: str | FeatureSpec, horizon: int = 30) -> DataFrame:
+    """Recursive forecast of many keys by one model, from ``history_state`` rows: keys, ds, step, forecast."""
     ship_package(state.sparkSession)
     keys, spec = list(keys), spec_of(preset)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            values = np.full((len(rows), spec.history_needed + horizon), np.nan)
+            past = np.full((len(rows), spec.history_needed), np.nan)
             for i, history in enumerate(rows["history"]):
                 known = np.array(history, dtype=float)[-spec.history_needed :]
-                values[i, spec.history_needed - len(known) : spec.history_needed] = known
-            for day in range(spec.history_needed, values.shape[1]):
-                past = values[:, day - spec.history_needed : day]
-                values[:, day] = model.predict(np.nan_to_num(feature_matrix_of_windows(past, spec)))
+                past[i, spec.history_needed - len(known) :] = known
+            found = advance(past, model, spec, horizon)
             for step in range(1, horizon + 1):
-                days = [d + _dt.timedelta(days=step) for d in rows["last_ds"]]
-                yield rows[keys].assign(ds=days, step=step, forecast=values[:, spec.history_needed + step - 1])
+                yield rows[keys].assign(ds=[d + _dt.timedelta(days=step) for d in rows["last_ds"]], step=step, forecast=found[:, step - 1])
 
     return state.select(*keys, "last_ds", "history").mapInPandas(run, f"{_key_schema(state, keys)}, ds date, step int, forecast double")
 
 
+def past_errors(series: DataFrame, keys: Sequence[str], preset: str, params: TreeParams, horizon: int = 30, fitted_share: float = 0.8) -> DataFrame:
+    """How far forecasts of known days are off: keys, start (last day known), step, error (actual less forecast).
+
+    ``series`` has keys, ds and y without nulls. One model per key, fitted on its first days
+    (``fitted_share``), forecasts from each later day on, knowing all values up to that day. Keys whose first
+    days are too few for a training row have no errors.
+    """
+    keys, spec = list(keys), spec_of(preset)
+
+    def errors(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ds")
+        y, fitted = rows["y"].to_numpy(float), int(fitted_share * len(rows))
+        if fitted <= spec.history_needed:
+            return pd.DataFrame(columns=[*keys, "start", "step", "error"])
+        model = fit_ensemble(feature_matrix(y[:fitted], spec), y[spec.history_needed : fitted], params)
+        # one row for each day from the last fitted one to the last but one of the series
+        past = np.lib.stride_tricks.sliding_window_view(y[:-1], spec.history_needed)[fitted - spec.history_needed :]
+        found = advance(past, model, spec, horizon)
+        start, step = np.nonzero(np.arange(len(past))[:, None] + np.arange(horizon) + fitted < len(y))
+        error = y[fitted + start + step] - found[start, step]
+        return pd.DataFrame({**{k: rows[k].iloc[0] for k in keys}, "start": rows["ds"].to_numpy()[fitted - 1 + start], "step": step + 1, "error": error})
+
+    schema = f"{_key_schema(series, keys)}, start date, step int, error double"
+    return spread_keys(series.select(*keys, "ds", "y"), keys).groupBy(*keys).applyInPandas(errors, schema)
+
+
 # Additive model: piecewise-linear trend plus weekly and yearly Fourier terms.
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
