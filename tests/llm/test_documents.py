@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -34,6 +35,30 @@ def test_licence_findings(spark, documents, empty):
     assert licenses.scan_licenses(documents).count() == documents.count() and licenses.scan_licenses(empty).count() == 0
 
 
+def test_licence_phrases_equal_a_plain_search(spark):
+    """Texts thrown together from pieces of phrases, in any case and with any separators."""
+    rng = random.Random(7)
+    pieces = ["GNU", "general public", "License", "apache", "license", "cc", "BY", "mit", "é", "x1", "MIT License", "CC-BY", "gnu general public license"]
+    texts = ["".join(rng.choice(pieces) + rng.choice([" ", "\n", ", ", "_", "-", ""]) for _ in range(rng.randint(0, 30))) for _ in range(300)]
+    expected = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(at, label) for phrase, label in licenses.NAMED.items() for at in range(len(words)) if words[at : at + phrase.count(" ") + 1] == phrase.split()]
+        starts = [at for at, _ in places]
+        expected[i] = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+    found = licenses.scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:6] for r in found} == expected and sum(n[1] for n in expected.values()) > 100
+
+
+def test_tagged_texts_are_judged_by_allowed_licences(spark):
+    tag = "SPDX-License-Identifier: "
+    rows = [(1, tag + "MIT OR GPL-3.0-only"), (2, tag + "GPL-3.0-only"), (3, f"{tag}MIT\n{tag}MPL-2.0"), (4, "MIT License"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = lambda *allowed: {r.doc_id: r.permitted for r in licenses.scan_licenses(docs, *allowed).collect()}
+    assert judged() == {1: True, 2: False, 3: False, 4: None, 5: None}
+    assert judged({"gpl-3.0-only", "mit", "mpl-2.0"}) == {1: True, 2: True, 3: True, 4: None, 5: None}
+
+
 def test_apportionment_gives_each_seat_to_the_highest_quotient(spark):
     rng = random.Random(1)
     claims, expected = [], {}

@@ -7,6 +7,7 @@ words of a text. The expression after a tag is read by a shunting-yard parser.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -30,9 +31,19 @@ NOTICES = {
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
     "creative commons attribution": "cc-by",
+    "creative commons zero": "cc0",
+    "gnu free documentation license": "gfdl",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "artistic license": "artistic",
+    "european union public licence": "eupl",
+    "permission to use copy modify and or distribute this software": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
+#: Licence ids (lower case) that allow use with no more than a notice.
+PERMISSIVE = frozenset({"0bsd", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "cc-by-4.0", "cc0-1.0", "isc", "mit", "unlicense", "zlib"})
 #: Letters A-Z become lower case; every ASCII byte that is no digit and no letter becomes a space.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 _EXPRESSION = regex.compile(r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]*)")
@@ -40,7 +51,7 @@ _TOKEN = regex.compile(r"\(|\)|[A-Za-z0-9.+:-]+")
 #: Operators by how tightly they bind.
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
-SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, expressions array<string>, score double"
+SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, expressions array<string>, permitted boolean, score double"
 
 
 def postfix(expression: str) -> list[str]:
@@ -108,7 +119,7 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], allowed: Collection[str]) -> Iterator[pa.RecordBatch]:
     automaton = _automaton()
     for batch in batches:
         rows = []
@@ -127,23 +138,25 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     expressions = [e.strip() for e in _EXPRESSION.findall(text)]
             tagged = {x for e in expressions for x in licences(e)}
             first, last = (line.count(" ", 0, f(places)) if places else None for f in (min, max))
+            permitted = all(permits(e, allowed) for e in expressions) if expressions else None
             evidence = 2 * len(tagged) + len(places) + len(noticed)
-            rows.append((doc_id, len(words), len(places), first, last, ",".join(sorted(named)), ",".join(sorted(named | noticed | tagged)), expressions, 1 - 0.5**evidence))
+            rows.append((doc_id, len(words), len(places), first, last, ",".join(sorted(named)), ",".join(sorted(named | noticed | tagged)), expressions, permitted, 1 - 0.5**evidence))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)] if rows else [pa.array([], t) for t in _TYPES], names=_NAMES)
 
 
 _NAMES = [part.split()[0] for part in SCHEMA.split(", ")]
-_TYPES = [{"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "array<string>": pa.list_(pa.string())}[part.split()[1]] for part in SCHEMA.split(", ")]
+_TYPES = [{"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_(), "array<string>": pa.list_(pa.string())}[part.split()[1]] for part in SCHEMA.split(", ")]
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, allowed: Collection[str] = PERMISSIVE) -> DataFrame:
     """Licence findings of every whole text of ``docs`` (``doc_id``, ``text``), one row per row.
 
     ``n_words`` counts runs of digits, letters and non-ASCII characters. ``n_base``, ``first_word``
     and ``last_word`` describe the places of the phrases in ``NAMED``; ``base_labels`` has their
     labels and ``labels`` also those of notices and tags (both sorted, comma-joined, empty without
-    any). ``expressions`` are the tagged expressions as written. ``score`` rises from 0 with the
+    any). ``expressions`` are the tagged expressions as written, and ``permitted`` tells whether each of them
+    allows use when only the ``allowed`` licences (lower case) are accepted; null without tags. ``score`` rises from 0 with the
     evidence: each named place or notice halves the doubt and each tagged licence quarters it. A null or empty text has no words and no findings.
     """
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(_scan, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(partial(_scan, allowed=frozenset(allowed)), SCHEMA)
