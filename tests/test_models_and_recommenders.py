@@ -14,7 +14,6 @@ from tidemark.operators import features as FE
 from tidemark.operators import forecast as FC
 from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
-from tidemark.operators.common import ordinal_within
 from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, Ensemble, TreeParams, _edges, fit_ensemble
 from tidemark.sources import quotes as Q
 
@@ -251,15 +250,6 @@ def test_similar_items_ignore_case_and_markup_spacing(spark):
     assert all(i not in (4, 5) for i, _ in out)
 
 
-def test_ordinal_within_blocks_equals_row_number(spark):
-    rows = [("a" if i % 3 else "b", i * 7 % 1000) for i in range(500)]
-    df = spark.createDataFrame(rows, "k string, pos long").dropDuplicates()
-    got = ordinal_within(df, ["k"], "pos", "o", block_size=16).collect()
-    for key in ("a", "b"):
-        ordered = sorted(r.pos for r in got if r.k == key)
-        assert [r.o for r in sorted((r for r in got if r.k == key), key=lambda r: r.pos)] == list(range(1, len(ordered) + 1))
-
-
 QDDL = "ticker string, source string, trade_date date, open double, high double, low double, close double, adj_close double, volume long, ingested_at timestamp_ntz"
 
 

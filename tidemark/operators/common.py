@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the columns of a one-row global aggregate to every row of ``df`` as literals.
 
@@ -18,43 +19,6 @@ def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.select("*", *[F.lit(row[name]).cast(t).alias(name) for name, t in fields.items()])
 
 
-def ordinal_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    out: str = "ordinal",
-    block_size: int = 65536,
-) -> DataFrame:
-    """Number the rows of each key 1, 2, ... by a non-negative integral ``order_col``.
-
-    One key may hold a large share of all rows, so a window over the whole key is avoided:
-    rows are split into blocks of ``order_col // block_size``; per-block row counts (a skew-safe
-    partial aggregation) give each block's offset, and row numbers are taken within blocks,
-    which hold at most ``block_size`` distinct order values each. Ties in ``order_col`` are
-    numbered in an arbitrary but consistent order.
-    """
-    keys = list(keys)
-    blk = "__blk"
-    blocked = df.withColumn(blk, F.floor(F.col(order_col) / block_size))
-    counts = blocked.groupBy(*keys, blk).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__n").over(
-                Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("__n")
-    local = F.row_number().over(Window.partitionBy(*keys, blk).orderBy(order_col))
-    return (
-        blocked.withColumn("__local", local)
-        .join(offsets, [*keys, blk])
-        .withColumn(out, F.col("__off") + F.col("__local"))
-        .drop(blk, "__local", "__off")
-    )
-
-
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first by ``order`` (ties between identical rows are harmless)."""
     rn = "__rn"

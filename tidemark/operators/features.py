@@ -82,8 +82,3 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         cond = cond & F.col(c).isNotNull()
     return df.where(cond)
-
-
-def fill_missing_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """At prediction time a missing feature counts as 0."""
-    return df.fillna(0.0, subset=list(columns))
