@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_time_text
+from tidemark.operators.evaluate import forecast_bias
 from tidemark.operators.explore import autocorrelation
 from tidemark.operators.year_edits import apply_edits
 from tidemark.operators.ratings import ratings_counts, ratings_sparsity
@@ -28,6 +29,13 @@ def test_constant_series_has_no_autocorrelation(spark):
     assert len(rows) == 3 and all(r.acf is None for r in rows)
 
 
+def test_constant_sides_have_no_correlation(spark):
+    pairs = [("a", 1.0, 2.0), ("a", 1.0, 3.0), ("b", 1.0, 2.0), ("b", 2.0, 5.0), ("c", 1.0, 1.0), ("d", 4.0, 0.1), ("d", 5.0, 0.1)]
+    found = {r.k: r for r in forecast_bias(spark.createDataFrame(pairs, "k string, actual double, forecast double"), ["k"]).collect()}
+    assert [found[k].corr for k in "acd"] == [None] * 3 and found["b"].corr == pytest.approx(1)
+    assert found["a"].mean_error == 1.5
+
+
 def test_chosen_source_keeps_rows_of_every_spelling(spark):
     rows = [("ABC", "mirror"), ("Abc", "mirror"), ("Abc", "primary"), ("abc.us", "archive")]
     found = preferred_source(spark.createDataFrame(rows, "ticker string, source string"), accepted_only=True).collect()

@@ -40,7 +40,11 @@ def seasonal_naive_pairs(means: DataFrame, keys: Sequence[str], season: int = 7,
 
 
 def forecast_bias(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mean error (forecast - actual) and Pearson correlation; correlation null when undefined."""
+    """Mean error (forecast - actual) and Pearson correlation; correlation null when undefined.
+
+    ``F.corr`` would end the job with a division by zero as soon as one key has a constant side.
+    """
+    spread = F.stddev_pop("actual") * F.stddev_pop("forecast")
     return pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.avg(F.col("forecast") - F.col("actual")).alias("mean_error"),
@@ -48,7 +52,7 @@ def forecast_bias(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
             (F.count(F.lit(1)) >= 2)
             & (F.min("actual") < F.max("actual"))
             & (F.min("forecast") < F.max("forecast")),
-            F.corr("actual", "forecast"),
+            F.try_divide(F.covar_pop("actual", "forecast"), spread),
         ).alias("corr"),
     )
 
