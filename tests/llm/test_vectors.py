@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tidemark.llm.near_vectors import near_vectors
+from tidemark.llm.near_vectors import _in_bands, near_vectors
 from tidemark.llm.top_products import top_products
 
 
@@ -43,6 +43,14 @@ def test_near_vectors_match_all_pairs(spark, vectors):
     assert near_vectors(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_blocks_are_sent_once_for_each_band_they_meet(spark):
+    pairs = [("x", 4, i, j, i, j) for i in range(96) for j in range(i, 96)]
+    near = spark.createDataFrame(pairs, "label string, length int, block long, block_b long, nth int, nth_b int")
+    visits = _in_bands(near, 8).collect()
+    assert sorted((r.block, o) for r in visits for o in r.others) == [p[2:4] for p in pairs]
+    assert len(visits) <= 96 * 13  # 12 bands of 8 blocks; one visit for each pair would be 4,656
+
+
 def test_top_products_match_full_scores(spark, vectors):
     whole = [(i, [float(np.floor(4 * x)) if x is not None and np.isfinite(x) else x for x in v] if v is not None else None) for i, v, _ in vectors]
     table = spark.createDataFrame(whole, "id long, vector array<double>")

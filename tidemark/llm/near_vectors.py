@@ -3,7 +3,8 @@
 Vectors are turned so that the directions of most variance come first. Blocks of neighbouring
 vectors are compared pairwise: products of the leading components plus the product of what is left
 of both norms bound the cosine, and pairs whose bound falls below the threshold are given up
-before their other components are read.
+before their other components are read. Blocks travel in bands: one task compares all blocks of two
+bands, so a block is sent once for each band it meets and not for each block.
 """
 
 from __future__ import annotations
@@ -12,18 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.vectors import is_usable, matrix
-from tidemark.session import cut_lineage, ship_package
+from tidemark.session import cut_lineage, ship_package, shuffle_partitions
 
 #: Leading components after which pairs are judged, and those whose ranges are kept per block.
 STEPS = (4, 12, 28)
 RANGED = 4
 #: Cosines this close to the threshold are computed anew from the given vectors.
 ROUNDING = 1e-9
+#: Bytes of vectors in one band of blocks, about.
+BAND_BYTES = 16 << 20
 
 
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
@@ -51,7 +54,7 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     return axes
 
 
-_BLOCK = "block long, label string, length int, low array<double>, high array<double>, ids binary, copies binary, given binary, turned binary"
+_BLOCK = "block long, label string, length int, low array<double>, high array<double>, ids binary, copies binary, given binary"
 
 
 def _blocks(axes: dict[int, np.ndarray], rows: int):
@@ -62,7 +65,7 @@ def _blocks(axes: dict[int, np.ndarray], rows: int):
         unit = matrix(own["unit"])
         turned = unit @ axes[length]
         values = [number, label, length, turned[:, :RANGED].min(0), turned[:, :RANGED].max(0)]
-        values += [x.tobytes() for x in (own["id"].to_numpy(), own["copies"].to_numpy(), unit, turned)]
+        values += [x.tobytes() for x in (own["id"].to_numpy(), own["copies"].to_numpy(), unit)]
         return pa.record_batch([pa.array([v], t) for v, t in zip(values, _BLOCK_TYPES)], _BLOCK_NAMES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,29 +135,49 @@ def spanning_links(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids[joined], ids[root[joined]]
 
 
-def _compare(threshold: float):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row].as_py()
-                length, same = get("length"), get("block") == get("block_b")
-                ids_a, ids_b, copies_a, copies_b = (np.frombuffer(get(x), np.int64) for x in ("ids", "ids_b", "copies", "copies_b"))
-                given_a, given_b, a, b = (np.frombuffer(get(x)).reshape(-1, length) for x in ("given", "given_b", "turned", "turned_b"))
+def _compare(threshold: float, axes: dict[int, np.ndarray]):
+    """Compare each block of a table with the blocks named in its ``others``."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        blocks = {}
+        for row in table.to_pylist():
+            ids, copies = (np.frombuffer(row[x], np.int64) for x in ("ids", "copies"))
+            given = np.frombuffer(row["given"]).reshape(len(ids), -1)
+            blocks[row["block"]] = ids, copies, given, given @ axes[given.shape[1]], np.zeros(len(ids), np.int64)
+        joined = np.zeros((2, 0), np.int64)
+        for first, others in zip(table["block"].to_pylist(), table["others"].to_pylist()):
+            ids_a, copies_a, given_a, a, links_a = blocks[first]
+            for second in others:
+                ids_b, copies_b, given_b, b, links_b = blocks[second]
                 x, y = near_pairs(a, b, given_a, given_b, threshold)
-                if same:
+                if first == second:
                     x, y = x[x < y], y[x < y]
-                if not len(x):
-                    continue
-                links = np.bincount(x, copies_b[y], len(a)), np.bincount(y, copies_a[x], len(b))
-                u, v = spanning_links(ids_a[x], ids_b[y])
-                ids = np.concatenate([ids_a, ids_b, u])
-                counts = np.concatenate([*links, np.zeros(len(u))]).astype(np.int64)
-                to = pa.array(np.concatenate([np.zeros(len(ids_a) + len(ids_b), np.int64), v]), mask=np.arange(len(ids)) < len(ids) - len(u))
-                yield pa.record_batch([pa.array(ids), pa.array(counts), to], ["id", "links", "linked"])
+                if len(x):
+                    np.add.at(links_a, x, copies_b[y])
+                    np.add.at(links_b, y, copies_a[x])
+                    joined = np.hstack([joined, spanning_links(ids_a[x], ids_b[y])])
+        u, v = spanning_links(*joined)
+        ids, links = (np.concatenate([block[i] for block in blocks.values()]) for i in (0, 4))
+        ids, links = ids[links > 0], links[links > 0]
+        to = pa.array(np.concatenate([np.zeros(len(ids), np.int64), v]), mask=np.arange(len(ids) + len(u)) < len(ids))
+        return pa.table([pa.array(np.concatenate([ids, u])), pa.array(np.concatenate([links, np.zeros(len(u), np.int64)])), to], ["id", "links", "linked"])
 
     return compare
 
 
+def _in_bands(near: DataFrame, most: int) -> DataFrame:
+    """Where each block goes to meet others: its ``block``, the two bands compared there, and the ``others`` it meets.
+
+    ``near`` has pairs of blocks with their places ``nth`` and ``nth_b`` among the blocks of one label and length.
+    Bands hold up to ``most`` blocks, fewer as long as there are too few pairs to keep all tasks busy.
+    """
+    size = max(1, min(most, int((near.count() / (4 * shuffle_partitions(near.sparkSession))) ** 0.5)))
+    ends = F.array(F.struct("block", F.col("block_b").alias("other")), F.struct(F.col("block_b").alias("block"), F.lit(None).cast("long").alias("other")))
+    bands = [F.floor(F.col(nth) / size).alias(band) for nth, band in (("nth", "band"), ("nth_b", "band_b"))]
+    ends = near.select("label", "length", *bands, F.explode(ends).alias("end"))
+    return ends.groupBy("label", "length", "band", "band_b", "end.block").agg(F.collect_list("end.other").alias("others"))
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, block_rows: int = 1024) -> DataFrame:
     """Near-duplicate groups of ``vectors`` (``vec_id``, ``embedding``, ``label``), one row per vector.
 
@@ -188,21 +211,20 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, block_rows: int =
     led = unit.mapInArrow(lead, "label string, id long, copies long, length int, unit array<double>, lead double")
     ordered = led.repartitionByRange("label", "length", "lead").sortWithinPartitions("label", "length", "lead")
     blocks = cut_lineage(ordered.mapInArrow(_blocks(axes, block_rows), _BLOCK))
-    other = blocks.select("label", "length", *[F.col(c).alias(f"{c}_b") for c in ("block", "low", "high")])
+    places = Window.partitionBy("label", "length").orderBy("block")
+    ranges = cut_lineage(blocks.select("block", "label", "length", "low", "high", F.row_number().over(places).alias("nth")))
+    other = ranges.select("label", "length", *[F.col(c).alias(f"{c}_b") for c in ("block", "low", "high", "nth")])
     # unit vectors at least this close have squared distance at most 2 - 2 * threshold
     gap = F.zip_with(
         F.zip_with("low", "high_b", lambda x, y: x - y), F.zip_with("low_b", "high", lambda x, y: x - y), lambda x, y: F.greatest(x, y, F.lit(0.0))
     )
     distance = F.aggregate(gap, F.lit(0.0), lambda s, x: s + x * x)
-    near = blocks.select("block", "label", "length", "low", "high").join(other, ["label", "length"]).where("block <= block_b").where(distance <= 2 - 2 * threshold + ROUNDING)
-    data = ["ids", "copies", "given", "turned"]
-    tiles = (
-        near.select("block", "block_b", "length")
-        .join(blocks.select("block", *data), "block")
-        .join(blocks.select(F.col("block").alias("block_b"), *[F.col(c).alias(f"{c}_b") for c in data]), "block_b")
-        .repartition("block", "block_b")
-    )
-    found = cut_lineage(tiles.mapInArrow(_compare(threshold), "id long, links long, linked long"))
+    near = ranges.join(other, ["label", "length"]).where("block <= block_b").where(distance <= 2 - 2 * threshold + ROUNDING)
+    near = cut_lineage(near.select("label", "length", "block", "block_b", "nth", "nth_b"))
+    visits = _in_bands(near, BAND_BYTES // (8 * block_rows * max(axes, default=1)))
+    tasks = ["label", "length", "band", "band_b"]
+    tiles = visits.join(blocks.select("block", "ids", "copies", "given"), "block").repartition(shuffle_partitions(spark), *tasks)
+    found = cut_lineage(tiles.groupBy(*tasks).applyInArrow(_compare(threshold, axes), "id long, links long, linked long"))
     groups = connected_components(found.where("linked IS NOT NULL").select(F.col("id").alias("a"), F.col("linked").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = (
