@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.trees import FOREST
 from tidemark.plans import observations as obs
 from tidemark.plans import quote_models as qm
 from tidemark.plans import quotes as qt
@@ -35,6 +36,13 @@ def test_forecast_run_history_and_horizon(spark, sf001):
     assert set(per) == eligible and all(sorted(v) == list(range(1, 31)) for v in per.values())
 
 
+def test_saved_forests_are_split_into_files(spark, tmp_path):
+    trees = spark.range(0, 1000, 1, 1)
+    saved = qm._saved_models(spark, trees, f"{tmp_path}/forest", FOREST)
+    per_file = [r["count"] for r in saved.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 1000 and max(per_file) <= 400
+
+
 def test_forest_forecasts_stay_in_training_range_and_repeat(spark, sf001):
     a = qm.random_forest_forecast(spark, sf001).collect()
     b = {(r.symbol, r.ds): r.forecast for r in qm.random_forest_forecast(spark, sf001).collect()}
