@@ -14,7 +14,7 @@ from tidemark.operators import features as FE
 from tidemark.operators import forecast as FC
 from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
-from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, Ensemble, TreeParams, _edges, fit_ensemble
+from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, Ensemble, TreeParams, _edges, fit_boosted, fit_ensemble
 from tidemark.sources import quotes as Q
 
 D0 = dt.date(2020, 1, 1)
@@ -41,6 +41,16 @@ def test_boosting_beats_the_mean_on_a_learnable_signal():
     assert ens.predict_one(list(X[0])) == pytest.approx(ens.predict(X[:1])[0])
 
 
+def test_series_fitted_together_get_the_models_of_single_fits():
+    rng = np.random.default_rng(4)
+    sets = [(rng.normal(size=(n, 3)).round(1), rng.normal(size=n).cumsum()) for n in (8, 45, 300, 90)]
+    params = TreeParams("gbt", 20, 0.1, 4, 5)
+    for (X, y), model in zip(sets, fit_boosted(sets, params)):
+        alone = fit_ensemble(X, y, params)
+        assert all(np.array_equal(a, b) for tree, other in zip(model.trees, alone.trees, strict=True) for a, b in zip(tree, other, strict=True))
+        assert np.allclose(model.predict(X), [alone.predict_one(x) for x in X.tolist()])
+
+
 def test_forest_trees_grow_until_no_leaf_can_be_split():
     rng = np.random.default_rng(3)
     X, y = rng.normal(size=(2000, 3)), rng.normal(size=2000)
