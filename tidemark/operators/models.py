@@ -285,12 +285,16 @@ def past_errors(series: DataFrame, keys: Sequence[str], preset: str, params: Tre
     """
     keys, spec = list(keys), spec_of(preset)
 
-    def errors(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("ds")
-        y, fitted = rows["y"].to_numpy(float), int(fitted_share * len(rows))
-        if fitted <= spec.history_needed:
-            return pd.DataFrame(columns=[*keys, "start", "step", "error"])
-        model = fit_ensemble(feature_matrix(y[:fitted], spec), y[spec.history_needed : fitted], params)
+    def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _by_series(frames, keys):
+            batch = [rows for rows in batch if int(fitted_share * len(rows)) > spec.history_needed]
+            first = [rows["y"].to_numpy(float)[: int(fitted_share * len(rows))] for rows in batch]
+            models = fit_boosted([(feature_matrix(y, spec), y[spec.history_needed :]) for y in first], params) if batch else []
+            for rows, y, model in zip(batch, first, models):
+                yield errors(rows, len(y), model)
+
+    def errors(rows: pd.DataFrame, fitted: int, model: Ensemble) -> pd.DataFrame:
+        y = rows["y"].to_numpy(float)
         # one row for each day from the last fitted one to the last but one of the series
         past = np.lib.stride_tricks.sliding_window_view(y[:-1], spec.history_needed)[fitted - spec.history_needed :]
         found = advance(past, model, spec, horizon)
@@ -299,7 +303,7 @@ def past_errors(series: DataFrame, keys: Sequence[str], preset: str, params: Tre
         return pd.DataFrame({**{k: rows[k].iloc[0] for k in keys}, "start": rows["ds"].to_numpy()[fitted - 1 + start], "step": step + 1, "error": error})
 
     schema = f"{_key_schema(series, keys)}, start date, step int, error double"
-    return spread_keys(series.select(*keys, "ds", "y"), keys).groupBy(*keys).applyInPandas(errors, schema)
+    return spread_keys(series.select(*keys, "ds", "y"), keys).sortWithinPartitions(*keys, "ds").mapInPandas(task, schema)
 
 
 # Additive model: piecewise-linear trend plus weekly and yearly Fourier terms.
