@@ -4,9 +4,11 @@ moves a whole keyed table into one partition, and pruned scans."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
+from tidemark.operators import series as S
 from tidemark.plans import folders as fo
 from tidemark.plans import observations as obs
 from tidemark.plans import quotes as qt
@@ -107,3 +109,11 @@ def test_global_ordinal_numbers_every_row(spark):
 def test_csv_jobs_read_the_lines_without_a_stored_copy(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "LogicalRDD" not in plan and "parquet" in plan
+
+
+def test_long_calendar_grids_are_not_sorted(spark):
+    """All sorting and filling comes before the empty periods are made."""
+    rows = spark.createDataFrame([("a", dt.datetime(2024, 1, 1), 1.0)], "series_id string, ts timestamp_ntz, value double")
+    plan = plan_text(S.calendar_series(rows, ["series_id"]))
+    assert "Window" in plan and "Sort" in plan[plan.index("Generate") :]
+    assert not {"Window", "Sort", "Exchange"} & set(re.findall(r"\w+", plan[plan.index("Project") : plan.index("Generate")]))

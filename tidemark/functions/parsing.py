@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def ltrim_ws(c: Column | str) -> Column:
@@ -68,8 +68,8 @@ def _stamp(y, mo, d, h=None, mi=None, s=None) -> Column:
 def parse_time_text(c: Column | str) -> Column:
     """Parse a typed time by the first form that fits; an impossible date fails its form.
 
-    The shape of the text picks the form (three regular-expression tests); its digit runs are
-    split out once and assembled with ``try_make_timestamp_ntz``, which rejects impossible
+    The shape of the text picks the form (three regular-expression tests). An ISO text has its digits in fixed
+    places; those of other texts are split out. They are assembled with ``try_make_timestamp_ntz``, which rejects impossible
     dates and times. Returns ``timestamp_ntz`` (midnight for date-only forms) or null. A bare
     number is never a time, because every form needs separators.
     """
@@ -79,9 +79,12 @@ def parse_time_text(c: Column | str) -> Column:
     def p(i: int) -> Column:
         return F.get(parts, i).try_cast("int")
 
+    def at(start: int, length: int = 2) -> Column:
+        return t.substr(start, length).try_cast("int")
+
     day_first_year = F.when(F.length(F.get(parts, 2)) == 2, p(2) + 2000).otherwise(p(2))
     return (
-        F.when(t.rlike(ISO_TIME_REGEX), _stamp(p(0), p(1), p(2), p(3), p(4), p(5)))
+        F.when(t.rlike(ISO_TIME_REGEX), _stamp(at(1, 4), at(6), at(9), at(12), at(15), at(18)))
         .when(t.rlike(MONTH_FIRST_REGEX), F.coalesce(
             _stamp(p(2), p(0), p(1), p(3), p(4), p(5)),
             # a month-first text that is no valid date may still be a valid day-first one

@@ -123,13 +123,17 @@ def calendar_series(
         length = F.when(F.col("frequency") == name, F.make_interval(months=months, days=days, hours=hours)).otherwise(length)
         if step.named_by_end:
             to_name = F.when(F.col("frequency") == name, F.make_interval(months=months, days=days - 1, hours=hours)).otherwise(to_name)
-    # every period with readings brings the empty ones up to the next
+    # every period with readings brings the empty ones up to the next, with all that they repeat: the long grid is never sorted
     following = F.lead("start").over(Window.partitionBy(*keys).orderBy("start"))
-    spread = found.withColumn("following", following).withColumn("ts", F.explode(F.sequence("start", F.coalesce("following", "start"), length)))
+    found = forward_fill(found, keys, "mean", "y", order="start").withColumn("following", following)
+    spread = found.withColumn("ts", F.explode(F.sequence("start", F.coalesce("following", "start"), length)))
     spread = spread.where(F.col("following").isNull() | (F.col("ts") < F.col("following")))
     own = F.col("ts") == F.col("start")
-    grid = spread.select(*keys, "ts", F.when(own, F.col("n")).otherwise(0).alias("n"), F.when(own, F.col("mean")).alias("mean"), "last")
-    return forward_fill(grid, keys, "mean", "y", order="ts").select(*keys, (F.col("ts") + to_name).alias("ts"), "n", "mean", "y", "last")
+    by_end = F.col("frequency").isin([name for name, step in steps.items() if step.named_by_end])
+    named = F.when(by_end, F.col("ts") + to_name).otherwise(F.col("ts"))
+    return spread.select(
+        *keys, named.alias("ts"), F.when(own, F.col("n")).otherwise(0).alias("n"), F.when(own, F.col("mean")).alias("mean"), "y", "last"
+    )
 
 
 def exact_grid(df: DataFrame, keys: Sequence[str], step: str, time: str = "ts", value: str = "y") -> DataFrame:
