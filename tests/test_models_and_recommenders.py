@@ -217,6 +217,24 @@ def test_blocks_that_cannot_improve_a_match_are_not_searched(spark):
     assert blocks > 40 and RC._promising(vectors, near, found, 1).count() < 0.03 * 400 * blocks
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_vectors_are_sent_to_blocks_only_if_few_share_a_dimension(spark, monkeypatch, shared):
+    """Sending each vector to every block with a shared dimension would copy it to nearly all blocks."""
+    rng = np.random.default_rng(3)
+    entries = [(i, int(d), float(rng.choice([-1.0, 1.0, 2.0, 3.0]))) for i in range(90) for d in rng.choice(30, 6, replace=False)]
+    if not shared:  # pairs of ids with dimensions of their own
+        entries = [(i, 1000 * (i // 2) + d % 3 + i % 2, w) for i, d, w in {(i, d % 3): (i, d, w) for i, d, w in entries}.values()]
+    sent = []
+    search = RC._search
+    monkeypatch.setattr(RC, "_search", lambda *args: sent.append(1) or search(*args))
+    found = RC.cosine_top_k(spark.createDataFrame(entries, "id long, dim long, w double"), 4, block_rows=2, dim_chunk=7).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: (r.id, r["rank"])):
+        got.setdefault(r.id, []).append((r.other, round(r.score, 9)))
+    assert got == {i: [(j, round(s, 9)) for j, s in v] for i, v in brute_top_k(entries, 4).items() if v}
+    assert bool(sent) != shared
+
+
 def test_user_knn_needs_two_users(spark):
     one = spark.createDataFrame([(1, 10, 4.0), (1, 11, 3.0)], "user_id long, item_id long, rating double")
     assert RC.user_knn_recommend(one).count() == 0
