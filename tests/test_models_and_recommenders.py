@@ -15,6 +15,7 @@ from tidemark.operators import forecast as FC
 from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
 from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, Ensemble, TreeParams, _edges, fit_boosted, fit_ensemble
+from tidemark.operators.vector_grid import grid_top_k
 from tidemark.sources import quotes as Q
 
 D0 = dt.date(2020, 1, 1)
@@ -235,6 +236,13 @@ def test_vectors_are_sent_to_blocks_only_if_few_share_a_dimension(spark, monkeyp
     assert bool(sent) != shared
 
 
+def test_only_blocks_of_one_group_are_compared(spark):
+    """Equal vectors in one-row blocks: ids 1 and 2 are of one group, the third id is of another."""
+    vectors = spark.createDataFrame([(i, [7], [1.0]) for i in (1, 2, (1 << 40) + 1)], "id long, dims array<long>, w array<double>")
+    assert {(r.id, r.other) for r in grid_top_k(vectors, 3, block_rows=1, group_bits=40).collect()} == {(1, 2), (2, 1)}
+    assert grid_top_k(vectors, 3, block_rows=1).count() == 6
+
+
 def test_user_knn_needs_two_users(spark):
     one = spark.createDataFrame([(1, 10, 4.0), (1, 11, 3.0)], "user_id long, item_id long, rating double")
     assert RC.user_knn_recommend(one).count() == 0

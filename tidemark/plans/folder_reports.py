@@ -70,14 +70,14 @@ def recommend_by_file(classified: DataFrame, rows: DataFrame) -> DataFrame:
         F.coalesce(strict_number(_cell_named("rating")), F.lit(0.0)).alias("rating"),
     ).where("user IS NOT NULL AND item IS NOT NULL")
     rated = cut_lineage(_numbered(_numbered(cut_lineage(rated), "user"), "item"))
-    unseen = RC.user_knn_recommend(rated.select(F.col("user_no").alias("user_id"), F.col("item_no").alias("item_id"), "rating"))
+    unseen = RC.user_knn_recommend(rated.select(F.col("user_no").alias("user_id"), F.col("item_no").alias("item_id"), "rating"), group_bits=ROW_BITS)
 
     texts = routed.where("kind = 'items'").select(
         "file_no", "row_no", _cell_named("item_id").alias("item"), F.coalesce(_cell_named(F.col("text_column")), F.lit("")).alias("text")
     ).where("item IS NOT NULL")
     first = texts.groupBy("file_no", "item").agg(F.min("row_no").alias("row_no"), F.min_by("text", "row_no").alias("text"))
     items = cut_lineage(first.withColumn("item_no", F.shiftleft("file_no", ROW_BITS) + F.col("row_no")))
-    similar = RC.similar_items(items.select("file_no", F.col("item_no").alias("item_id"), "text"), keys=["file_no"])
+    similar = RC.similar_items(items.select("file_no", F.col("item_no").alias("item_id"), "text"), keys=["file_no"], group_bits=ROW_BITS)
 
     def named(ids: DataFrame, text: str, out: str) -> DataFrame:
         return ids.select("file_no", F.col(text + "_no").alias(out + "_no"), F.col(text).alias(out)).distinct()
