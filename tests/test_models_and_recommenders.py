@@ -16,6 +16,7 @@ from tidemark.operators import models as M
 from tidemark.operators import recommend as RC
 from tidemark.operators.trees import FOREST, GBT_EARLY_STOP, Ensemble, TreeParams, _edges, fit_boosted, fit_ensemble
 from tidemark.operators.vector_grid import grid_top_k
+from tidemark.plans import quote_models as qm
 from tidemark.sources import quotes as Q
 
 D0 = dt.date(2020, 1, 1)
@@ -105,6 +106,26 @@ def test_pooled_forecast_continues_each_history(spark):
     assert [r.forecast for r in found if r.k == "b"][:7] == [1.0] * 6 + [5.0] and found[0].ds == D0 + dt.timedelta(days=1)
 
 
+def test_pooled_trees_of_grouped_rows_equal_those_of_all_rows(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(3000, 2)), 2)
+    y = np.sin(2 * x[:, 0]) + x[:, 1] + rng.normal(size=3000) / 10
+    df = spark.createDataFrame([(i, *map(float, row), float(label)) for i, (row, label) in enumerate(zip(x, y))], "id long, a double, b double, y double")
+    model, limits = qm.pooled_model(df, ["a", "b"], ["id"], 5)
+    features = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    plain = GBTRegressor(labelCol="y", maxIter=5, maxDepth=5, stepSize=0.1, seed=42).fit(features)
+    expected = np.array([r.prediction for r in plain.transform(features).orderBy("id").collect()])
+    found = np.array([r.prediction for r in model.transform(df).orderBy("id").collect()])
+    assert np.mean((found - y) ** 2) < 1.02 * np.mean((expected - y) ** 2)
+    assert np.mean(np.abs(found - expected) < 1e-6) > 0.9
+    folder = os.path.join(tempfile.mkdtemp(prefix="pooled-"), "m")
+    model.stages[-1].write().save(folder)
+    np.testing.assert_allclose(M.saved_spark_trees(spark, folder, model.stages[-1].treeWeights, limits).predict(x), found)
+
+
 def series_rows(spark, n_keys=3, n=120):
     rows = []
     for k in range(n_keys):
