@@ -126,6 +126,12 @@ def test_pooled_trees_of_grouped_rows_equal_those_of_all_rows(spark):
     np.testing.assert_allclose(M.saved_spark_trees(spark, folder, model.stages[-1].treeWeights, limits).predict(x), found)
 
 
+def test_model_fits_are_spread_after_a_step_by_the_same_keys(spark):
+    """Small feature rows come from a window by key; they must not be gathered in one task for the fits."""
+    feats = FE.add_features(series_rows(spark), ["symbol"], "minimal")
+    assert M.spread_keys(feats, ["symbol"]).rdd.getNumPartitions() > 8
+
+
 def series_rows(spark, n_keys=3, n=120):
     rows = []
     for k in range(n_keys):

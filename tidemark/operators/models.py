@@ -32,13 +32,14 @@ MODEL_COLUMNS = [f.split()[0] for f in MODEL_FIELDS.split(", ")]
 
 
 def spread_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition by key into one partition per core before per-key model work.
+    """Hash-partition by key into many tasks before per-key model work.
 
     Feature rows are small, so adaptive execution would otherwise coalesce them into very few
-    tasks although each group costs a model fit; an explicit partition count is kept as is.
+    tasks although each group costs a model fit. An explicit partition count is kept as is, but only if it
+    differs from that of earlier steps by the same keys: Spark drops a repartition that changes nothing.
     """
     ship_package(df.sparkSession)
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession) + 1, *keys)
 
 
 #: Rows of the series that one call fits together. Short series then share the fixed cost of each step.

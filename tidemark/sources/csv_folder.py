@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csvtext import cell_count, csv_cells, strip_cr, well_formed
 from tidemark.functions.parsing import trim_ws
+from tidemark.session import shuffle_partitions
 
 CSV_SUFFIX = ".csv"
 #: Line numbers of a file that are read together.
@@ -48,10 +49,11 @@ def laid_out(lines: DataFrame) -> DataFrame:
 
     Columns: file_path, block (of ``BLOCK_LINES`` line numbers), text without its trailing '\\r', filled
     (not blank) and nth, the number of filled lines of the block up to this one. All lines of a
-    block are in one partition, so later steps by file and block don't move them again.
+    block are in one partition, so later steps by file and block don't move them again. Lines are small but
+    slow to parse, so they are spread over a fixed number of tasks.
     """
     block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
-    spread = csv_lines_only(lines).select("file_path", block, "line_no", "line").repartition("file_path", "block")
+    spread = csv_lines_only(lines).select("file_path", block, "line_no", "line").repartition(shuffle_partitions(lines.sparkSession), "file_path", "block")
     once = spread.dropDuplicates(["file_path", "block", "line_no"]).withColumn("text", strip_cr(F.col("line")))
     filled = trim_ws(F.col("text")) != ""
     nth = F.count_if(filled).over(Window.partitionBy("file_path", "block").orderBy("line_no"))
